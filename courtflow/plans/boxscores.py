@@ -96,7 +96,7 @@ SELECT DISTINCT b.game_id, b.season, b.fetched_at,
   CAST(len(home_team_player_traditional) AS INTEGER) AS n_home,
   CAST(len(away_team_player_traditional) AS INTEGER) AS n_away,
   CAST(len(list_filter(list_concat(home_team_player_traditional, away_team_player_traditional),
-                       XX) AS INTEGER) AS n_named
+                       lambda x: x.player_slug IS NOT NULL AND x.player_slug <> '')) AS INTEGER) AS n_named
 FROM nba_boxscores b
 JOIN (SELECT game_id, max(fetched_at) AS fetched_at FROM nba_boxscores GROUP BY game_id) l
   USING (game_id, fetched_at)"""

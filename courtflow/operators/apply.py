@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from courtflow.session import ship_package
+
 
 def per_game_apply(
     df: DataFrame,
@@ -26,6 +28,7 @@ def per_game_apply(
 ) -> DataFrame:
     """Apply ``func`` to each game's rows (sorted by ``order``) and union the results."""
     order_cols = list(order)
+    ship_package(df.sparkSession)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         ordered = pdf.sort_values(order_cols, kind="stable").reset_index(drop=True)

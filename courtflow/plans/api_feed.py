@@ -377,3 +377,77 @@ ATTACH_GAME_TEAMS_SQL = (
 SELECT g.game_id, b.home_team_id, b.away_team_id
 FROM (SELECT DISTINCT game_id FROM nba_pbp) g LEFT JOIN box_latest b USING (game_id)"""
 )
+
+API_STATE_SQL = (
+    FLAGS_SQL
+    + ","
+    + GAME_TEAMS_SQL
+    + """,
+s0 AS (
+  SELECT f.*, b.home_team_id, b.away_team_id,
+         row_number() OVER w AS rn, f.player3_team_id = b.home_team_id AS jump
+  FROM flags f LEFT JOIN box_latest b USING (game_id)
+  WINDOW w AS (PARTITION BY game_id ORDER BY event_num)
+),
+s1 AS (
+  SELECT *,
+    first_value(jump) OVER (PARTITION BY game_id ORDER BY event_num
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS tip,
+    lead(jump) OVER w AS next_jump, lag(is_possession_end) OVER w AS flip
+  FROM s0 WINDOW w AS (PARTITION BY game_id ORDER BY event_num)
+),
+s2 AS (
+  SELECT *, rn = 1 OR sub_type = 'start' OR action_type = 'Jump Ball' AS is_reset,
+    CASE WHEN rn = 1 THEN tip
+         WHEN sub_type = 'start' AND period IN (2, 3) THEN NOT tip
+         WHEN sub_type = 'start' AND period = 4 THEN tip
+         WHEN sub_type = 'start' AND period IS NOT NULL THEN next_jump
+         WHEN sub_type = 'start' THEN NULL
+         WHEN action_type = 'Jump Ball' THEN jump END AS anchor
+  FROM s1
+),
+s3 AS (
+  SELECT *, sum(CASE WHEN is_reset THEN 1 ELSE 0 END)
+              OVER (PARTITION BY game_id ORDER BY event_num ROWS UNBOUNDED PRECEDING) AS seg
+  FROM s2
+),
+s4 AS (
+  SELECT *,
+    first_value(anchor) OVER ws AS seg_anchor,
+    sum(CASE WHEN NOT is_reset AND flip THEN 1 ELSE 0 END) OVER ws AS t_flips,
+    sum(CASE WHEN NOT is_reset AND flip IS NULL THEN 1 ELSE 0 END) OVER ws AS n_flips
+  FROM s3 WINDOW ws AS (PARTITION BY game_id, seg ORDER BY event_num ROWS UNBOUNDED PRECEDING)
+),
+state AS (
+  SELECT *, CASE WHEN n_flips > 0 THEN NULL ELSE seg_anchor <> (t_flips % 2 = 1) END
+              AS home_team_possession
+  FROM s4
+),
+labelled AS (
+  SELECT *,
+    CASE WHEN home_team_possession THEN home_label
+         WHEN NOT home_team_possession THEN away_label END AS possession_team
+  FROM (
+    SELECT *,
+      max(CASE WHEN team_id = home_team_id THEN team_tricode END) OVER (PARTITION BY game_id) AS home_label,
+      max(CASE WHEN team_id = away_team_id THEN team_tricode END) OVER (PARTITION BY game_id) AS away_label
+    FROM state
+  ) x
+)"""
+)
+
+API_POSSESSION_STATE_SQL = (
+    "WITH " + API_STATE_SQL + "\nSELECT game_id, event_num, home_team_possession FROM labelled"
+)
+
+API_POSSESSION_TEAM_SQL = "WITH " + API_STATE_SQL + "\nSELECT game_id, event_num, possession_team FROM labelled"
+
+API_CHECK_VIEW_SQL = (
+    "WITH "
+    + API_STATE_SQL
+    + """
+SELECT game_id, event_num, description, possession_team, minute_game,
+       CAST(is_field_goal AS BOOLEAN) AS is_field_goal, is_defensive_rebound, is_turnover, is_made_fg,
+       is_and1, is_made_fg_no_and1, is_final_ft, is_possession_end
+FROM labelled"""
+)

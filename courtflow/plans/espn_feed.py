@@ -469,3 +469,33 @@ g AS (
 SELECT g.game_id, g.sequence_number, p.text AS prev_foul, p.type_text AS foul_label
 FROM g LEFT JOIN clean p ON p.game_id = g.game_id AND p.sequence_number = g.last_foul"""
 )
+
+ORDER_BY_GAME_SQL = (
+    "WITH " + CLEAN_SQL + "\nSELECT game_id, sequence_number, type_id FROM clean ORDER BY game_id, sequence_number"
+)
+
+ONE_GAME_EVENTS_SQL = (
+    "WITH "
+    + CLEAN_SQL
+    + """
+SELECT game_id, sequence_number, type_id, type_text FROM clean
+WHERE game_id = (SELECT min(game_id) FROM clean)"""
+)
+
+ESPN_UNKNOWN_ATHLETES_SQL = (
+    "WITH "
+    + CLEAN_SQL
+    + """,
+played AS (
+  SELECT DISTINCT CAST(game_id AS VARCHAR) AS game_id, athlete_id
+  FROM espn_player_box WHERE did_not_play = false
+),
+slots AS (
+  SELECT game_id, sequence_number, 1 AS slot, athlete_id_1 AS athlete_id FROM clean
+  UNION ALL SELECT game_id, sequence_number, 2, athlete_id_2 FROM clean
+  UNION ALL SELECT game_id, sequence_number, 3, athlete_id_3 FROM clean
+)
+SELECT s.game_id, s.sequence_number, s.slot, s.athlete_id FROM slots s
+WHERE s.athlete_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM played p WHERE p.game_id = s.game_id AND p.athlete_id = s.athlete_id)"""
+)

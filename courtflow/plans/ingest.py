@@ -297,8 +297,8 @@ latest AS (SELECT game_id, max(fetched_at) AS fetched_at FROM landed GROUP BY ga
 SELECT DISTINCT game_id, event_num, season, action_type, description, home_score, away_score, fetched_at
 FROM landed JOIN latest USING (game_id, fetched_at)"""
 
-INGEST_BOXSCORES_SQL = """
-WITH wanted AS (
+STORED_BOX_LINES_SQL = """
+wanted AS (
   SELECT DISTINCT game_id FROM schedule WHERE season_type_description = 'Regular Season'
 ),
 latest AS (
@@ -315,11 +315,15 @@ lines AS (
   SELECT game_id, season, 'away', unnest(away_team_player_traditional),
          generate_subscripts(away_team_player_traditional, 1), len(home_team_player_traditional)
   FROM latest
-)
-SELECT game_id, season, home_away, CAST(pos + off AS INTEGER) AS box_seq, l.person_id AS person_id,
-       l.team_id AS team_id, l.player_slug AS player_slug, l.comment AS comment,
-       l.minutes AS minutes, l.points AS points
-FROM lines WHERE l.player_slug IS NOT NULL AND l.player_slug <> ''"""
+),
+stored_lines AS (
+  SELECT game_id, season, home_away, CAST(pos + off AS INTEGER) AS box_seq, l.person_id AS person_id,
+         l.team_id AS team_id, l.player_slug AS player_slug, l.comment AS comment,
+         l.minutes AS minutes, l.points AS points
+  FROM lines WHERE l.player_slug IS NOT NULL AND l.player_slug <> ''
+)"""
+
+INGEST_BOXSCORES_SQL = "WITH " + STORED_BOX_LINES_SQL + "\nSELECT * FROM stored_lines"
 
 UPSERT_LATEST_PBP_SQL = """
 SELECT DISTINCT game_id, event_num, season, description, home_score, away_score, fetched_at

@@ -55,6 +55,23 @@ def build_session(
     return builder.getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers of a local session import this package from its source folder.
+
+    On a cluster, install the package on the executors or pass it with
+    ``--py-files`` instead.
+    """
+    import os
+
+    import courtflow
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(courtflow.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 

@@ -8,7 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
-from courtflow.session import build_session
+from courtflow.session import build_session, ship_package
 
 TABLES = ["schedule", "nba_pbp", "nba_boxscores", "espn_pbp", "espn_player_box", "teams", "players"]
 
@@ -32,6 +32,7 @@ def spark():
     )
     session.sparkContext.setCheckpointDir(checkpoint)
     session.sparkContext.setLogLevel("ERROR")
+    ship_package(session)
     yield session
     session.stop()
 

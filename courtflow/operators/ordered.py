@@ -40,14 +40,42 @@ def latest_version(
     """Rows of each key's latest version (largest ``version``); older ones are dropped.
 
     The latest version per key is a partial (map-side) aggregate, so it never
-    gathers a key's rows. The semi-join is on (key, version): if it is not
+    gathers a key's rows. The semi-join is on (key, version): when it is not
     broadcast, rows are hashed on both columns, so a game fetched many times
-    spreads over many tasks instead of landing in one.
+    spreads over many tasks instead of landing in one. Use it where the next
+    step is not already a per-game window (otherwise prefer ``latest_rows``).
     """
     latest = df.groupBy(key).agg(F.max(version).alias(version))
     return df.join(latest, [key, version], "left_semi")
 
 
+def latest_rows(
+    df: DataFrame,
+    key: str = "game_id",
+    order: str = "event_num",
+    version: str = "fetched_at",
+) -> DataFrame:
+    """One row per (key, order) from each key's latest version, in the game stage.
+
+    Chooses the latest ``version`` of each key and drops copies (rows equal
+    on key, order and version) with window functions over
+    ``partitionBy(key).orderBy(order, version)``. The plan gets exactly one
+    shuffle of the rows, on ``key``, and one sort; later windows on
+    ``partitionBy(key).orderBy(order)`` reuse both, because that ordering is
+    a prefix of this one.
+    """
+    w = game_window(key, [order, version])
+    prev_order = F.lag(order).over(w)
+    prev_version = F.lag(version).over(w)
+    is_copy = F.coalesce((prev_order == F.col(order)) & (prev_version == F.col(version)), F.lit(False))
+    return (
+        df.withColumn("__latest", F.max(version).over(whole(w)))
+        .withColumn("__copy", is_copy)
+        .where((F.col(version) == F.col("__latest")) & ~F.col("__copy"))
+        .drop("__latest", "__copy")
+    )
+
+
 def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, where rows equal on the key are copies of each other."""
     return df.dropDuplicates(list(keys))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.functions import rules
-from courtflow.operators.ordered import drop_copies, game_window, latest_version, whole
+from courtflow.operators.ordered import game_window, latest_rows, whole
 from courtflow.operators.state import reset_and_flip
 from courtflow.sources import landed
 
@@ -65,7 +65,7 @@ FLAG_COLUMNS = [
 
 def current_fetch(pbp: DataFrame) -> DataFrame:
     """Each game's latest fetch (largest ``fetched_at``), one row per event."""
-    return drop_copies(latest_version(pbp, KEY, "fetched_at"), [KEY, ORDER])
+    return latest_rows(pbp, KEY, ORDER, "fetched_at")
 
 
 def clean_api_events(pbp: DataFrame) -> DataFrame:
@@ -118,15 +118,15 @@ def game_teams(box: DataFrame) -> DataFrame:
     """
     home = F.col("home_team_player_traditional")
     away = F.col("away_team_player_traditional")
-    first_line = F.when(F.size(home) > 0, F.get(home, 0)).otherwise(F.get(away, 0))
+    # Struct-field projections keep the scan to two nested fields per list.
+    use_home = F.size(home["home_team_id"]) > 0
+    home_id = F.when(use_home, F.get(home["home_team_id"], 0)).otherwise(F.get(away["home_team_id"], 0))
+    away_id = F.when(use_home, F.get(home["away_team_id"], 0)).otherwise(F.get(away["away_team_id"], 0))
     return (
         box.select(
             KEY,
             "fetched_at",
-            F.struct(
-                first_line["home_team_id"].alias("home_team_id"),
-                first_line["away_team_id"].alias("away_team_id"),
-            ).alias("__t"),
+            F.struct(home_id.alias("home_team_id"), away_id.alias("away_team_id")).alias("__t"),
         )
         .groupBy(KEY)
         .agg(F.max_by("__t", "fetched_at").alias("__t"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtflow.operators.ordered import drop_copies, latest_version
+from courtflow.operators.ordered import latest_rows
 from courtflow.plans import boxscores, reports
 from courtflow.session import fresh_path
 from courtflow.sources import landed, schemas, store
@@ -125,7 +125,7 @@ def new_pbp_rows(
     )
     new = wanted.join(store.stored_game_ids(spark, store_path), "game_id", "left_anti")
     landed_new = pbp.join(new, "game_id", "left_semi")
-    rows = drop_copies(latest_version(landed_new, "game_id", "fetched_at"), ["game_id", "event_num"])
+    rows = latest_rows(landed_new, "game_id", "event_num", "fetched_at")
     games = rows.groupBy("game_id").agg(
         F.first("season").alias("season"), F.max("fetched_at").alias("fetched_at")
     )
@@ -154,7 +154,7 @@ def read_pbp_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 def merge_latest_fetches(spark: SparkSession, fetches: DataFrame, store_path: str, tag: str = "merge") -> int:
     """Upsert by game: store each game's latest incoming fetch if it is newer than the stored one."""
-    incoming = drop_copies(latest_version(fetches, "game_id", "fetched_at"), ["game_id", "event_num"])
+    incoming = latest_rows(fetches, "game_id", "event_num", "fetched_at")
     incoming_games = incoming.groupBy("game_id").agg(
         F.first("season").alias("season"), F.max("fetched_at").alias("fetched_at")
     )

@@ -41,6 +41,7 @@ def track_lineups(
     window: WindowSpec,
     key: str,
     order: str,
+    is_sub: Column,
     is_home_sub: Column,
     is_away_sub: Column,
     player_in: Column,
@@ -49,40 +50,36 @@ def track_lineups(
     """Add ``home_lineup`` and ``away_lineup``: each side's five after all earlier rows.
 
     ``starters`` has one row per game with ``home_starters`` and
-    ``away_starters`` arrays (missing means no starters). The lineup of a row
-    includes the effect of substitutions on that row itself, which matters
-    only for substitution rows.
+    ``away_starters`` arrays (missing means no starters). ``is_sub`` is a
+    plain predicate on the row (for example ``type_id = 584``) so the scan
+    feeding the per-game fold can skip everything else; ``is_home_sub`` and
+    ``is_away_sub`` say which side a substitution changes. The lineup of a
+    row includes the effect of substitutions on that row itself, which
+    matters only for substitution rows.
     """
-    flagged = (
-        events.withColumn("__home_sub", F.coalesce(is_home_sub, F.lit(False)))
-        .withColumn("__away_sub", F.coalesce(is_away_sub, F.lit(False)))
-        .withColumn("__in", player_in)
-        .withColumn("__out", player_out)
-    )
-    sub = F.struct(F.col(order).alias("seq"), F.col("__in").alias("in"), F.col("__out").alias("out"))
-    per_game = (
-        flagged.groupBy(key)
+    empty = F.array().cast("array<bigint>")
+    home_sub = F.coalesce(is_sub & is_home_sub, F.lit(False))
+    away_sub = F.coalesce(is_sub & is_away_sub, F.lit(False))
+    sub = F.struct(F.col(order).alias("seq"), player_in.alias("in"), player_out.alias("out"))
+    subs = (
+        events.where(is_sub)
+        .groupBy(key)
         .agg(
-            F.array_sort(F.collect_list(F.when(F.col("__home_sub"), sub))).alias("__hs"),
-            F.array_sort(F.collect_list(F.when(F.col("__away_sub"), sub))).alias("__as"),
-        )
-        .join(starters, key, "left")
-        .select(
-            key,
-            lineup_history(
-                F.col("__hs"), F.coalesce("home_starters", F.array().cast("array<bigint>"))
-            ).alias("__hh"),
-            lineup_history(
-                F.col("__as"), F.coalesce("away_starters", F.array().cast("array<bigint>"))
-            ).alias("__ah"),
+            F.array_sort(F.collect_list(F.when(home_sub, sub))).alias("__hs"),
+            F.array_sort(F.collect_list(F.when(away_sub, sub))).alias("__as"),
         )
     )
+    per_game = starters.join(subs, key, "full").select(
+        key,
+        lineup_history(F.coalesce("__hs", F.array()), F.coalesce("home_starters", empty)).alias("__hh"),
+        lineup_history(F.coalesce("__as", F.array()), F.coalesce("away_starters", empty)).alias("__ah"),
+    )
     wr = running(window)
     return (
-        flagged.withColumn("__hk", F.sum(F.col("__home_sub").cast("int")).over(wr))
-        .withColumn("__ak", F.sum(F.col("__away_sub").cast("int")).over(wr))
+        events.withColumn("__hk", F.sum(home_sub.cast("int")).over(wr))
+        .withColumn("__ak", F.sum(away_sub.cast("int")).over(wr))
         .join(per_game, key, "left")
-        .withColumn("home_lineup", F.get(F.col("__hh"), F.col("__hk")))
-        .withColumn("away_lineup", F.get(F.col("__ah"), F.col("__ak")))
-        .drop("__home_sub", "__away_sub", "__in", "__out", "__hk", "__ak", "__hh", "__ah")
+        .withColumn("home_lineup", F.coalesce(F.get(F.col("__hh"), F.col("__hk")), empty))
+        .withColumn("away_lineup", F.coalesce(F.get(F.col("__ah"), F.col("__ak")), empty))
+        .drop("__hk", "__ak", "__hh", "__ah")
     )

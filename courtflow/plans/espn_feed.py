@@ -220,8 +220,9 @@ def lineups(events: DataFrame, rosters: DataFrame) -> DataFrame:
         _w(),
         KEY,
         ORDER,
-        is_sub & (c("play_team") == c("home_team_id")),
-        is_sub & (c("play_team") == c("away_team_id")),
+        is_sub,
+        c("play_team") == c("home_team_id"),
+        c("play_team") == c("away_team_id"),
         c("athlete_id_1"),
         c("athlete_id_2"),
     )

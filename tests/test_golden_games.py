@@ -166,9 +166,13 @@ def test_espn_golden_game(spark, label_col):
         # Comparing the foul's free text never matches a foul label, so the made
         # free throw after the take foul changes possession and the period-end
         # row is already held by the away team; everything else is unchanged.
+        # The extra holder change on row 12 starts one more possession.
         assert got[11][0] is True and got[12][1] is False
-        assert {k: v for k, v in got.items() if k not in (11, 12)} == {
-            k: v for k, v in want.items() if k not in (11, 12)
+        shifted = {
+            k: (v[0], v[1], v[2] + (1 if k >= 12 else 0), v[3], v[4])
+            for k, v in want.items()
+            if k not in (11, 12)
         }
+        assert {k: v for k, v in got.items() if k not in (11, 12)} == shifted
         return
     assert got == want

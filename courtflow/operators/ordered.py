@@ -69,8 +69,7 @@ def latest_rows(
     prev_version = F.lag(version).over(w)
     is_copy = F.coalesce((prev_order == F.col(order)) & (prev_version == F.col(version)), F.lit(False))
     return (
-        df.withColumn("__latest", F.max(version).over(whole(w)))
-        .withColumn("__copy", is_copy)
+        df.withColumns({"__latest": F.max(version).over(whole(w)), "__copy": is_copy})
         .where((F.col(version) == F.col("__latest")) & ~F.col("__copy"))
         .drop("__latest", "__copy")
     )

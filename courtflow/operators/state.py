@@ -45,20 +45,24 @@ def reset_and_flip(
     wr = running(window)
     tmp = [f"__{name}_{s}" for s in ("r", "a", "ft", "fn", "t", "n", "t0", "n0", "a0")]
     r, a, ft, fn, t, n, t0, n0, a0 = tmp
-    out = (
-        df.withColumn(r, is_reset)
-        .withColumn(a, F.when(F.col(r), F.struct(anchor.alias("v"))))
-        .withColumn(
-            ft, F.when(~F.col(r) & F.coalesce(flip, F.lit(False)), 1).otherwise(0)
-        )
-        .withColumn(fn, F.when(~F.col(r) & flip.isNull(), 1).otherwise(0))
-        .withColumn(t, F.sum(ft).over(wr))
-        .withColumn(n, F.sum(fn).over(wr))
-        .withColumn(t0, F.last(F.when(F.col(r), F.col(t)), True).over(wr))
-        .withColumn(n0, F.last(F.when(F.col(r), F.col(n)), True).over(wr))
-        .withColumn(a0, F.last(a, True).over(wr))
+    c = F.col
+    marked = df.withColumns(
+        {
+            r: is_reset,
+            a: F.when(is_reset, F.struct(anchor.alias("v"))),
+            ft: F.when(~is_reset & F.coalesce(flip, F.lit(False)), 1).otherwise(0),
+            fn: F.when(~is_reset & flip.isNull(), 1).otherwise(0),
+        }
     )
-    state = F.when(F.col(n) - F.col(n0) > 0, F.lit(None).cast("boolean")).otherwise(
-        F.col(a0)["v"] != ((F.col(t) - F.col(t0)) % 2 == 1)
+    counted = marked.withColumns({t: F.sum(ft).over(wr), n: F.sum(fn).over(wr)})
+    carried = counted.withColumns(
+        {
+            t0: F.last(F.when(c(r), c(t)), True).over(wr),
+            n0: F.last(F.when(c(r), c(n)), True).over(wr),
+            a0: F.last(a, True).over(wr),
+        }
     )
-    return out.withColumn(name, state).drop(*tmp)
+    state = F.when(c(n) - c(n0) > 0, F.lit(None).cast("boolean")).otherwise(
+        c(a0)["v"] != ((c(t) - c(t0)) % 2 == 1)
+    )
+    return carried.withColumn(name, state).drop(*tmp)

@@ -82,31 +82,32 @@ def clean_api_events(pbp: DataFrame) -> DataFrame:
 def flag_api_events(clean: DataFrame) -> DataFrame:
     """Add ``new_team_id`` and the possession-end flags to cleaned events."""
     c = F.col
-    flagged = (
-        clean.withColumn("new_team_id", rules.resolve_team_id(c("team_id"), c("player1_id")))
-        .withColumn("__prev_p1_team", F.lag("player1_team_id").over(_w()))
-        .withColumn("__next_sub_type", F.lead("sub_type").over(_w()))
-        .withColumn("__next_p1_team", F.lead("player1_team_id").over(_w()))
-        .withColumn(
-            "is_defensive_rebound",
-            (c("action_type") == "Rebound") & (c("new_team_id") != c("__prev_p1_team")),
-        )
-        .withColumn("is_turnover", c("action_type") == "Turnover")
-        .withColumn("is_made_fg", (c("is_field_goal") == 1) & (c("shot_result") == "Made"))
-        .withColumn(
-            "is_and1",
-            c("is_made_fg")
-            & (c("__next_sub_type") == "Shooting")
-            & (c("__next_p1_team") != c("player1_team_id")),
-        )
-        .withColumn("is_made_fg_no_and1", c("is_made_fg") & ~c("is_and1"))
-        .withColumn("is_final_ft", rules.api_final_free_throw(c("sub_type"), c("description")))
-        .withColumn(
-            "is_possession_end",
-            c("is_defensive_rebound") | c("is_turnover") | c("is_made_fg_no_and1") | c("is_final_ft"),
-        )
+    w = _w()
+    made = (c("is_field_goal") == 1) & (c("shot_result") == "Made")
+    and1 = made & (F.lead("sub_type").over(w) == "Shooting") & (
+        F.lead("player1_team_id").over(w) != c("player1_team_id")
     )
-    return flagged.drop("__prev_p1_team", "__next_sub_type", "__next_p1_team")
+    new_team = rules.resolve_team_id(c("team_id"), c("player1_id"))
+    flagged = clean.withColumns(
+        {
+            "new_team_id": new_team,
+            "is_defensive_rebound": (c("action_type") == "Rebound")
+            & (new_team != F.lag("player1_team_id").over(w)),
+            "is_turnover": c("action_type") == "Turnover",
+            "is_made_fg": made,
+            "is_and1": and1,
+            "is_final_ft": rules.api_final_free_throw(c("sub_type"), c("description")),
+        }
+    )
+    return flagged.withColumns(
+        {
+            "is_made_fg_no_and1": c("is_made_fg") & ~c("is_and1"),
+            "is_possession_end": c("is_defensive_rebound")
+            | c("is_turnover")
+            | (c("is_made_fg") & ~c("is_and1"))
+            | c("is_final_ft"),
+        }
+    ).select(*clean.columns, "new_team_id", *FLAG_COLUMNS)
 
 
 def game_teams(box: DataFrame) -> DataFrame:
@@ -143,13 +144,16 @@ def attach_game_teams(pbp: DataFrame, box: DataFrame) -> DataFrame:
 def possession_state(flagged: DataFrame) -> DataFrame:
     """Add ``home_team_possession`` (needs ``home_team_id`` and the flags)."""
     c = F.col
+    w = _w()
     jump = c("player3_team_id") == c("home_team_id")
-    with_ctx = (
-        flagged.withColumn("__rn", F.row_number().over(_w()))
-        .withColumn("__jump", jump)
-        .withColumn("__tip", F.first("__jump").over(whole(_w())))
-        .withColumn("__next_jump", F.lead("__jump").over(_w()))
-        .withColumn("__flip", F.lag("is_possession_end").over(_w()))
+    with_ctx = flagged.withColumns(
+        {
+            "__rn": F.row_number().over(w),
+            "__jump": jump,
+            "__tip": F.first(jump).over(whole(w)),
+            "__next_jump": F.lead(jump).over(w),
+            "__flip": F.lag("is_possession_end").over(w),
+        }
     )
     is_start = c("sub_type") == "start"
     anchor = (
@@ -163,7 +167,7 @@ def possession_state(flagged: DataFrame) -> DataFrame:
     is_reset = (c("__rn") == 1) | F.coalesce(is_start, F.lit(False)) | F.coalesce(
         c("action_type") == "Jump Ball", F.lit(False)
     )
-    out = reset_and_flip(with_ctx, _w(), is_reset, anchor, c("__flip"), "home_team_possession")
+    out = reset_and_flip(with_ctx, w, is_reset, anchor, c("__flip"), "home_team_possession")
     return out.drop("__rn", "__jump", "__tip", "__next_jump", "__flip")
 
 
@@ -175,17 +179,11 @@ def label_possession(state: DataFrame) -> DataFrame:
     """
     c = F.col
     g = whole(_w())
-    return (
-        state.withColumn(
-            "home_label", F.max(F.when(c("team_id") == c("home_team_id"), c("team_tricode"))).over(g)
-        )
-        .withColumn(
-            "away_label", F.max(F.when(c("team_id") == c("away_team_id"), c("team_tricode"))).over(g)
-        )
-        .withColumn(
-            "possession_team",
-            rules.label_holder(c("home_team_possession"), c("home_label"), c("away_label")),
-        )
+    home_label = F.max(F.when(c("team_id") == c("home_team_id"), c("team_tricode"))).over(g)
+    away_label = F.max(F.when(c("team_id") == c("away_team_id"), c("team_tricode"))).over(g)
+    return state.withColumns({"home_label": home_label, "away_label": away_label}).withColumn(
+        "possession_team",
+        rules.label_holder(c("home_team_possession"), c("home_label"), c("away_label")),
     )
 
 

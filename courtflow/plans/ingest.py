@@ -78,33 +78,43 @@ def _season_batches(seasons: list[int], per_batch: int | None) -> list[list[int]
 
 
 def _load_batches(
-    games: DataFrame,
     rows: DataFrame,
+    landed_new: DataFrame,
     store_path: str,
     seasons_per_batch: int | None,
     before_commit: BatchHook | None,
     tag: str,
+    games: DataFrame | None = None,
 ) -> int:
-    """Write ``rows`` of ``games`` in season batches; return the games committed.
+    """Write ``rows`` in season batches; return the games committed.
 
-    ``games`` is (game_id, season, fetched_at), one row per game. The list of
-    seasons with new games is collected to plan the batches (one value per
-    season, so it is bounded by the calendar, not by the data).
+    ``landed_new`` is the landed input of the new games, before any shuffle:
+    it tells cheaply whether anything is new and, when batches are asked
+    for, which seasons there are (one value per season, bounded by the
+    calendar). With a single batch the rows are computed exactly once, by
+    the write.
     """
-    seasons = [r[0] for r in games.select("season").distinct().collect()]
+    if landed_new.isEmpty():
+        return 0
+    if seasons_per_batch:
+        seasons = sorted(r[0] for r in landed_new.select("season").distinct().collect())
+        batches = _season_batches(seasons, seasons_per_batch)
+    else:
+        batches = [None]
     total = 0
-    for n, batch in enumerate(_season_batches(seasons, seasons_per_batch), start=1):
+    for n, batch in enumerate(batches, start=1):
         batch_id = store.new_batch_id()
-        in_batch = F.col("season").isin(batch)
+        part = rows if batch is None else rows.where(F.col("season").isin(batch))
+        part_games = None
+        if games is not None:
+            part_games = games if batch is None else games.where(F.col("season").isin(batch))
         hook = None
         if before_commit is not None:
 
             def hook(k=n, bid=batch_id):
                 before_commit(k, bid)
 
-        total += store.write_batch(
-            rows.where(in_batch), games.where(in_batch), store_path, batch_id, tag, hook
-        )
+        total += store.write_batch(part, store_path, batch_id, tag, hook, part_games)
     return total
 
 
@@ -119,17 +129,17 @@ def new_pbp_rows(
     first_season: int = 1996,
     last_season: int = 2025,
 ) -> tuple[DataFrame, DataFrame]:
-    """(rows, games) the next load would append: new regular-season games, latest fetch."""
+    """(rows, landed_new): what the next load appends, and the landed rows it comes from.
+
+    Rows are each new regular-season game's latest fetch without copies.
+    """
     wanted = reports.regular_season_games(
         schedule.where(F.col("season").between(first_season, last_season))
     )
     new = wanted.join(store.stored_game_ids(spark, store_path), "game_id", "left_anti")
     landed_new = pbp.join(new, "game_id", "left_semi")
     rows = latest_rows(landed_new, "game_id", "event_num", "fetched_at")
-    games = rows.groupBy("game_id").agg(
-        F.first("season").alias("season"), F.max("fetched_at").alias("fetched_at")
-    )
-    return rows, games
+    return rows, landed_new
 
 
 def load_pbp(
@@ -143,9 +153,8 @@ def load_pbp(
     before_commit: BatchHook | None = None,
 ) -> int:
     """Append every new regular-season game's latest fetch; return games committed."""
-    rows, games = new_pbp_rows(spark, schedule, pbp, store_path, first_season, last_season)
-    games = games.checkpoint()
-    return _load_batches(games, rows, store_path, seasons_per_batch, before_commit, "pbp")
+    rows, landed_new = new_pbp_rows(spark, schedule, pbp, store_path, first_season, last_season)
+    return _load_batches(rows, landed_new, store_path, seasons_per_batch, before_commit, "pbp")
 
 
 def read_pbp_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -153,22 +162,24 @@ def read_pbp_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def merge_latest_fetches(spark: SparkSession, fetches: DataFrame, store_path: str, tag: str = "merge") -> int:
-    """Upsert by game: store each game's latest incoming fetch if it is newer than the stored one."""
+    """Upsert by game: store each game's latest incoming fetch if it is newer than the stored one.
+
+    The incoming rows are reduced to each game's latest fetch in the game
+    stage and compared with the store's current version per game (a small
+    per-game table); only newer games are written, in one batch.
+    """
+    if fetches.isEmpty():
+        return 0
     incoming = latest_rows(fetches, "game_id", "event_num", "fetched_at")
-    incoming_games = incoming.groupBy("game_id").agg(
-        F.first("season").alias("season"), F.max("fetched_at").alias("fetched_at")
-    )
     stored = store.current_versions(spark, store_path).select(
         "game_id", F.col("fetched_at").alias("stored_at")
     )
     newer = (
-        incoming_games.join(stored, "game_id", "left")
+        incoming.join(stored, "game_id", "left")
         .where(F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at")))
         .drop("stored_at")
-        .checkpoint()
     )
-    rows = incoming.join(newer.select("game_id"), "game_id", "left_semi")
-    return store.write_batch(rows, newer, store_path, store.new_batch_id(), tag)
+    return store.write_batch(newer, store_path, store.new_batch_id(), tag)
 
 
 # ------------------------------------------------------------------ box scores
@@ -181,16 +192,21 @@ def new_box_rows(
     store_path: str,
     first_season: int = 1946,
     last_season: int = 2025,
-) -> tuple[DataFrame, DataFrame]:
-    """(lines, games) the next box load would append."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(lines, games, landed_new) of the next box load.
+
+    ``games`` lists every new game's latest fetch, so a game whose lines are
+    all unnamed is still recorded as loaded.
+    """
     wanted = reports.regular_season_games(
         schedule.where(F.col("season").between(first_season, last_season))
     )
     new = wanted.join(store.stored_game_ids(spark, store_path), "game_id", "left_anti")
-    latest = boxscores.latest_boxscores(box.join(new, "game_id", "left_semi"))
+    landed_new = box.join(new, "game_id", "left_semi")
+    latest = boxscores.latest_boxscores(landed_new)
     games = latest.select("game_id", "season", "fetched_at")
     lines = boxscores.flatten_boxscores(latest).where(boxscores.named(F.col("player_slug")))
-    return lines, games
+    return lines, games, landed_new
 
 
 def load_boxscores(
@@ -203,9 +219,10 @@ def load_boxscores(
     seasons_per_batch: int | None = None,
     before_commit: BatchHook | None = None,
 ) -> int:
-    lines, games = new_box_rows(spark, schedule, box, store_path, first_season, last_season)
-    games = games.checkpoint()
-    return _load_batches(games, lines, store_path, seasons_per_batch, before_commit, "box")
+    lines, games, landed_new = new_box_rows(spark, schedule, box, store_path, first_season, last_season)
+    return _load_batches(
+        lines, landed_new, store_path, seasons_per_batch, before_commit, "box", games=games
+    )
 
 
 def read_box_store(spark: SparkSession, store_path: str) -> DataFrame:

@@ -100,36 +100,68 @@ def read_current(spark: SparkSession, store: str, row_schema: T.StructType) -> D
     return data.join(current, ["game_id", "batch_id"], "left_semi").drop("batch_id")
 
 
+def _written_games(spark: SparkSession, store: str, batch_id: str) -> DataFrame:
+    """(game_id, season, fetched_at) of the rows one batch wrote.
+
+    Only that batch's folders are listed (a glob on the partition path), and
+    only three columns are read.
+    """
+    data = f"{store}/data"
+    schema = T.StructType(
+        [
+            T.StructField("game_id", T.StringType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("season", T.IntegerType()),
+            T.StructField("batch_id", T.StringType()),
+        ]
+    )
+    try:
+        written = (
+            spark.read.schema(schema)
+            .option("basePath", data)
+            .parquet(f"{data}/season=*/batch_id={batch_id}")
+        )
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], T.StructType(GAMES_SCHEMA.fields[:3]))
+        raise
+    return written.groupBy("game_id").agg(
+        F.first("season").alias("season"), F.max("fetched_at").alias("fetched_at")
+    )
+
+
 def write_batch(
     rows: DataFrame,
-    games: DataFrame,
     store: str,
     batch_id: str,
     tag: str | None = None,
     before_commit: Callable[[], None] | None = None,
+    games: DataFrame | None = None,
 ) -> int:
-    """Write one batch (rows, then its game index) and publish it with a commit row.
-
-    ``games`` holds (game_id, season, fetched_at), one row per game in the
-    batch. Returns the number of games committed. Nothing is written when
-    ``games`` is empty. ``before_commit`` runs after the files are written
-    and before the commit row (for progress reporting; an exception there
-    leaves the batch unpublished).
+    """Write one batch and publish it with a commit row; return the games committed.
+
+    The rows are computed once, by the write. The batch's game index
+    (game_id, season, fetched_at) is then read back from the files just
+    written, unless ``games`` gives it (for games that may keep no rows).
+    A batch with no games is not committed. ``before_commit`` runs after the
+    files are written and before the commit row (an exception there leaves
+    the batch unpublished).
     """
     spark = rows.sparkSession
-    written = games.count()
-    if written == 0:
-        return 0
-    index = games.select("game_id", "season", "fetched_at").withColumn(
-        "batch_id", F.lit(batch_id)
-    )
-    index.write.mode("append").partitionBy("batch_id").parquet(f"{store}/_games")
     (
         rows.withColumn("batch_id", F.lit(batch_id))
         .write.mode("append")
         .partitionBy("season", "batch_id")
         .parquet(f"{store}/data")
     )
+    if games is None:
+        games = _written_games(spark, store, batch_id)
+    games = games.select("game_id", "season", "fetched_at")
+    written = games.count()
+    if written == 0:
+        return 0
+    index = games.withColumn("batch_id", F.lit(batch_id))
+    index.write.mode("append").partitionBy("batch_id").parquet(f"{store}/_games")
     if before_commit is not None:
         before_commit()
     commit = spark.createDataFrame(

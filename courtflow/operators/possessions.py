@@ -42,16 +42,21 @@ def number_possessions(
 
 def nest_possessions(
     df: DataFrame,
-    key: str,
+    keys: str | Sequence[str],
     order: str,
     event_cols: Sequence[str],
     holder: str,
     period: str,
     name: str = "possession_no",
 ) -> DataFrame:
-    """One row per (game, possession) with ``events`` sorted by ``order``."""
+    """One row per (keys, possession) with ``events`` sorted by ``order``.
+
+    ``keys`` must include the game column the rows are partitioned by, so
+    the grouping reuses that partitioning.
+    """
+    key_cols = [keys] if isinstance(keys, str) else list(keys)
     ev = F.struct(F.col(order), *[F.col(c) for c in event_cols if c != order])
-    return df.groupBy(key, name).agg(
+    return df.groupBy(*key_cols, name).agg(
         F.min(period).alias("period"),
         F.min_by(F.col(holder), F.col(order)).alias(holder),
         F.count(F.lit(1)).alias("n_events"),
@@ -61,6 +66,9 @@ def nest_possessions(
     )
 
 
-def flatten_possessions(nested: DataFrame, key: str, name: str = "possession_no") -> DataFrame:
+def flatten_possessions(
+    nested: DataFrame, keys: str | Sequence[str], name: str = "possession_no"
+) -> DataFrame:
     """One row per event of the nested possessions."""
-    return nested.select(key, name, F.inline("events"))
+    key_cols = [keys] if isinstance(keys, str) else list(keys)
+    return nested.select(*key_cols, name, F.inline("events"))

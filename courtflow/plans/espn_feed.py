@@ -143,12 +143,11 @@ def starting_lineups_of(played: DataFrame) -> DataFrame:
 def lookup_teams(events: DataFrame, rosters: DataFrame) -> DataFrame:
     """Add ``athlete_{1,2,3}_team`` from the game's roster map (NULL if unknown)."""
     joined = events.join(rosters, KEY, "left")
+    teams = {}
     for k in (1, 2, 3):
         athlete = F.col(f"athlete_id_{k}")
-        joined = joined.withColumn(
-            f"athlete_{k}_team", F.when(athlete.isNotNull(), F.col("team_of")[athlete])
-        )
-    return joined
+        teams[f"athlete_{k}_team"] = F.when(athlete.isNotNull(), F.col("team_of")[athlete])
+    return joined.withColumns(teams)
 
 
 def fill_prev_foul(events: DataFrame) -> DataFrame:
@@ -159,8 +158,7 @@ def fill_prev_foul(events: DataFrame) -> DataFrame:
     )
     return (
         events.withColumn("__foul", F.last(foul, True).over(running(_w())))
-        .withColumn("prev_foul", F.col("__foul")["text"])
-        .withColumn("foul_label", F.col("__foul")["label"])
+        .withColumns({"prev_foul": F.col("__foul")["text"], "foul_label": F.col("__foul")["label"]})
         .drop("__foul")
     )
 
@@ -173,41 +171,40 @@ def flag_espn_events(events: DataFrame, foul_label_col: str = "foul_label") -> D
     """
     c = F.col
     w = _w()
-    out = (
-        events.withColumn(
-            "is_defensive_rebound",
-            (c("type_id") == rules.ESPN_DEFENSIVE_REBOUND)
+    and1 = (
+        c("scoring_play")
+        & (F.lead("type_text").over(w) == "Shooting Foul")
+        & (c("athlete_1_team") != F.lead("athlete_1_team").over(w))
+    )
+    is_free_throw = rules.contains_ci(c("type_text"), "free throw")
+    final_ft = c("type_id").isin(rules.ESPN_LAST_FREE_THROWS)
+    first = events.withColumns(
+        {
+            "is_defensive_rebound": (c("type_id") == rules.ESPN_DEFENSIVE_REBOUND)
             & ~rules.in_list(F.lag("type_id").over(w), rules.ESPN_KEEP_BALL_FREE_THROWS),
-        )
-        .withColumn("is_turnover", rules.contains_ci(c("short_description"), "turnover"))
-        .withColumn(
-            "is_and1_fg",
-            c("scoring_play")
-            & (F.lead("type_text").over(w) == "Shooting Foul")
-            & (c("athlete_1_team") != F.lead("athlete_1_team").over(w)),
-        )
-        .withColumn("is_made_fg_no_and1", (c("score_value") >= 2) & ~c("is_and1_fg"))
-        .withColumn("is_free_throw", rules.contains_ci(c("type_text"), "free throw"))
-        .withColumn("is_final_free_throw", c("type_id").isin(rules.ESPN_LAST_FREE_THROWS))
-        .withColumn("is_made_final_free_throw", c("is_final_free_throw") & c("scoring_play"))
-        .withColumn(
-            "keep_ball_after_ft",
-            c("is_free_throw")
+            "is_turnover": rules.contains_ci(c("short_description"), "turnover"),
+            "is_and1_fg": and1,
+            "is_free_throw": is_free_throw,
+            "is_final_free_throw": final_ft,
+            "is_made_final_free_throw": final_ft & c("scoring_play"),
+            "keep_ball_after_ft": is_free_throw
             & c("scoring_play")
             & (
                 c("type_id").isin(rules.ESPN_KEEP_BALL_FREE_THROWS)
                 | c(foul_label_col).isin(rules.ESPN_KEEP_BALL_FOUL_LABELS)
             ),
-        )
-        .withColumn(
-            "possession_change",
-            c("is_defensive_rebound")
+        }
+    )
+    no_and1 = (c("score_value") >= 2) & ~c("is_and1_fg")
+    return first.withColumns(
+        {
+            "is_made_fg_no_and1": no_and1,
+            "possession_change": c("is_defensive_rebound")
             | c("is_turnover")
-            | c("is_made_fg_no_and1")
+            | no_and1
             | (c("is_made_final_free_throw") & ~c("keep_ball_after_ft")),
-        )
+        }
     )
-    return out
 
 
 def lineups(events: DataFrame, rosters: DataFrame) -> DataFrame:
@@ -241,10 +238,7 @@ def possession_state(events: DataFrame) -> DataFrame:
     c = F.col
     w = _w()
     own = c("play_team") == c("home_team_id")
-    ctx = (
-        events.withColumn("__rn", F.row_number().over(w))
-        .withColumn("__tip", F.first(own).over(whole(w)))
-    )
+    ctx = events.withColumns({"__rn": F.row_number().over(w), "__tip": F.first(own).over(whole(w))})
     end_of_period = c("type_id") == rules.ESPN_END_OF_PERIOD
     anchor = (
         F.when(c("type_id").isNull(), F.lit(None).cast("boolean"))
@@ -260,11 +254,9 @@ def possession_state(events: DataFrame) -> DataFrame:
     )
     is_reset = rule_reset | (c("__rn") == 1)
     after = reset_and_flip(ctx, w, is_reset, anchor, c("possession_change"), "__after")
+    during = F.when(c("__rn") == 1, c("__after")).otherwise(F.lag("__after").over(w))
     return (
-        after.withColumn(
-            "home_possession",
-            F.when(c("__rn") == 1, c("__after")).otherwise(F.lag("__after").over(w)),
-        )
+        after.withColumn("home_possession", during)
         .withColumn(
             "possession",
             rules.label_holder(c("home_possession"), c("home_team_abbrev"), c("away_team_abbrev")),

@@ -78,16 +78,8 @@ def espn_possession_rows(annotated: DataFrame) -> DataFrame:
 
 def nest(rows: DataFrame, extra_event_fields: tuple[str, ...] = ()) -> DataFrame:
     """One row per (feed, game, possession) with ordered ``events``."""
-    nested = nest_possessions(
-        rows.withColumn("game_key", F.struct("feed", "game_id")),
-        "game_key",
-        "seq",
-        EVENT_FIELDS + list(extra_event_fields),
-        "holder",
-        "period",
-    )
-    return nested.select(
-        "game_key.feed", "game_key.game_id", *[c for c in nested.columns if c != "game_key"]
+    return nest_possessions(
+        rows, ["feed", "game_id"], "seq", EVENT_FIELDS + list(extra_event_fields), "holder", "period"
     )
 
 
@@ -117,9 +109,9 @@ def possession_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         espn_possession_rows(espn),
         ("home_team_id", "away_team_id", "home_lineup", "away_lineup"),
     )
-    flat = flatten_possessions(nested.withColumn("game_key", F.struct("feed", "game_id")), "game_key")
+    flat = flatten_possessions(nested, ["feed", "game_id"])
     return flat.select(
-        "game_key.game_id",
+        "game_id",
         "possession_no",
         "seq",
         "period",

@@ -75,6 +75,44 @@ def latest_rows(
     )
 
 
+# A game's landed rows beyond this count are treated as a hot group: one
+# fetch of a game holds a few hundred events, so this is dozens of fetches.
+HOT_GROUP_ROWS = 20_000
+
+
+def hot_keys(df: DataFrame, key: str, threshold: int = HOT_GROUP_ROWS) -> list:
+    """Keys holding more than ``threshold`` rows.
+
+    A count per key over a one-column scan with map-side partial
+    aggregation; the returned list is bounded by rows / threshold.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold)
+    return [r[0] for r in counts.select(key).collect()]
+
+
+def reduce_hot_groups(
+    df: DataFrame,
+    key: str = "game_id",
+    order: str = "event_num",
+    version: str = "fetched_at",
+    threshold: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """Shrink keys with very many rows before they reach a per-key window.
+
+    Rows of hot keys are de-duplicated on (key, version, order) with a
+    partial aggregation (copies collapse map-side and the shuffle spreads
+    one key over many tasks), then cut to the key's latest version with a
+    semi-join on (key, version). Other keys pass through untouched, and when
+    no key is hot the input is returned as it is.
+    """
+    hot = hot_keys(df, key, threshold)
+    if not hot:
+        return df
+    is_hot = F.col(key).isin(hot)
+    reduced = latest_version(drop_copies(df.where(is_hot), [key, version, order]), key, version)
+    return df.where(~is_hot).unionByName(reduced)
+
+
 def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, where rows equal on the key are copies of each other."""
     return df.dropDuplicates(list(keys))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.functions import rules
-from courtflow.operators.ordered import game_window, latest_rows, whole
+from courtflow.operators.ordered import game_window, latest_rows, reduce_hot_groups, whole
 from courtflow.operators.state import reset_and_flip
 from courtflow.sources import landed
 
@@ -64,8 +64,12 @@ FLAG_COLUMNS = [
 
 
 def current_fetch(pbp: DataFrame) -> DataFrame:
-    """Each game's latest fetch (largest ``fetched_at``), one row per event."""
-    return latest_rows(pbp, KEY, ORDER, "fetched_at")
+    """Each game's latest fetch (largest ``fetched_at``), one row per event.
+
+    Games with pathologically many landed rows (many fetches or copies) are
+    reduced first so that no game brings more than one fetch to the window.
+    """
+    return latest_rows(reduce_hot_groups(pbp, KEY, ORDER, "fetched_at"), KEY, ORDER, "fetched_at")
 
 
 def clean_api_events(pbp: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtflow.operators.ordered import latest_rows
+from courtflow.operators.ordered import latest_rows, reduce_hot_groups
 from courtflow.plans import boxscores, reports
 from courtflow.session import fresh_path
 from courtflow.sources import landed, schemas, store
@@ -138,7 +138,7 @@ def new_pbp_rows(
     )
     new = wanted.join(store.stored_game_ids(spark, store_path), "game_id", "left_anti")
     landed_new = pbp.join(new, "game_id", "left_semi")
-    rows = latest_rows(landed_new, "game_id", "event_num", "fetched_at")
+    rows = latest_rows(reduce_hot_groups(landed_new), "game_id", "event_num", "fetched_at")
     return rows, landed_new
 
 
@@ -170,7 +170,7 @@ def merge_latest_fetches(spark: SparkSession, fetches: DataFrame, store_path: st
     """
     if fetches.isEmpty():
         return 0
-    incoming = latest_rows(fetches, "game_id", "event_num", "fetched_at")
+    incoming = latest_rows(reduce_hot_groups(fetches), "game_id", "event_num", "fetched_at")
     stored = store.current_versions(spark, store_path).select(
         "game_id", F.col("fetched_at").alias("stored_at")
     )

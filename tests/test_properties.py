@@ -112,3 +112,28 @@ def test_stream_restarts_and_ignores_late_older_fetches(spark):
     q.awaitTermination()
     result = ingest.read_pbp_store(spark, f"{root}/store").select(*ingest.PBP_OUTPUT)
     assert_same_rows(result, duck_views(base), ingest.INGEST_PBP_SQL)
+
+
+def test_hot_game_reduction_changes_no_result(spark):
+    """A game landed as many copies and fetches gives the same rows as one clean fetch."""
+    from courtflow.operators.ordered import latest_rows, reduce_hot_groups
+
+    base = tables_dir("sf0.01")
+    pbp = landed.read_nba_pbp(spark, base)
+    game = pbp.select("game_id").orderBy("game_id").first()[0]
+    one = pbp.where(F.col("game_id") == game)
+    # Made-up hot group: 30 copies of the game plus 5 older refetches of it.
+    older = [
+        one.withColumn("fetched_at", F.col("fetched_at") - F.expr(f"INTERVAL {k} DAYS"))
+        for k in range(1, 6)
+    ]
+    hot = one
+    for _ in range(29):
+        hot = hot.unionByName(one)
+    for frame in older:
+        hot = hot.unionByName(frame)
+    landed_rows = pbp.unionByName(hot)
+    plain = latest_rows(landed_rows)
+    guarded = latest_rows(reduce_hot_groups(landed_rows, threshold=5_000))
+    assert _sorted_rows(plain) == _sorted_rows(guarded)
+    assert _sorted_rows(guarded) == _sorted_rows(latest_rows(pbp))

@@ -133,13 +133,34 @@ def new_pbp_rows(
 
     Rows are each new regular-season game's latest fetch without copies.
     """
-    wanted = reports.regular_season_games(
-        schedule.where(F.col("season").between(first_season, last_season))
-    )
+    wanted = _wanted_games(schedule, first_season, last_season)
     new = wanted.join(store.stored_game_ids(spark, store_path), "game_id", "left_anti")
     landed_new = pbp.join(new, "game_id", "left_semi")
-    rows = latest_rows(reduce_hot_groups(landed_new), "game_id", "event_num", "fetched_at")
-    return rows, landed_new
+    return latest_event_rows(landed_new), landed_new
+
+
+def _wanted_games(schedule: DataFrame, first_season: int, last_season: int) -> DataFrame:
+    return reports.regular_season_games(
+        schedule.where(F.col("season").between(first_season, last_season))
+    )
+
+
+def latest_event_rows(pbp: DataFrame) -> DataFrame:
+    """Each game's latest fetch without copies: the rows a load stores for a game."""
+    return latest_rows(reduce_hot_groups(pbp), "game_id", "event_num", "fetched_at")
+
+
+def stored_pbp_rows(
+    schedule: DataFrame, pbp: DataFrame, first_season: int = 1996, last_season: int = 2025
+) -> DataFrame:
+    """Exactly the rows a load into an empty events store appends, as a plan.
+
+    Reports that only need what a load would hold read this instead of
+    writing a store first; Catalyst prunes the scan to the columns the
+    report uses.
+    """
+    wanted = _wanted_games(schedule, first_season, last_season)
+    return latest_event_rows(pbp.join(wanted, "game_id", "left_semi"))
 
 
 def load_pbp(
@@ -198,15 +219,25 @@ def new_box_rows(
     ``games`` lists every new game's latest fetch, so a game whose lines are
     all unnamed is still recorded as loaded.
     """
-    wanted = reports.regular_season_games(
-        schedule.where(F.col("season").between(first_season, last_season))
-    )
+    wanted = _wanted_games(schedule, first_season, last_season)
     new = wanted.join(store.stored_game_ids(spark, store_path), "game_id", "left_anti")
     landed_new = box.join(new, "game_id", "left_semi")
     latest = boxscores.latest_boxscores(landed_new)
     games = latest.select("game_id", "season", "fetched_at")
-    lines = boxscores.flatten_boxscores(latest).where(boxscores.named(F.col("player_slug")))
-    return lines, games, landed_new
+    return named_lines(latest), games, landed_new
+
+
+def named_lines(latest: DataFrame) -> DataFrame:
+    """Box lines of the given box records that carry a player slug."""
+    return boxscores.flatten_boxscores(latest).where(boxscores.named(F.col("player_slug")))
+
+
+def stored_box_lines(
+    schedule: DataFrame, box: DataFrame, first_season: int = 1946, last_season: int = 2025
+) -> DataFrame:
+    """Exactly the lines a load into an empty box-score store appends, as a plan."""
+    wanted = _wanted_games(schedule, first_season, last_season)
+    return named_lines(boxscores.latest_boxscores(box.join(wanted, "game_id", "left_semi")))
 
 
 def load_boxscores(
@@ -244,18 +275,6 @@ def ingest_pbp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_pbp_store(spark, path).select(*PBP_OUTPUT)
 
 
-def loaded_pbp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All columns of a fresh events load (the input of the stored-event counts)."""
-    path = fresh_path(spark, "pbp-store")
-    load_pbp(
-        spark,
-        landed.read_landed(spark, tables_dir, "schedule"),
-        landed.read_nba_pbp(spark, tables_dir),
-        path,
-    )
-    return read_pbp_store(spark, path)
-
-
 def loaded_boxscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_path(spark, "box-store")
     load_boxscores(

@@ -1,7 +1,12 @@
-"""Counts over the stored tables, as a data team reads them after a load.
-
-Each job runs a load into a new store under the shared folder and groups
-what the store then holds; the counts themselves are partial aggregations.
+"""Counts over what the loads store.
+
+Each job counts exactly the rows a load of the landed tables into an empty
+store holds (``ingest.stored_pbp_rows`` / ``ingest.stored_box_lines``),
+without writing a store first, so the scan reads only the columns a count
+needs. To count what an existing store holds, pass
+``ingest.read_pbp_store(spark, path)`` or ``ingest.read_box_store(spark, path)``
+to the same functions of :mod:`courtflow.plans.reports`. The counts are
+partial aggregations: each task shuffles one row per group it saw.
 """
 
 from __future__ import annotations
@@ -9,26 +14,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtflow.plans import ingest, reports
+from courtflow.sources import landed
+
+
+def stored_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The events a load of the landed tables stores."""
+    return ingest.stored_pbp_rows(
+        landed.read_landed(spark, tables_dir, "schedule"), landed.read_nba_pbp(spark, tables_dir)
+    )
+
+
+def stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The box lines a load of the landed tables stores."""
+    return ingest.stored_box_lines(
+        landed.read_landed(spark, tables_dir, "schedule"), landed.read_nba_boxscores(spark, tables_dir)
+    )
 
 
 def count_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored NBA events per game."""
-    return reports.count_by_game(ingest.loaded_pbp(spark, tables_dir))
+    return reports.count_by_game(stored_events(spark, tables_dir))
 
 
 def count_by_action_player(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored NBA events per action type, subtype and first player."""
-    return reports.count_by_action_player(ingest.loaded_pbp(spark, tables_dir))
+    return reports.count_by_action_player(stored_events(spark, tables_dir))
 
 
 def player_season_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events per season, player and action type (team lines left out)."""
-    return reports.player_season_event_counts(ingest.loaded_pbp(spark, tables_dir))
+    return reports.player_season_event_counts(stored_events(spark, tables_dir))
 
 
 def count_by_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored NBA box lines per comment (exact text)."""
-    return reports.count_by_comment(ingest.loaded_boxscores(spark, tables_dir))
+    return reports.count_by_comment(stored_lines(spark, tables_dir))
 
 
 STORED_PBP_SQL = """

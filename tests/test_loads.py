@@ -159,3 +159,14 @@ def test_upsert_keeps_latest_fetch_whatever_the_order(spark, games):
     ingest.merge_latest_fetches(spark, older, path2)
     ingest.merge_latest_fetches(spark, newer, path2)
     assert _stored(spark, path2) == [("0022300002", 1, "g2 new")]
+
+
+def test_stored_rows_plan_equals_what_a_load_writes(spark, games):
+    schedule, events = games
+    path = tempfile.mkdtemp(prefix="store-") + "/pbp"
+    ingest.load_pbp(spark, schedule, events, path)
+    planned = sorted(
+        (r["game_id"], r["event_num"], r["description"])
+        for r in ingest.stored_pbp_rows(schedule, events).collect()
+    )
+    assert planned == _stored(spark, path)

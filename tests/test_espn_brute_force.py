@@ -22,6 +22,8 @@ KEEP_BALL_TYPES = {103, 105, 106, 108}
 FINAL_FREE_THROWS = {97, 99, 102}
 KEEP_BALL_FOULS = {"Transition Take Foul", "Away from Play Foul"}
 SUBSTITUTION = 584
+END_OF_PERIOD = 412
+JUMP_BALL = 615
 SCALES = ["sf0.01", "odd"]
 
 
@@ -49,6 +51,10 @@ def _in(x, values):
     return None if x is None else x in values
 
 
+def _xor(a, b):
+    return None if a is None or b is None else a != b
+
+
 def _contains(text, word):
     return False if text is None else word in text.lower()
 
@@ -151,6 +157,41 @@ class Feed:
         return out
 
 
+def holder_rows(feed: Feed):
+    """Whether home holds the ball during each non-substitution event, as a loop.
+
+    A reset sets the state outright: a NULL type (unknown), the end of
+    periods 1-2 (the opening tip's loser), of period 3 (its winner), a jump
+    ball (its winner), or the game's first row (the tip, flipped if that row
+    ends a possession). Any other row flips the state when it ends a
+    possession. The holder during a row is the state before it, except on
+    the first row.
+    """
+    change = {(r[0], r[1]): r[-1] for r in feed.flag_rows()}
+    out = []
+    for g, rows in feed.games.items():
+        rows = [r for r in rows if r["type_id"] != SUBSTITUTION]
+        tip = _eq(rows[0]["team_id"], rows[0]["home_team_id"])
+        state = None
+        for i, r in enumerate(rows):
+            kind, period, flip = r["type_id"], r["period_number"], change[(g, r["sequence_number"])]
+            if kind is None:
+                after = None
+            elif kind == END_OF_PERIOD and period in (1, 2):
+                after = _not(tip)
+            elif kind == END_OF_PERIOD and period == 3:
+                after = tip
+            elif kind == JUMP_BALL:
+                after = _eq(r["team_id"], r["home_team_id"])
+            elif i == 0:
+                after = _xor(tip, flip)
+            else:
+                after = _xor(state, flip)
+            out.append((g, r["sequence_number"], after if i == 0 else state))
+            state = after
+    return out
+
+
 def _spark_rows(df):
     return [tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in df.collect()]
 
@@ -187,3 +228,8 @@ def test_event_flags(spark, case):
 def test_track_lineups(spark, case):
     directory, feed = case
     _assert_same(_spark_rows(espn_feed.espn_track_lineups(spark, directory)), feed.lineup_rows())
+
+
+def test_possession_state(spark, case):
+    directory, feed = case
+    _assert_same(_spark_rows(espn_feed.espn_possession_state(spark, directory)), holder_rows(feed))

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import tables_dir
-from courtflow.plans import espn_feed
+from courtflow.plans import espn_feed, stints
 
 DROPPED_TYPES = {0, 9, 214, 215, 216, 277, 278, 279, 280}
 KEEP_BALL_TYPES = {103, 105, 106, 108}
@@ -192,6 +192,75 @@ def holder_rows(feed: Feed):
     return out
 
 
+def game_clock(period, seconds_left):
+    done = 720 * min(period - 1, 4) + 300 * max(period - 5, 0)
+    return done + (720 if period <= 4 else 300) - seconds_left
+
+
+def stint_rows(feed: Feed):
+    """Stints as a loop: a new one on a game's first row, a period change or a lineup change."""
+    lineups = {(r[0], r[1]): (r[2], r[3]) for r in feed.lineup_rows()}
+    holder = {(r[0], r[1]): r[2] for r in holder_rows(feed)}
+    change = {(r[0], r[1]): r[-1] for r in feed.flag_rows()}
+    out = []
+    for g, rows in feed.games.items():
+        rows = [r for r in rows if r["type_id"] != SUBSTITUTION]
+        game = []
+        prev = None
+        for r in rows:
+            key = (g, r["sequence_number"])
+            home, away = lineups[key]
+            clock = game_clock(r["period_number"], r["start_quarter_seconds_remaining"])
+            if prev is None or r["period_number"] != prev["period_number"] or lineups[key] != prev_lineups:
+                game.append(
+                    dict(
+                        no=len(game) + 1, period=r["period_number"], home=home, away=away,
+                        first=r["sequence_number"], n=0, start=clock,
+                        home_before=prev["home_score"] if prev else 0,
+                        away_before=prev["away_score"] if prev else 0, hp=0, ap=0,
+                    )
+                )
+            st = game[-1]
+            st.update(last=r["sequence_number"], last_clock=clock, home_after=r["home_score"],
+                      away_after=r["away_score"], n=st["n"] + 1)
+            if change[key] is True and holder[key] is True:
+                st["hp"] += 1
+            if change[key] is True and holder[key] is False:
+                st["ap"] += 1
+            prev, prev_lineups = r, lineups[key]
+        for i, st in enumerate(game):
+            end = game[i + 1]["start"] if i + 1 < len(game) else st["last_clock"]
+            out.append(
+                (
+                    g, st["no"], rows[0]["season"], st["period"], rows[0]["home_team_id"],
+                    rows[0]["away_team_id"], st["home"], st["away"], st["first"], st["last"], st["n"],
+                    round(st["start"], 6), round(end - st["start"], 6),
+                    st["home_after"] - st["home_before"], st["away_after"] - st["away_before"],
+                    st["hp"], st["ap"],
+                )
+            )
+    return out
+
+
+def margin_rows(stint_list):
+    """Per season, team and player: sums over the stints on court, as a loop."""
+    totals = {}
+    for st in stint_list:
+        season, home_team, away_team = st[2], st[4], st[5]
+        for team, lineup, pf, pa, qf, qa in (
+            (home_team, st[6], st[13], st[14], st[15], st[16]),
+            (away_team, st[7], st[14], st[13], st[16], st[15]),
+        ):
+            for athlete in {p for p in lineup if p is not None}:
+                t = totals.setdefault((season, team, athlete), [0, 0.0, 0, 0, 0, 0])
+                for k, v in enumerate((1, st[12], pf, pa, qf, qa)):
+                    t[k] += v
+    return [
+        (season, team, athlete, n, round(sec, 6), pf, pa, qf, qa, pf - pa)
+        for (season, team, athlete), (n, sec, pf, pa, qf, qa) in totals.items()
+    ]
+
+
 def _spark_rows(df):
     return [tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in df.collect()]
 
@@ -233,3 +302,19 @@ def test_track_lineups(spark, case):
 def test_possession_state(spark, case):
     directory, feed = case
     _assert_same(_spark_rows(espn_feed.espn_possession_state(spark, directory)), holder_rows(feed))
+
+
+def _rounded(rows, positions):
+    return [tuple(round(v, 6) if i in positions else v for i, v in enumerate(r)) for r in rows]
+
+
+def test_stints(spark, case):
+    directory, feed = case
+    got = _rounded(_spark_rows(stints.stints(spark, directory)), {11, 12})
+    _assert_same(got, stint_rows(feed))
+
+
+def test_player_on_court_margin(spark, case):
+    directory, feed = case
+    got = _rounded(_spark_rows(stints.player_on_court_margin(spark, directory)), {4})
+    _assert_same(got, margin_rows(stint_rows(feed)))

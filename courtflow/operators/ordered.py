@@ -46,7 +46,7 @@ def latest_version(
     step is not already a per-game window (otherwise prefer ``latest_rows``).
     """
     latest = df.groupBy(key).agg(F.max(version).alias(version))
-    return df.join(latest, [key, version], "left_semi")
+    return df.join(latest, [key, version], "left_semi").select(*df.columns)
 
 
 def latest_rows(
@@ -79,15 +79,22 @@ def latest_rows(
 # fetch of a game holds a few hundred events, so this is dozens of fetches.
 HOT_GROUP_ROWS = 20_000
 
+# At most this many hot keys are named in the plan (a few hundred kilobytes
+# of ids). With more of them every key takes the general reduction instead.
+MAX_LISTED_HOT_KEYS = 10_000
 
-def hot_keys(df: DataFrame, key: str, threshold: int = HOT_GROUP_ROWS) -> list:
-    """Keys holding more than ``threshold`` rows.
+
+def hot_keys(
+    df: DataFrame, key: str, threshold: int = HOT_GROUP_ROWS, max_keys: int = MAX_LISTED_HOT_KEYS
+) -> list | None:
+    """Keys holding more than ``threshold`` rows, or None when there are more than ``max_keys``.
 
     A count per key over a one-column scan with map-side partial
-    aggregation; the returned list is bounded by rows / threshold.
+    aggregation. At most ``max_keys + 1`` keys ever reach the driver.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold)
-    return [r[0] for r in counts.select(key).collect()]
+    found = [r[0] for r in counts.select(key).take(max_keys + 1)]
+    return None if len(found) > max_keys else found
 
 
 def reduce_hot_groups(
@@ -96,6 +103,7 @@ def reduce_hot_groups(
     order: str = "event_num",
     version: str = "fetched_at",
     threshold: int = HOT_GROUP_ROWS,
+    max_keys: int = MAX_LISTED_HOT_KEYS,
 ) -> DataFrame:
     """Shrink keys with very many rows before they reach a per-key window.
 
@@ -103,14 +111,24 @@ def reduce_hot_groups(
     partial aggregation (copies collapse map-side and the shuffle spreads
     one key over many tasks), then cut to the key's latest version with a
     semi-join on (key, version). Other keys pass through untouched, and when
-    no key is hot the input is returned as it is.
+    no key is hot the input is returned as it is. When more than
+    ``max_keys`` keys are hot, every key is reduced that way, so no key list
+    is built at all; the result is the same rows either way.
     """
-    hot = hot_keys(df, key, threshold)
+    hot = hot_keys(df, key, threshold, max_keys)
+    if hot is None:
+        return reduce_all_groups(df, key, order, version)
     if not hot:
         return df
     is_hot = F.col(key).isin(hot)
-    reduced = latest_version(drop_copies(df.where(is_hot), [key, version, order]), key, version)
-    return df.where(~is_hot).unionByName(reduced)
+    return df.where(~is_hot).unionByName(reduce_all_groups(df.where(is_hot), key, order, version))
+
+
+def reduce_all_groups(
+    df: DataFrame, key: str = "game_id", order: str = "event_num", version: str = "fetched_at"
+) -> DataFrame:
+    """Each key's latest version without copies, with no key gathered in one task."""
+    return latest_version(drop_copies(df, [key, version, order]), key, version)
 
 
 def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -137,3 +137,19 @@ def test_hot_game_reduction_changes_no_result(spark):
     guarded = latest_rows(reduce_hot_groups(landed_rows, threshold=5_000))
     assert _sorted_rows(plain) == _sorted_rows(guarded)
     assert _sorted_rows(guarded) == _sorted_rows(latest_rows(pbp))
+
+
+def test_hot_group_reduction_keeps_the_same_rows(spark):
+    """Listed hot keys, the general reduction and no reduction give the same events."""
+    from courtflow.operators.ordered import latest_rows, reduce_all_groups, reduce_hot_groups
+
+    for scale in ("sf0.01", "odd"):
+        pbp = landed.read_nba_pbp(spark, tables_dir(scale))
+        plain = _sorted_rows(latest_rows(pbp))
+        # About half the games hold more than 450 landed rows at these sizes.
+        listed = latest_rows(reduce_hot_groups(pbp, threshold=450))
+        too_many = latest_rows(reduce_hot_groups(pbp, threshold=450, max_keys=1))
+        general = latest_rows(reduce_all_groups(pbp))
+        assert _sorted_rows(listed) == plain
+        assert _sorted_rows(too_many) == plain
+        assert _sorted_rows(general) == plain

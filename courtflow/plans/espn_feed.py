@@ -90,43 +90,37 @@ def played_box(box: DataFrame) -> DataFrame:
 def game_rosters(played: DataFrame) -> DataFrame:
     """One row per game: ``team_of`` map, ``home_starters``, ``away_starters``.
 
-    Rows are sorted by their place in the box file; an athlete listed twice
-    keeps the first listing's team.
+    An athlete listed twice keeps the first listing's team (by place in the
+    box file). That choice is a partial aggregate on (game, athlete), so
+    repeated box rows collapse map-side and are spread over tasks by
+    athlete; the per-game step then sees each athlete once. Starters keep
+    every listing, in box-file order.
     """
-    entry = F.struct(
-        F.col(landed.FILE_ORDER).alias("o"),
-        F.col("athlete_id").alias("athlete_id"),
-        F.col("team_id").alias("team_id"),
-        F.col("starter").alias("starter"),
-        F.col("home_away").alias("home_away"),
+    c = F.col
+    listing = F.struct(c(landed.FILE_ORDER).alias("o"), c("home_away").alias("side"))
+    per_athlete = (
+        played.where(c("athlete_id").isNotNull())
+        .groupBy(KEY, "athlete_id")
+        .agg(
+            F.min_by("team_id", landed.FILE_ORDER).alias("team_id"),
+            F.collect_list(F.when(c("starter"), listing)).alias("starts"),
+        )
     )
-    rows = F.array_sort(F.collect_list(entry))
-    first_listing = F.filter(
-        F.col("rows"),
-        lambda x, i: ~F.exists(
-            F.slice(F.col("rows"), 1, i), lambda y: y["athlete_id"] == x["athlete_id"]
-        ),
+    start_rows = F.transform(
+        "starts",
+        lambda s: F.struct(s["o"].alias("o"), c("athlete_id").alias("athlete_id"), s["side"].alias("side")),
     )
 
     def starters(side: str):
-        return F.transform(
-            F.filter(F.col("rows"), lambda x: x["starter"] & (x["home_away"] == side)),
-            lambda x: x["athlete_id"],
-        )
+        return F.transform(F.filter("starts", lambda x: x["side"] == side), lambda x: x["athlete_id"])
 
     return (
-        played.where(F.col("athlete_id").isNotNull())
-        .groupBy(KEY)
-        .agg(rows.alias("rows"))
-        .select(
-            KEY,
-            F.map_from_arrays(
-                F.transform(first_listing, lambda x: x["athlete_id"]),
-                F.transform(first_listing, lambda x: x["team_id"]),
-            ).alias("team_of"),
-            starters("home").alias("home_starters"),
-            starters("away").alias("away_starters"),
+        per_athlete.groupBy(KEY)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("athlete_id", "team_id"))).alias("team_of"),
+            F.array_sort(F.flatten(F.collect_list(start_rows))).alias("starts"),
         )
+        .select(KEY, "team_of", starters("home").alias("home_starters"), starters("away").alias("away_starters"))
     )
 
 

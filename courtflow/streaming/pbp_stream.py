@@ -32,8 +32,7 @@ def merge_micro_batch(
     spark: SparkSession, batch: DataFrame, wanted: DataFrame, store_path: str, tag: str
 ) -> int:
     """Merge one micro-batch of landed rows (regular-season games only)."""
-    done = store.commits(spark, store_path).where(F.col("tag") == tag).limit(1).count()
-    if done:
+    if not store.commits(spark, store_path).where(F.col("tag") == tag).isEmpty():
         return 0
     rows = batch.join(wanted, "game_id", "left_semi")
     return ingest.merge_latest_fetches(spark, rows, store_path, tag=tag)

@@ -146,10 +146,16 @@ def write_batch(
     A batch with no games is not committed. ``before_commit`` runs after the
     files are written and before the commit row (an exception there leaves
     the batch unpublished).
+
+    Rows arrive partitioned by game, so every task would otherwise write a
+    file into every season folder. The rebalance on ``season`` lets adaptive
+    execution cut each season into files of the advisory partition size,
+    splitting a season that holds much of the data over many tasks.
     """
     spark = rows.sparkSession
     (
         rows.withColumn("batch_id", F.lit(batch_id))
+        .hint("rebalance", "season")
         .write.mode("append")
         .partitionBy("season", "batch_id")
         .parquet(f"{store}/data")

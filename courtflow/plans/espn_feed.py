@@ -5,10 +5,10 @@ The chain, for every landed game at once:
 1. ``clean_espn_events``: drop unknown, goaltending and challenge rows, key
    games by the first nine characters of their id, call the team
    ``play_team``.
-2. ``played_box`` / ``game_rosters``: box rows of players who played, reduced
-   in one per-game aggregation to an athlete -> team map (the row standing
-   first in the box file wins for an athlete listed twice) and each side's
-   starters in box order.
+2. ``played_box``, ``athlete_teams``, ``game_starters``: box rows of players
+   who played, reduced to a per-game athlete -> team map (the row standing
+   first in the box file wins for an athlete listed twice, chosen by a
+   partial aggregate per athlete) and each side's starters in box order.
 3. ``fill_prev_foul``: the latest foul's text and label carried forward.
 4. ``flag_espn_events``: rebounds, turnovers, and-ones, free throws,
    keep-ball free throws and possession change, using neighbouring rows
@@ -19,8 +19,8 @@ The chain, for every landed game at once:
    is a reset-and-flip state (resets at period ends and jump balls), shifted
    one row to give the holder *during* each row.
 
-Events are shuffled once by game; the rosters (one row per game) join on
-``game_id`` and every window reuses the same partitioning.
+Events are shuffled once by game; the per-game team maps and starters join
+on ``game_id`` and every window reuses the same partitioning.
 """
 
 from __future__ import annotations
@@ -87,40 +87,53 @@ def played_box(box: DataFrame) -> DataFrame:
     )
 
 
-def game_rosters(played: DataFrame) -> DataFrame:
-    """One row per game: ``team_of`` map, ``home_starters``, ``away_starters``.
+def athlete_teams(played: DataFrame) -> DataFrame:
+    """One row per game with ``team_of``, a map from athlete id to team id.
 
     An athlete listed twice keeps the first listing's team (by place in the
-    box file). That choice is a partial aggregate on (game, athlete), so
-    repeated box rows collapse map-side and are spread over tasks by
-    athlete; the per-game step then sees each athlete once. Starters keep
-    every listing, in box-file order.
+    box file). A partial aggregate on (game, athlete, file) first keeps each
+    athlete's first row per file, so repeated box rows collapse map-side
+    and are spread over tasks by athlete. Per game, the survivors are
+    sorted by (athlete, file, row) and the first entry of each athlete
+    is kept by comparing it with its neighbour.
     """
-    c = F.col
-    listing = F.struct(c(landed.FILE_ORDER).alias("o"), c("home_away").alias("side"))
-    per_athlete = (
-        played.where(c("athlete_id").isNotNull())
-        .groupBy(KEY, "athlete_id")
-        .agg(
-            F.min_by("team_id", landed.FILE_ORDER).alias("team_id"),
-            F.collect_list(F.when(c("starter"), listing)).alias("starts"),
+    file_path = F.col(landed.FILE_ORDER)["file"]
+    row_index = F.col(landed.FILE_ORDER)["row"]
+    first_in_file = (
+        played.where(F.col("athlete_id").isNotNull())
+        .groupBy(KEY, "athlete_id", file_path.alias("file"))
+        .agg(F.min(row_index).alias("row"), F.min_by("team_id", row_index).alias("team_id"))
+    )
+    rows = F.col("rows")
+    first = F.filter(
+        rows, lambda x, i: (i == 0) | (F.get(rows, i - 1)["athlete_id"] != x["athlete_id"])
+    )
+    return (
+        first_in_file.groupBy(KEY)
+        .agg(F.array_sort(F.collect_list(F.struct("athlete_id", "file", "row", "team_id"))).alias("rows"))
+        .select(
+            KEY,
+            F.map_from_arrays(
+                F.transform(first, lambda x: x["athlete_id"]), F.transform(first, lambda x: x["team_id"])
+            ).alias("team_of"),
         )
     )
-    start_rows = F.transform(
-        "starts",
-        lambda s: F.struct(s["o"].alias("o"), c("athlete_id").alias("athlete_id"), s["side"].alias("side")),
+
+
+def game_starters(played: DataFrame) -> DataFrame:
+    """One row per game with ``home_starters`` and ``away_starters`` in box-file order."""
+    listing = F.struct(
+        F.col(landed.FILE_ORDER).alias("o"), F.col("athlete_id").alias("athlete_id"), F.col("home_away").alias("side")
     )
 
-    def starters(side: str):
-        return F.transform(F.filter("starts", lambda x: x["side"] == side), lambda x: x["athlete_id"])
+    def side(name: str):
+        return F.transform(F.filter("rows", lambda x: x["side"] == name), lambda x: x["athlete_id"])
 
     return (
-        per_athlete.groupBy(KEY)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("athlete_id", "team_id"))).alias("team_of"),
-            F.array_sort(F.flatten(F.collect_list(start_rows))).alias("starts"),
-        )
-        .select(KEY, "team_of", starters("home").alias("home_starters"), starters("away").alias("away_starters"))
+        played.where(F.col("starter") & F.col("athlete_id").isNotNull())
+        .groupBy(KEY)
+        .agg(F.array_sort(F.collect_list(listing)).alias("rows"))
+        .select(KEY, side("home").alias("home_starters"), side("away").alias("away_starters"))
     )
 
 
@@ -134,14 +147,14 @@ def starting_lineups_of(played: DataFrame) -> DataFrame:
     )
 
 
-def lookup_teams(events: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Add ``athlete_{1,2,3}_team`` from the game's roster map (NULL if unknown)."""
-    joined = events.join(rosters, KEY, "left")
+def lookup_teams(events: DataFrame, teams_of_games: DataFrame) -> DataFrame:
+    """Add ``athlete_{1,2,3}_team`` from the game's ``team_of`` map (NULL if unknown)."""
+    joined = events.join(teams_of_games.select(KEY, "team_of"), KEY, "left")
     teams = {}
     for k in (1, 2, 3):
         athlete = F.col(f"athlete_id_{k}")
         teams[f"athlete_{k}_team"] = F.when(athlete.isNotNull(), F.col("team_of")[athlete])
-    return joined.withColumns(teams)
+    return joined.withColumns(teams).drop("team_of")
 
 
 def fill_prev_foul(events: DataFrame) -> DataFrame:
@@ -201,13 +214,13 @@ def flag_espn_events(events: DataFrame, foul_label_col: str = "foul_label") -> D
     )
 
 
-def lineups(events: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Add ``home_lineup`` and ``away_lineup`` (rosters give each side's starters)."""
+def lineups(events: DataFrame, starters: DataFrame) -> DataFrame:
+    """Add ``home_lineup`` and ``away_lineup`` (``game_starters`` gives each side's starters)."""
     c = F.col
     is_sub = c("type_id") == rules.ESPN_SUBSTITUTION
     return track_lineups(
         events,
-        rosters.select(KEY, "home_starters", "away_starters"),
+        starters.select(KEY, "home_starters", "away_starters"),
         _w(),
         KEY,
         ORDER,
@@ -265,10 +278,10 @@ def annotate_espn_feed(pbp: DataFrame, box: DataFrame, foul_label_col: str = "fo
     Substitution rows are used for the lineups and the neighbour-based flags,
     then removed.
     """
-    rosters = game_rosters(played_box(box))
-    events = lookup_teams(clean_espn_events(pbp), rosters)
+    played = played_box(box)
+    events = lookup_teams(clean_espn_events(pbp), athlete_teams(played))
     flagged = flag_espn_events(fill_prev_foul(events), foul_label_col)
-    with_lineups = lineups(flagged, rosters)
+    with_lineups = lineups(flagged, game_starters(played))
     return possession_state(drop_substitutions(with_lineups))
 
 
@@ -314,8 +327,7 @@ def starting_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_athlete_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     pbp, box = _inputs(spark, tables_dir)
-    rosters = game_rosters(played_box(box))
-    return lookup_teams(clean_espn_events(pbp), rosters).select(
+    return lookup_teams(clean_espn_events(pbp), athlete_teams(played_box(box))).select(
         KEY, ORDER, "athlete_1_team", "athlete_2_team", "athlete_3_team"
     )
 
@@ -327,15 +339,13 @@ def espn_fill_prev_foul(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def espn_event_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     pbp, box = _inputs(spark, tables_dir)
-    rosters = game_rosters(played_box(box))
-    events = fill_prev_foul(lookup_teams(clean_espn_events(pbp), rosters))
+    events = fill_prev_foul(lookup_teams(clean_espn_events(pbp), athlete_teams(played_box(box))))
     return flag_espn_events(events).select(KEY, ORDER, *FLAG_COLUMNS)
 
 
 def espn_track_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
     pbp, box = _inputs(spark, tables_dir)
-    rosters = game_rosters(played_box(box))
-    events = lineups(clean_espn_events(pbp), rosters)
+    events = lineups(clean_espn_events(pbp), game_starters(played_box(box)))
     return drop_substitutions(events).select(KEY, ORDER, "home_lineup", "away_lineup")
 
 
@@ -409,8 +419,7 @@ def espn_unknown_athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     The rows are written to a side table under the shared folder and read back.
     """
     pbp, box = _inputs(spark, tables_dir)
-    rosters = game_rosters(played_box(box))
-    quarantine = unknown_athletes(lookup_teams(clean_espn_events(pbp), rosters))
+    quarantine = unknown_athletes(lookup_teams(clean_espn_events(pbp), athlete_teams(played_box(box))))
     path = fresh_path(spark, "espn-quarantine")
     quarantine.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

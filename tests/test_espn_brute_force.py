@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import tables_dir
-from courtflow.plans import espn_feed, stints
+from courtflow.plans import espn_feed, possession_tables, stints
 
 DROPPED_TYPES = {0, 9, 214, 215, 216, 277, 278, 279, 280}
 KEEP_BALL_TYPES = {103, 105, 106, 108}
@@ -261,6 +261,44 @@ def margin_rows(stint_list):
     ]
 
 
+def possession_event_rows(feed: Feed):
+    """Possession events as a loop over each game's non-substitution rows.
+
+    A possession starts on the game's first row, when the period changes,
+    when the holder changes (unknown counts as a value of its own), or on
+    the row after one that ends a possession.
+    """
+    lineups = {(r[0], r[1]): (r[2], r[3]) for r in feed.lineup_rows()}
+    holder = {(r[0], r[1]): r[2] for r in holder_rows(feed)}
+    change = {(r[0], r[1]): r[-1] for r in feed.flag_rows()}
+    out = []
+    for g, rows in feed.games.items():
+        rows = [r for r in rows if r["type_id"] != SUBSTITUTION]
+        number, prev = 0, None
+        for r in rows:
+            key = (g, r["sequence_number"])
+            if (
+                prev is None
+                or r["period_number"] != prev["period_number"]
+                or holder[key] != holder[(g, prev["sequence_number"])]
+                or change[(g, prev["sequence_number"])] is True
+            ):
+                number += 1
+            home_has_ball = holder[key]
+            label = None if home_has_ball is None else (
+                r["home_team_abbrev"] if home_has_ball else r["away_team_abbrev"]
+            )
+            home, away = lineups[key]
+            out.append(
+                (
+                    g, number, r["sequence_number"], r["period_number"], r["type_text"], r["text"],
+                    label, change[key], ((r["home_team_id"], home), (r["away_team_id"], away)),
+                )
+            )
+            prev = r
+    return out
+
+
 def _spark_rows(df):
     return [tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in df.collect()]
 
@@ -318,3 +356,23 @@ def test_player_on_court_margin(spark, case):
     directory, feed = case
     got = _rounded(_spark_rows(stints.player_on_court_margin(spark, directory)), {4})
     _assert_same(got, margin_rows(stint_rows(feed)))
+
+
+def test_possession_events(spark, case):
+    directory, feed = case
+    got = [
+        (*row[:8], tuple((team["team_id"], tuple(team["players"])) for team in row[8]))
+        for row in possession_tables.possession_events(spark, directory).collect()
+    ]
+    _assert_same(got, possession_event_rows(feed))
+
+
+def test_check_view_labels_the_holder(spark, case):
+    directory, feed = case
+    want = [(r[0], r[2], r[3], r[5], r[6]) for r in possession_event_rows(feed)]
+    got = _spark_rows(
+        espn_feed.espn_check_view(spark, directory).select(
+            "game_id", "sequence_number", "period_number", "text", "possession"
+        )
+    )
+    _assert_same(got, want)

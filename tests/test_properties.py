@@ -153,3 +153,25 @@ def test_hot_group_reduction_keeps_the_same_rows(spark):
         assert _sorted_rows(listed) == plain
         assert _sorted_rows(too_many) == plain
         assert _sorted_rows(general) == plain
+
+
+def test_game_bundle_holds_each_games_possessions_and_latest_box(spark):
+    """Unnesting the bundle gives the NBA possessions; its box score is the latest fetch."""
+    base = tables_dir("sf0.01")
+    bundle = possession_tables.game_bundle(spark, base)
+    unnested = bundle.select("game_id", F.inline("possessions")).select(
+        "game_id", "possession_no", "period", "holder", "n_events", "events"
+    )
+    nba = possession_tables.possessions(spark, base).where(F.col("feed") == "nba").select(
+        "game_id", "possession_no", "period", "holder", "n_events", "events"
+    )
+    assert _sorted_rows(unnested) == _sorted_rows(nba)
+    sizes = bundle.where(F.col("n_possessions") != F.size("possessions")).count()
+    assert sizes == 0
+    latest = duck_views(base).execute(
+        "SELECT game_id, max(fetched_at) FROM nba_boxscores GROUP BY game_id"
+    ).fetchall()
+    latest = {g: t for g, t in latest}
+    got = {r["game_id"]: r["fetched_at"] for r in bundle.select("game_id", "boxscore.fetched_at").collect()}
+    assert got == {g: latest.get(g) for g in got}
+    assert len(got) == nba.select("game_id").distinct().count()

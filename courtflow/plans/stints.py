@@ -10,6 +10,8 @@ side scored.
 * ``player_on_court_margin``: per season, team and player, the sums over the
   stints the player was on court for (points for and against, their margin,
   seconds and possessions).
+* ``lineup_ratings``: per season, team and five on court, the same sums and
+  the points scored and allowed per 100 possessions.
 
 Stints are numbered with window functions over the same
 ``partitionBy(game_id).orderBy(sequence_number)`` as the annotation and
@@ -181,6 +183,55 @@ def player_margins(stints: DataFrame) -> DataFrame:
     )
 
 
+def team_side_rows(stints: DataFrame) -> DataFrame:
+    """Each stint twice, once from each team's side, with its lineup sorted as a key."""
+
+    def side(team: str, own: str, other: str) -> DataFrame:
+        return stints.select(
+            "season",
+            F.col(f"{team}_team_id").alias("team_id"),
+            F.array_sort(F.col(f"{team}_lineup")).alias("lineup"),
+            "seconds",
+            F.col(f"{own}_points").alias("points_for"),
+            F.col(f"{other}_points").alias("points_against"),
+            F.col(f"{own}_possessions").alias("possessions_for"),
+            F.col(f"{other}_possessions").alias("possessions_against"),
+        )
+
+    return side("home", "home", "away").unionByName(side("away", "away", "home"))
+
+
+def per_100(points: Column, possessions: Column) -> Column:
+    """Points per 100 possessions; NULL without possessions."""
+    return F.when(possessions > 0, F.round(points * 100.0 / possessions, 6))
+
+
+def lineup_ratings_of(stints: DataFrame) -> DataFrame:
+    """Per season, team and lineup: stints, seconds, points and possessions, and ratings.
+
+    The lineup is the sorted list of the five tracked on court (repeats and
+    unknown slots kept as tracked). The offensive rating is points scored per
+    100 own possessions, the defensive one points allowed per 100 of the
+    opponent's, the net rating their difference. One partial aggregate row
+    per lineup and task is shuffled.
+    """
+    c = F.col
+    totals = team_side_rows(stints).groupBy("season", "team_id", "lineup").agg(
+        F.count(F.lit(1)).alias("stints"),
+        F.sum("seconds").alias("seconds"),
+        F.sum("points_for").alias("points_for"),
+        F.sum("points_against").alias("points_against"),
+        F.sum("possessions_for").alias("possessions_for"),
+        F.sum("possessions_against").alias("possessions_against"),
+    )
+    return totals.withColumns(
+        {
+            "offensive_rating": per_100(c("points_for"), c("possessions_for")),
+            "defensive_rating": per_100(c("points_against"), c("possessions_against")),
+        }
+    ).withColumn("net_rating", c("offensive_rating") - c("defensive_rating"))
+
+
 def _annotated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return espn_feed.annotate_espn_feed(
         landed.read_espn_pbp(spark, tables_dir), landed.read_espn_player_box(spark, tables_dir)
@@ -195,3 +246,8 @@ def stints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_on_court_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's on-court points for and against, seconds and possessions per season and team."""
     return player_margins(stints_of(_annotated(spark, tables_dir)))
+
+
+def lineup_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each five-man unit's minutes, points and ratings per season and team."""
+    return lineup_ratings_of(stints_of(_annotated(spark, tables_dir)))

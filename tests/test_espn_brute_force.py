@@ -261,6 +261,32 @@ def margin_rows(stint_list):
     ]
 
 
+def lineup_rating_rows(stint_list):
+    """Per season, team and sorted lineup: sums over its stints and ratings, as a loop."""
+    totals = {}
+    for st in stint_list:
+        season, home_team, away_team = st[2], st[4], st[5]
+        for team, lineup, pf, pa, qf, qa in (
+            (home_team, st[6], st[13], st[14], st[15], st[16]),
+            (away_team, st[7], st[14], st[13], st[16], st[15]),
+        ):
+            key = (season, team, tuple(sorted(p for p in lineup if p is not None))
+                   + tuple(p for p in lineup if p is None))
+            t = totals.setdefault(key, [0, 0.0, 0, 0, 0, 0])
+            for k, v in enumerate((1, st[12], pf, pa, qf, qa)):
+                t[k] += v
+
+    def per_100(points, possessions):
+        return round(points * 100.0 / possessions, 6) if possessions > 0 else None
+
+    out = []
+    for (season, team, lineup), (n, sec, pf, pa, qf, qa) in totals.items():
+        off, dfn = per_100(pf, qf), per_100(pa, qa)
+        net = None if off is None or dfn is None else round(off - dfn, 6)
+        out.append((season, team, lineup, n, round(sec, 6), pf, pa, qf, qa, off, dfn, net))
+    return out
+
+
 def possession_event_rows(feed: Feed):
     """Possession events as a loop over each game's non-substitution rows.
 
@@ -343,7 +369,10 @@ def test_possession_state(spark, case):
 
 
 def _rounded(rows, positions):
-    return [tuple(round(v, 6) if i in positions else v for i, v in enumerate(r)) for r in rows]
+    return [
+        tuple(round(v, 6) if i in positions and v is not None else v for i, v in enumerate(r))
+        for r in rows
+    ]
 
 
 def test_stints(spark, case):
@@ -376,3 +405,9 @@ def test_check_view_labels_the_holder(spark, case):
         )
     )
     _assert_same(got, want)
+
+
+def test_lineup_ratings(spark, case):
+    directory, feed = case
+    got = _rounded(_spark_rows(stints.lineup_ratings(spark, directory)), {4, 9, 10, 11})
+    _assert_same(got, lineup_rating_rows(stint_rows(feed)))

@@ -119,7 +119,7 @@ def game_teams(box: DataFrame) -> DataFrame:
 
     The first line is the home list's first element, or the away list's when
     the home list is empty. ``max_by`` over ``fetched_at`` picks the latest
-    fetch in one partial aggregation (copies of a fetch are identical).
+    fetch in one partial aggregation.
     """
     home = F.col("home_team_player_traditional")
     away = F.col("away_team_player_traditional")
@@ -127,15 +127,16 @@ def game_teams(box: DataFrame) -> DataFrame:
     use_home = F.size(home["home_team_id"]) > 0
     home_id = F.when(use_home, F.get(home["home_team_id"], 0)).otherwise(F.get(away["home_team_id"], 0))
     away_id = F.when(use_home, F.get(home["away_team_id"], 0)).otherwise(F.get(away["away_team_id"], 0))
+    # Two max_by over plain ids keep the aggregation buffer fixed-width, so it
+    # runs as a hash aggregate; copies of a fetch are identical, so both pick
+    # the same fetch.
     return (
-        box.select(
-            KEY,
-            "fetched_at",
-            F.struct(home_id.alias("home_team_id"), away_id.alias("away_team_id")).alias("__t"),
-        )
+        box.select(KEY, "fetched_at", home_id.alias("home_team_id"), away_id.alias("away_team_id"))
         .groupBy(KEY)
-        .agg(F.max_by("__t", "fetched_at").alias("__t"))
-        .select(KEY, "__t.home_team_id", "__t.away_team_id")
+        .agg(
+            F.max_by("home_team_id", "fetched_at").alias("home_team_id"),
+            F.max_by("away_team_id", "fetched_at").alias("away_team_id"),
+        )
     )
 
 

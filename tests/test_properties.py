@@ -175,3 +175,19 @@ def test_game_bundle_holds_each_games_possessions_and_latest_box(spark):
     got = {r["game_id"]: r["fetched_at"] for r in bundle.select("game_id", "boxscore.fetched_at").collect()}
     assert got == {g: latest.get(g) for g in got}
     assert len(got) == nba.select("game_id").distinct().count()
+
+
+def test_espn_input_partitioning_changes_nothing(spark):
+    """File order is data taken at the scan, so shuffling both inputs changes no ESPN result."""
+    from courtflow.plans import espn_feed
+
+    base = tables_dir("odd")
+    pbp = landed.read_espn_pbp(spark, base)
+    box = landed.read_espn_player_box(spark, base)
+    cols = ["game_id", "sequence_number", "athlete_1_team", "possession_change", "home_lineup", "away_lineup",
+            "home_possession"]
+    plain = espn_feed.annotate_espn_feed(pbp, box).select(*cols)
+    shuffled = espn_feed.annotate_espn_feed(
+        pbp.repartition(7, F.rand(seed=5)), box.repartition(5, F.rand(seed=9))
+    ).select(*cols)
+    assert _sorted_rows(plain) == _sorted_rows(shuffled)

@@ -36,6 +36,7 @@ def _w():
     """Each game's rows in feed order."""
     return game_window(KEY, ORDER)
 
+
 CLEAN_COLUMNS = [
     "game_id",
     "event_num",

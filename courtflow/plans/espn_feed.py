@@ -123,7 +123,9 @@ def athlete_teams(played: DataFrame) -> DataFrame:
 def game_starters(played: DataFrame) -> DataFrame:
     """One row per game with ``home_starters`` and ``away_starters`` in box-file order."""
     listing = F.struct(
-        F.col(landed.FILE_ORDER).alias("o"), F.col("athlete_id").alias("athlete_id"), F.col("home_away").alias("side")
+        F.col(landed.FILE_ORDER).alias("o"),
+        F.col("athlete_id").alias("athlete_id"),
+        F.col("home_away").alias("side"),
     )
 
     def side(name: str):

@@ -120,7 +120,8 @@ def reduce_hot_groups(
         return reduce_all_groups(df, key, order, version)
     if not hot:
         return df
-    is_hot = F.col(key).isin(hot)
+    # A NULL key is never hot; without the coalesce it would fail both filters.
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     return df.where(~is_hot).unionByName(reduce_all_groups(df.where(is_hot), key, order, version))
 
 

@@ -45,8 +45,11 @@ def latest_version(
     spreads over many tasks instead of landing in one. Use it where the next
     step is not already a per-game window (otherwise prefer ``latest_rows``).
     """
-    latest = df.groupBy(key).agg(F.max(version).alias(version))
-    return df.join(latest, [key, version], "left_semi").select(*df.columns)
+    latest = df.groupBy(key).agg(F.max(version).alias("__latest")).withColumnRenamed(key, "__key")
+    # Null-safe on the key (a NULL key is a group of its own, as in a window),
+    # plain on the version (rows without one are never the latest).
+    on = F.col(key).eqNullSafe(F.col("__key")) & (F.col(version) == F.col("__latest"))
+    return df.join(latest, on, "left_semi")
 
 
 def latest_rows(

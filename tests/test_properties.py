@@ -191,3 +191,24 @@ def test_espn_input_partitioning_changes_nothing(spark):
         pbp.repartition(7, F.rand(seed=5)), box.repartition(5, F.rand(seed=9))
     ).select(*cols)
     assert _sorted_rows(plain) == _sorted_rows(shuffled)
+
+
+def test_reductions_agree_on_null_keys_and_versions(spark):
+    """A NULL game id is a group of its own; rows without a fetch time are never the latest."""
+    import datetime as dt
+
+    from courtflow.operators.ordered import latest_rows, reduce_all_groups, reduce_hot_groups
+
+    # Made-up rows for the test: copies, an older fetch, NULL keys and NULL fetch times.
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = [
+        ("a", 1, t1, "x"), ("a", 1, t2, "y"), ("a", 2, t2, "z"), ("a", 2, t2, "z"),
+        (None, 1, t1, "n1"), (None, 1, t2, "n2"), (None, 2, None, "nv"),
+        ("b", 1, None, "bv"), ("b", 2, t1, "b2"),
+    ]
+    df = spark.createDataFrame(rows, "game_id string, event_num int, fetched_at timestamp, v string")
+    plain = _sorted_rows(latest_rows(df))
+    assert [r[-1] for r in sorted(plain, key=lambda r: r[-1])] == ["b2", "n2", "y", "z"]
+    assert _sorted_rows(latest_rows(reduce_all_groups(df))) == plain
+    assert _sorted_rows(latest_rows(reduce_hot_groups(df, threshold=1))) == plain
+    assert _sorted_rows(latest_rows(reduce_hot_groups(df, threshold=1, max_keys=0))) == plain

@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files courtflow.zip -m courtflow JOB TABLES_DIR OUTPUT_DIR
+    spark-submit --py-files courtflow.zip courtflow/__main__.py JOB TABLES_DIR OUTPUT_DIR
     python -m courtflow JOB TABLES_DIR OUTPUT_DIR --master local[8]
 
 ``TABLES_DIR`` holds the landed tables as ``<name>.parquet``; the result goes

@@ -1,4 +1,4 @@
-"""Generated games against plain loops: reset-and-flip state, lineup folds, possession numbers.
+"""Generated games against plain loops: state, lineup folds, possession numbers, latest fetch.
 
 Every game here is made up by hypothesis for the test. Each example holds
 several games in one DataFrame, so one Spark action checks all of them.
@@ -114,3 +114,36 @@ def test_possession_numbers_match_a_loop(spark, games):
     got = {(r["game"], r["seq"]): r["possession_no"] for r in got.collect()}
     want = {(g, i): n for g, game in enumerate(games) for i, n in enumerate(possession_loop(game))}
     assert got == want
+
+
+# ------------------------------------------------------------------ latest fetch
+
+landed_key = st.tuples(
+    st.sampled_from(["a", "b", "c", None]),
+    st.integers(min_value=1, max_value=6),
+    st.one_of(st.none(), st.integers(min_value=1, max_value=3)),
+)
+landed_rows = st.lists(st.tuples(landed_key, st.integers(min_value=1, max_value=3)), min_size=1, max_size=40)
+
+
+def latest_loop(rows):
+    """Each game's largest fetch time, one row per event of it (NULL times never win)."""
+    latest = {}
+    for game, _event, fetch in rows:
+        if fetch is not None:
+            latest[game] = max(latest.get(game, fetch), fetch)
+    return sorted({(g, e, f) for g, e, f in rows if f is not None and f == latest[g]}, key=repr)
+
+
+@settings(SETTINGS, max_examples=12)
+@given(drawn=landed_rows)
+def test_latest_fetch_matches_a_loop(spark, drawn):
+    from courtflow.operators.ordered import latest_rows, reduce_all_groups, reduce_hot_groups
+
+    # Rows equal on (game, event, fetch) are copies: the payload follows the key.
+    rows = [key + (repr(key),) for key, copies in drawn for _ in range(copies)]
+    df = spark.createDataFrame(rows, "game_id string, event_num int, fetched_at int, payload string")
+    want = latest_loop([r[:3] for r in rows])
+    for reduced in (df, reduce_all_groups(df), reduce_hot_groups(df, threshold=2)):
+        got = sorted(((r[0], r[1], r[2]) for r in latest_rows(reduced).collect()), key=repr)
+        assert got == want

@@ -91,9 +91,13 @@ def _load_batches(
     ``landed_new`` is the landed input of the new games, before any shuffle:
     it tells cheaply whether anything is new and, when batches are asked
     for, which seasons there are (one value per season, bounded by the
-    calendar). With a single batch the rows are computed exactly once, by
-    the write.
+    calendar). The rows are computed once, by one write that gives each row
+    its season's batch id, and the game index of all batches is written in
+    one job; the batches are then published one commit row at a time, so
+    each season group becomes visible at once and an interruption leaves the
+    later ones hidden.
     """
+    spark = landed_new.sparkSession
     if landed_new.isEmpty():
         return 0
     if seasons_per_batch:
@@ -101,21 +105,17 @@ def _load_batches(
         batches = _season_batches(seasons, seasons_per_batch)
     else:
         batches = [None]
-    total = 0
-    for n, batch in enumerate(batches, start=1):
-        batch_id = store.new_batch_id()
-        part = rows if batch is None else rows.where(F.col("season").isin(batch))
-        part_games = None
-        if games is not None:
-            part_games = games if batch is None else games.where(F.col("season").isin(batch))
-        hook = None
-        if before_commit is not None:
-
-            def hook(k=n, bid=batch_id):
-                before_commit(k, bid)
-
-        total += store.write_batch(part, store_path, batch_id, tag, hook, part_games)
-    return total
+    ids = [store.new_batch_id() for _ in batches]
+    if batches == [None]:
+        batch_of_row = F.lit(ids[0])
+    else:
+        batch_of_row = F.when(F.col("season").isin(batches[0]), ids[0])
+        for batch, batch_id in zip(batches[1:], ids[1:]):
+            batch_of_row = batch_of_row.when(F.col("season").isin(batch), batch_id)
+    store.write_rows(rows, store_path, batch_of_row)
+    if games is not None:
+        games = games.withColumn("batch_id", batch_of_row)
+    return store.publish(spark, store_path, ids, tag, before_commit, games)
 
 
 # ------------------------------------------------------------------ play-by-play

@@ -26,7 +26,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,11 +100,11 @@ def read_current(spark: SparkSession, store: str, row_schema: T.StructType) -> D
     return data.join(current, ["game_id", "batch_id"], "left_semi").drop("batch_id")
 
 
-def _written_games(spark: SparkSession, store: str, batch_id: str) -> DataFrame:
-    """(game_id, season, fetched_at) of the rows one batch wrote.
+def _written_games(spark: SparkSession, store: str, batch_ids: list[str]) -> DataFrame:
+    """(game_id, season, fetched_at, batch_id) of the rows some batches wrote.
 
-    Only that batch's folders are listed (a glob on the partition path), and
-    only three columns are read.
+    Only those batches' folders are listed (a glob on the partition path),
+    and only three columns are read.
     """
     data = f"{store}/data"
     schema = T.StructType(
@@ -115,64 +115,115 @@ def _written_games(spark: SparkSession, store: str, batch_id: str) -> DataFrame:
             T.StructField("batch_id", T.StringType()),
         ]
     )
+    pattern = batch_ids[0] if len(batch_ids) == 1 else "{" + ",".join(batch_ids) + "}"
     try:
         written = (
             spark.read.schema(schema)
             .option("basePath", data)
-            .parquet(f"{data}/season=*/batch_id={batch_id}")
+            .parquet(f"{data}/season=*/batch_id={pattern}")
         )
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], T.StructType(GAMES_SCHEMA.fields[:3]))
+            return spark.createDataFrame([], GAMES_SCHEMA)
         raise
-    return written.groupBy("game_id").agg(
+    return written.groupBy("batch_id", "game_id").agg(
         F.first("season").alias("season"), F.max("fetched_at").alias("fetched_at")
     )
 
 
-def write_batch(
-    rows: DataFrame,
-    store: str,
-    batch_id: str,
-    tag: str | None = None,
-    before_commit: Callable[[], None] | None = None,
-    games: DataFrame | None = None,
-) -> int:
-    """Write one batch and publish it with a commit row; return the games committed.
-
-    The rows are computed once, by the write. The batch's game index
-    (game_id, season, fetched_at) is then read back from the files just
-    written, unless ``games`` gives it (for games that may keep no rows).
-    A batch with no games is not committed. ``before_commit`` runs after the
-    files are written and before the commit row (an exception there leaves
-    the batch unpublished).
+def write_rows(rows: DataFrame, store: str, batch_id: Column) -> None:
+    """Append rows under ``data/season=<s>/batch_id=<b>``; nothing becomes visible yet.
 
-    Rows arrive partitioned by game, so every task would otherwise write a
-    file into every season folder. The rebalance on ``season`` lets adaptive
+    ``batch_id`` may differ per row (one write for several batches). Rows
+    arrive partitioned by game, so every task would otherwise write a file
+    into every season folder. The rebalance on ``season`` lets adaptive
     execution cut each season into files of the advisory partition size,
     splitting a season that holds much of the data over many tasks.
     """
-    spark = rows.sparkSession
     (
-        rows.withColumn("batch_id", F.lit(batch_id))
+        rows.withColumn("batch_id", batch_id)
         .hint("rebalance", "season")
         .write.mode("append")
         .partitionBy("season", "batch_id")
         .parquet(f"{store}/data")
     )
+
+
+def index_batches(
+    spark: SparkSession, store: str, batch_ids: list[str], games: DataFrame | None = None
+) -> dict[str, int]:
+    """Write the game index of written batches in one job; return the games of each batch.
+
+    The index rows (game_id, season, fetched_at, batch_id) are read back from
+    the batches' own files, unless ``games`` gives them (for games that may
+    keep no rows). Index rows stay invisible until their batch's commit row
+    exists. The counts come from the index just written, one row per batch.
+    """
     if games is None:
-        games = _written_games(spark, store, batch_id)
-    games = games.select("game_id", "season", "fetched_at")
-    written = games.count()
-    if written == 0:
-        return 0
-    index = games.withColumn("batch_id", F.lit(batch_id))
+        games = _written_games(spark, store, batch_ids)
+    index = games.select("game_id", "season", "fetched_at", "batch_id")
     index.write.mode("append").partitionBy("batch_id").parquet(f"{store}/_games")
-    if before_commit is not None:
-        before_commit()
+    written = (
+        _read_or_empty(spark, f"{store}/_games", GAMES_SCHEMA)
+        .where(F.col("batch_id").isin(batch_ids))
+        .groupBy("batch_id")
+        .count()
+        .collect()
+    )
+    return {r["batch_id"]: r["count"] for r in written}
+
+
+def commit_batch(spark: SparkSession, store: str, batch_id: str, n_games: int, tag: str | None = None) -> None:
+    """Append the commit row that makes one indexed batch visible."""
     commit = spark.createDataFrame(
-        [(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), written, tag)],
+        [(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), n_games, tag)],
         COMMITS_SCHEMA,
     )
     commit.coalesce(1).write.mode("append").parquet(f"{store}/_commits")
-    return written
+
+
+def publish(
+    spark: SparkSession,
+    store: str,
+    batch_ids: list[str],
+    tag: str | None = None,
+    before_commit: Callable[[int, str], None] | None = None,
+    games: DataFrame | None = None,
+) -> int:
+    """Index written batches, then commit them one at a time in order; return the games committed.
+
+    A batch with no games is not committed. ``before_commit(n, batch_id)``
+    runs before the n-th batch's commit row (an exception there leaves that
+    batch and the later ones unpublished).
+    """
+    counts = index_batches(spark, store, batch_ids, games)
+    total = 0
+    for n, batch_id in enumerate(batch_ids, start=1):
+        written = counts.get(batch_id, 0)
+        if written == 0:
+            continue
+        if before_commit is not None:
+            before_commit(n, batch_id)
+        commit_batch(spark, store, batch_id, written, tag)
+        total += written
+    return total
+
+
+def write_batch(
+    rows: DataFrame,
+    store: str,
+    batch_id: str,
+    tag: str | None = None,
+    before_commit: Callable[[], None] | None = None,
+    games: DataFrame | None = None,
+) -> int:
+    """Write one batch and publish it with a commit row; return the games committed.
+
+    The rows are computed once, by the write (see :func:`write_rows` and
+    :func:`publish`).
+    """
+    write_rows(rows, store, F.lit(batch_id))
+    if games is not None:
+        games = games.withColumn("batch_id", F.lit(batch_id))
+    hook = None if before_commit is None else (lambda _n, _bid: before_commit())
+    return publish(rows.sparkSession, store, [batch_id], tag, hook, games)

@@ -17,6 +17,10 @@ current version of a game is the committed one with the largest
 event rows, and the event rows are then matched on ``(game_id, batch_id)``,
 where ``batch_id`` is a partition column, so superseded batches' files are
 pruned at planning or at run time. One writer at a time is assumed.
+
+A load that publishes several batches (groups of seasons) writes all their
+rows in one job, each row tagged with its batch id, and their index in one
+more; only the commit rows are appended one batch at a time.
 """
 
 from __future__ import annotations

@@ -223,7 +223,11 @@ def new_box_rows(
     new = wanted.join(store.stored_game_ids(spark, store_path), "game_id", "left_anti")
     landed_new = box.join(new, "game_id", "left_semi")
     latest = boxscores.latest_boxscores(landed_new)
-    games = latest.select("game_id", "season", "fetched_at")
+    # The index needs three columns of the latest fetch; a separate hash
+    # aggregate over just those keeps it from re-reading the line arrays.
+    games = landed_new.groupBy("game_id").agg(
+        F.max_by("season", "fetched_at").alias("season"), F.max("fetched_at").alias("fetched_at")
+    )
     return named_lines(latest), games, landed_new
 
 

@@ -58,13 +58,15 @@ def build_session(
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers of a local session import this package from its source folder.
 
-    On a cluster, install the package on the executors or pass it with
-    ``--py-files`` instead.
+    On a cluster this does nothing: install the package on the executors or
+    pass it with ``--py-files`` instead.
     """
     import os
 
     import courtflow
 
+    if not spark.sparkContext.master.startswith("local"):
+        return
     root = os.path.dirname(os.path.dirname(os.path.abspath(courtflow.__file__)))
     env = spark.sparkContext.environment
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]

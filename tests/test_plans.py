@@ -57,3 +57,13 @@ def test_counts_read_only_the_columns_they_need(spark, small, capsys):
 def test_substitution_scan_is_pushed_down(spark, small, capsys):
     plan = plan_of(espn_feed.espn_track_lineups(spark, small), capsys)
     assert "EqualTo(type_id,584)" in plan
+
+
+def test_a_game_filter_on_nba_results_reaches_both_scans(spark, small, capsys):
+    """game_id partitions every window, so one game's filter moves below them to Parquet."""
+    from pyspark.sql import functions as F
+
+    df = api_feed.api_feed_annotate(spark, small).where(F.col("game_id") == "0010000001")
+    plan = plan_of(df, capsys)
+    pushed = re.findall(r"PushedFilters: \[([^\n]*)\]", plan)
+    assert len(pushed) == 2 and all("EqualTo(game_id,0010000001)" in p for p in pushed)

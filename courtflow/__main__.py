@@ -75,6 +75,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "possessions": possession_tables.possessions,
     "possession_events": possession_tables.possession_events,
     "game_bundle": possession_tables.game_bundle,
+    "game_pace": possession_tables.game_pace,
     "per_game_apply": possession_tables.per_game_apply,
     "stints": stints.stints,
     "player_on_court_margin": stints.player_on_court_margin,

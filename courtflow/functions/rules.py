@@ -105,3 +105,8 @@ def espn_is_foul(type_text: Column) -> Column:
 def label_holder(state: Column, home_label: Column, away_label: Column) -> Column:
     """Home label when the state is true, away when false, NULL when unknown."""
     return F.when(state, home_label).when(~state, away_label)
+
+
+def per_100(points: Column, possessions: Column) -> Column:
+    """Points per 100 possessions, rounded to 6 places; NULL without possessions."""
+    return F.when(possessions > 0, F.round(points * 100.0 / possessions, 6))

@@ -6,6 +6,8 @@
   with the players on court for both teams (ESPN feed, which has lineups).
 * ``game_bundle``: one record per game holding its latest box score and its
   possessions with their events.
+* ``game_pace``: per game, each side's possessions, final points and points
+  per 100 possessions, for either feed.
 * ``per_game_apply``: a caller's own pandas function run on each game's
   ordered events; the packaged example tracks the score margin and lead
   changes through each NBA game.
@@ -23,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtflow.functions.rules import per_100
 from courtflow.operators.apply import per_game_apply as apply_per_game
 from courtflow.operators.ordered import game_window
 from courtflow.operators.possessions import flatten_possessions, nest_possessions, number_possessions
@@ -46,6 +49,8 @@ def api_possession_rows(annotated: DataFrame) -> DataFrame:
         F.col("possession_team").alias("holder"),
         F.col("home_team_possession").alias("home_has_ball"),
         F.col("is_possession_end").alias("ends"),
+        "home_score",
+        "away_score",
     )
     return number_possessions(
         rows, game_window("game_id", "seq"), F.col("period"), F.col("home_has_ball"), F.col("ends")
@@ -66,6 +71,8 @@ def espn_possession_rows(annotated: DataFrame) -> DataFrame:
         F.col("possession").alias("holder"),
         F.col("home_possession").alias("home_has_ball"),
         F.col("possession_change").alias("ends"),
+        "home_score",
+        "away_score",
         "home_team_id",
         "away_team_id",
         "home_lineup",
@@ -149,6 +156,49 @@ def game_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def game_pace_of(rows: DataFrame) -> DataFrame:
+    """Per feed and game: each side's possessions, final points and points per 100 possessions.
+
+    A possession belongs to the side holding the ball on its first event;
+    possessions whose holder is unknown are counted apart and rate for
+    neither side. Final points are the scores on the game's last event. Both
+    aggregations group on keys that start with the game, so they reuse the
+    game partitioning of the numbering windows.
+    """
+    c = F.col
+    per_possession = rows.groupBy("feed", "game_id", "possession_no").agg(
+        F.min_by("home_has_ball", "seq").alias("home_has_ball"),
+        F.max("seq").alias("last_seq"),
+        F.max_by("home_score", "seq").alias("home_score"),
+        F.max_by("away_score", "seq").alias("away_score"),
+    )
+    per_game = per_possession.groupBy("feed", "game_id").agg(
+        F.count(F.lit(1)).alias("possessions"),
+        F.count_if(c("home_has_ball")).alias("home_possessions"),
+        F.count_if(~c("home_has_ball")).alias("away_possessions"),
+        F.count_if(c("home_has_ball").isNull()).alias("unknown_possessions"),
+        F.max_by("home_score", "last_seq").alias("home_points"),
+        F.max_by("away_score", "last_seq").alias("away_points"),
+    )
+    return per_game.withColumns(
+        {
+            "home_offensive_rating": per_100(c("home_points"), c("home_possessions")),
+            "away_offensive_rating": per_100(c("away_points"), c("away_possessions")),
+        }
+    )
+
+
+def game_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Possessions, points and points per 100 possessions of both sides in every game, both feeds."""
+    api = api_feed.annotate_api_feed(
+        landed.read_nba_pbp(spark, tables_dir), landed.read_nba_boxscores(spark, tables_dir)
+    )
+    espn = espn_feed.annotate_espn_feed(
+        landed.read_espn_pbp(spark, tables_dir), landed.read_espn_player_box(spark, tables_dir)
+    )
+    return game_pace_of(api_possession_rows(api)).unionByName(game_pace_of(espn_possession_rows(espn)))
+
+
 # ------------------------------------------------------------------ per-game pandas hook
 
 MARGIN_SCHEMA = (

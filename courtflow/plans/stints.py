@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtflow.functions.rules import per_100
 from courtflow.operators.ordered import game_window, running
 from courtflow.plans import espn_feed
 from courtflow.sources import landed
@@ -201,11 +202,6 @@ def team_side_rows(stints: DataFrame) -> DataFrame:
     return side("home", "home", "away").unionByName(side("away", "away", "home"))
 
 
-def per_100(points: Column, possessions: Column) -> Column:
-    """Points per 100 possessions; NULL without possessions."""
-    return F.when(possessions > 0, F.round(points * 100.0 / possessions, 6))
-
-
 def lineup_ratings_of(stints: DataFrame) -> DataFrame:
     """Per season, team and lineup: stints, seconds, points and possessions, and ratings.
 

@@ -212,3 +212,53 @@ def test_reductions_agree_on_null_keys_and_versions(spark):
     assert _sorted_rows(latest_rows(reduce_all_groups(df))) == plain
     assert _sorted_rows(latest_rows(reduce_hot_groups(df, threshold=1))) == plain
     assert _sorted_rows(latest_rows(reduce_hot_groups(df, threshold=1, max_keys=0))) == plain
+
+
+def _pace_loop(rows):
+    """Per game, as a loop: possessions by holder at their start, final points, ratings."""
+    from collections import Counter, defaultdict
+
+    games = defaultdict(list)
+    for r in rows:
+        games[r[0]].append(r)
+    out = []
+    for game, events in games.items():
+        events.sort(key=lambda r: r[1])
+        held, prev = Counter(), None
+        for r in events:
+            _g, _seq, period, home_has_ball, _ends, _hs, _as = r
+            if prev is None or period != prev[2] or home_has_ball != prev[3] or prev[4] is True:
+                held[home_has_ball] += 1
+            prev = r
+        home, away, unknown = held[True], held[False], held[None]
+        home_points, away_points = events[-1][5], events[-1][6]
+
+        def rating(points, n):
+            return round(points * 100.0 / n, 6) if n else None
+
+        out.append(
+            (game, home + away + unknown, home, away, unknown, home_points, away_points,
+             rating(home_points, home), rating(away_points, away))
+        )
+    return sorted(out, key=repr)
+
+
+def test_game_pace_matches_a_loop(spark):
+    from courtflow.plans import espn_feed
+
+    for scale in ("sf0.01", "odd"):
+        base = tables_dir(scale)
+        pace = possession_tables.game_pace(spark, base)
+        cols = ["game_id", "possessions", "home_possessions", "away_possessions", "unknown_possessions",
+                "home_points", "away_points", "home_offensive_rating", "away_offensive_rating"]
+        nba = api_feed.annotate_api_feed(landed.read_nba_pbp(spark, base), landed.read_nba_boxscores(spark, base))
+        nba_rows = nba.select("game_id", "event_num", "period", "home_team_possession", "is_possession_end",
+                              "home_score", "away_score").collect()
+        espn = espn_feed.annotate_espn_feed(
+            landed.read_espn_pbp(spark, base), landed.read_espn_player_box(spark, base)
+        )
+        espn_rows = espn.select("game_id", "sequence_number", "period_number", "home_possession",
+                                "possession_change", "home_score", "away_score").collect()
+        for feed, rows in (("nba", nba_rows), ("espn", espn_rows)):
+            got = sorted((tuple(r) for r in pace.where(F.col("feed") == feed).select(*cols).collect()), key=repr)
+            assert got == _pace_loop([tuple(r) for r in rows])

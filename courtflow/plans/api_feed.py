@@ -303,7 +303,7 @@ numbered AS (
   SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY event_num) AS rn FROM current_fetch
 ),
 clean AS (
-  SELECT * FROM numbered
+  SELECT * EXCLUDE (rn) FROM numbered
   WHERE rn > 1
     AND action_type NOT IN ('Substitution', 'Instant Replay', 'Timeout')
     AND sub_type <> 'end' AND description <> ' '

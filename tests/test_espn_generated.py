@@ -4,7 +4,8 @@ Every game here is made up by hypothesis for the test: random event types
 (substitutions, period ends, jump balls, free throws, dropped kinds, unknown
 types), athletes missing from or listed twice in the box, NULL teams and
 unknown "did not play" values. Each example writes one pair of landed files
-and runs the Spark jobs and the loops of ``test_espn_brute_force`` on them.
+and runs the Spark jobs against the loops of ``test_espn_brute_force`` and
+against the reference SQL run by DuckDB over the same files.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ import tempfile
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from courtflow.plans import espn_feed, stints
+from compare import assert_same_rows
+from conftest import duck_views
+from courtflow.plans import espn_feed, possession_tables, stints
 from courtflow.sources import schemas
 from test_espn_brute_force import (
     Feed,
@@ -23,6 +26,7 @@ from test_espn_brute_force import (
     _rounded,
     _spark_rows,
     holder_rows,
+    possession_event_rows,
     stint_rows,
 )
 
@@ -131,3 +135,20 @@ def test_generated_espn_games_match_the_loops(spark, games):
     _assert_same(_spark_rows(espn_feed.espn_track_lineups(spark, directory)), feed.lineup_rows())
     _assert_same(_spark_rows(espn_feed.espn_possession_state(spark, directory)), holder_rows(feed))
     _assert_same(_rounded(_spark_rows(stints.stints(spark, directory)), {11, 12}), stint_rows(feed))
+    starters = [
+        (g, side, tuple(athletes)) for (g, side), athletes in feed.starters().items() if athletes
+    ]
+    got_starters = _spark_rows(espn_feed.starting_lineups(spark, directory))
+    assert sorted(got_starters, key=repr) == sorted(starters, key=repr)
+    events = [
+        (*row[:8], tuple((team["team_id"], tuple(team["players"])) for team in row[8]))
+        for row in possession_tables.possession_events(spark, directory).collect()
+    ]
+    _assert_same(events, possession_event_rows(feed))
+    con = duck_views(directory)
+    for job, sql in (
+        (espn_feed.espn_events_clean, espn_feed.ESPN_EVENTS_CLEAN_SQL),
+        (espn_feed.espn_fill_prev_foul, espn_feed.FILL_PREV_FOUL_SQL),
+        (espn_feed.espn_unknown_athletes, espn_feed.ESPN_UNKNOWN_ATHLETES_SQL),
+    ):
+        assert_same_rows(job(spark, directory), con, sql)

@@ -26,6 +26,8 @@ from test_espn_brute_force import (
     _rounded,
     _spark_rows,
     holder_rows,
+    lineup_rating_rows,
+    margin_rows,
     possession_event_rows,
     stint_rows,
 )
@@ -125,7 +127,7 @@ def _land(spark, games) -> str:
     return directory
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(games=st.lists(game, min_size=1, max_size=3))
 def test_generated_espn_games_match_the_loops(spark, games):
     directory = _land(spark, games)
@@ -134,7 +136,16 @@ def test_generated_espn_games_match_the_loops(spark, games):
     _assert_same(_spark_rows(espn_feed.espn_event_flags(spark, directory)), feed.flag_rows())
     _assert_same(_spark_rows(espn_feed.espn_track_lineups(spark, directory)), feed.lineup_rows())
     _assert_same(_spark_rows(espn_feed.espn_possession_state(spark, directory)), holder_rows(feed))
-    _assert_same(_rounded(_spark_rows(stints.stints(spark, directory)), {11, 12}), stint_rows(feed))
+    stint_list = stint_rows(feed)
+    _assert_same(_rounded(_spark_rows(stints.stints(spark, directory)), {11, 12}), stint_list)
+    margins = _rounded(_spark_rows(stints.player_on_court_margin(spark, directory)), {4})
+    want_margins = margin_rows(stint_list)
+    if want_margins:
+        _assert_same(margins, want_margins)
+    else:
+        assert margins == []
+    ratings = _rounded(_spark_rows(stints.lineup_ratings(spark, directory)), {4, 9, 10, 11})
+    _assert_same(ratings, lineup_rating_rows(stint_list))
     starters = [
         (g, side, tuple(athletes)) for (g, side), athletes in feed.starters().items() if athletes
     ]

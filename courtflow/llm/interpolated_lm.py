@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,7 +119,7 @@ def _estimates(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
     answers = answers.sort_by("shard")
 
     def totals(hashes: np.ndarray, is_pair: bool) -> np.ndarray:
-        found = answers.filter(pa.compute.equal(answers.column("pairs"), is_pair)).column("counts").to_pylist()
+        found = answers.filter(pc.equal(answers.column("pairs"), is_pair)).column("counts").to_pylist()
         return np.concatenate([unpack(x) for x in found])[np.unique(hashes, return_inverse=True)[1]]
 
     single, both = totals(tokens, False), totals(pairs, True)
@@ -139,8 +140,14 @@ def _estimates(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
     seen = both > 0
     order = np.lexsort((ranges[seen], of[seen]))
     ratios = (both[seen] / context[seen] / (single[seen] + 0.5)).astype(np.float32)[order]
-    by_range = lambda mask: np.bincount(of[mask] * RANGES + ranges[mask], minlength=len(sizes) * RANGES)
-    lists = lambda values, ends: pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
+
+    def by_range(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(of[chosen] * RANGES + ranges[chosen], minlength=len(sizes) * RANGES)
+
+    def lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
+
+    words_only = answers.filter(pc.invert(answers.column("pairs")))
     steps = np.arange(len(sizes) + 1) * RANGES
     once = np.arange(len(sizes)) == 0
     return pa.table(
@@ -153,7 +160,7 @@ def _estimates(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
             "contexts": lists(by_range(~seen), steps),
             "pair_contexts": lists(by_range(seen), steps),
             "ratios": lists(ratios, np.concatenate([[0], np.cumsum(np.bincount(of[seen], minlength=len(sizes)))])),
-            "new": np.where(once, pa.compute.sum(answers.filter(pa.compute.invert(answers.column("pairs"))).column("new")).as_py(), 0),
+            "new": np.where(once, pc.sum(words_only.column("new")).as_py(), 0),
             "deleted": lists(deleted, np.where(np.arange(len(sizes) + 1) > 0, len(deleted), 0)),
         }
     )
@@ -213,10 +220,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
             without = np.log10(1 - weights)
         for batch in batches:
             base = batch.column("base").to_numpy() - batch.column("n_tokens").to_numpy() * log_total
-            flat = lambda name: batch.column(name).flatten().to_numpy()
-            unseen, seen = (flat(name).reshape(-1, RANGES) for name in ("contexts", "pair_contexts"))
+            unseen, seen, ratios = (
+                batch.column(name).flatten().to_numpy() for name in ("contexts", "pair_contexts", "ratios")
+            )
+            unseen, seen = unseen.reshape(-1, RANGES), seen.reshape(-1, RANGES)
             weight = weights[np.repeat(np.tile(np.arange(RANGES), len(seen)), seen.ravel())]
-            gains = np.log10(1 - weight + weight * flat("ratios").astype(np.float64) * 10**log_total)
+            gains = np.log10(1 - weight + weight * ratios.astype(np.float64) * 10**log_total)
             of = np.repeat(np.arange(len(seen)), seen.sum(1))
             model = base + unseen @ without + np.bincount(of, gains, len(seen))
             kept = [batch.column(name) for name in ("doc_id", "held_out", "n_tokens", "n_known")]

@@ -62,14 +62,6 @@ def in_list(value: Column, values: list) -> Column:
     return F.coalesce(value.isin(values), F.lit(False))
 
 
-def not_distinct(a: Column, b: Column) -> Column:
-    """Null-safe equality."""
-    return a.eqNullSafe(b)
-
-
-# ---------------------------------------------------------------- NBA feed
-
-
 def api_keep_event(action_type: Column, sub_type: Column, description: Column) -> Column:
     """Kept rows: not a skipped action, not a period end, not a one-space text.
 

@@ -2,11 +2,8 @@
 
 All sequential rules in this engine stay inside one game. Games are the
 partition key of every window, so a game never spans tasks, and parallelism
-grows with the number of games. Before events reach those windows the feed
-is reduced to one fetch per game and copies are removed, so no game carries
-more than one fetch's worth of rows into the window stage; that reduction
-itself runs on pre-aggregated keys and never gathers a game's fetches in one
-place.
+grows with the number of games. Choosing a game's latest fetch is part of the
+same stage, so a task holds all landed fetches of a game, some hundred rows each.
 """
 
 from __future__ import annotations
@@ -32,26 +29,6 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def latest_version(
-    df: DataFrame,
-    key: str = "game_id",
-    version: str = "fetched_at",
-) -> DataFrame:
-    """Rows of each key's latest version (largest ``version``); older ones are dropped.
-
-    The latest version per key is a partial (map-side) aggregate, so it never
-    gathers a key's rows. The semi-join is on (key, version): when it is not
-    broadcast, rows are hashed on both columns, so a game fetched many times
-    spreads over many tasks instead of landing in one. Use it where the next
-    step is not already a per-game window (otherwise prefer ``latest_rows``).
-    """
-    latest = df.groupBy(key).agg(F.max(version).alias("__latest")).withColumnRenamed(key, "__key")
-    # Null-safe on the key (a NULL key is a group of its own, as in a window),
-    # plain on the version (rows without one are never the latest).
-    on = F.col(key).eqNullSafe(F.col("__key")) & (F.col(version) == F.col("__latest"))
-    return df.join(latest, on, "left_semi")
-
-
 def latest_rows(
     df: DataFrame,
     key: str = "game_id",
@@ -76,70 +53,3 @@ def latest_rows(
         .where((F.col(version) == F.col("__latest")) & ~F.col("__copy"))
         .drop("__latest", "__copy")
     )
-
-
-# A game's landed rows beyond this count are treated as a hot group: one
-# fetch of a game holds a few hundred events, so this is dozens of fetches.
-HOT_GROUP_ROWS = 20_000
-
-# At most this many hot keys are named in the plan (a few hundred kilobytes
-# of ids). With more of them every key takes the general reduction instead.
-MAX_LISTED_HOT_KEYS = 10_000
-
-
-def hot_keys(
-    df: DataFrame, key: str, threshold: int = HOT_GROUP_ROWS, max_keys: int = MAX_LISTED_HOT_KEYS
-) -> list | None:
-    """Keys holding more than ``threshold`` rows, or None when there are more than ``max_keys``.
-
-    A count per key over a one-column scan with map-side partial
-    aggregation. At most ``max_keys + 1`` keys ever reach the driver.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold)
-    found = [r[0] for r in counts.select(key).take(max_keys + 1)]
-    return None if len(found) > max_keys else found
-
-
-def reduce_hot_groups(
-    df: DataFrame,
-    key: str = "game_id",
-    order: str = "event_num",
-    version: str = "fetched_at",
-    threshold: int = HOT_GROUP_ROWS,
-    max_keys: int = MAX_LISTED_HOT_KEYS,
-) -> DataFrame:
-    """Shrink keys with very many rows before they reach a per-key window.
-
-    Rows of hot keys are de-duplicated on (key, version, order) with a
-    partial aggregation (copies collapse map-side and the shuffle spreads
-    one key over many tasks), then cut to the key's latest version with a
-    semi-join on (key, version). Other keys pass through untouched, and when
-    no key is hot the input is returned as it is. When more than
-    ``max_keys`` keys are hot, every key is reduced that way, so no key list
-    is built at all; the result is the same rows either way.
-    """
-    hot = hot_keys(df, key, threshold, max_keys)
-    if hot is None:
-        return reduce_all_groups(df, key, order, version)
-    if not hot:
-        return df
-    # A NULL key is never hot; without the coalesce it would fail both filters.
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    return df.where(~is_hot).unionByName(reduce_all_groups(df.where(is_hot), key, order, version))
-
-
-def reduce_all_groups(
-    df: DataFrame, key: str = "game_id", order: str = "event_num", version: str = "fetched_at"
-) -> DataFrame:
-    """Each key's latest version without copies, with no key gathered in one task."""
-    return latest_version(drop_copies(df, [key, version, order]), key, version)
-
-
-def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, where rows equal on the key are copies of each other."""
-    return df.dropDuplicates(list(keys))
-
-
-def null_safe_changed(col: Column, window: WindowSpec) -> Column:
-    """True when ``col`` differs (null-safe) from the previous row's value."""
-    return ~F.lag(col).over(window).eqNullSafe(col)

@@ -11,7 +11,8 @@ again: uncommitted files stay hidden and their games are still "new".
 
 The same store supports an upsert by game (``merge_latest_fetches``): a
 game's visible rows are replaced only by a fetch with a later
-``fetched_at``; an older fetch arriving late changes nothing.
+``fetched_at``; an older fetch arriving late changes nothing, and more rows
+of the stored fetch are added to it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtflow.operators.ordered import latest_rows, reduce_hot_groups
+from courtflow.operators.ordered import latest_rows
 from courtflow.plans import boxscores, reports
 from courtflow.session import fresh_path
 from courtflow.sources import landed, schemas, store
@@ -126,8 +127,8 @@ def new_pbp_rows(
     schedule: DataFrame,
     pbp: DataFrame,
     store_path: str,
-    first_season: int = 1996,
-    last_season: int = 2025,
+    first_season: int | None = None,
+    last_season: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(rows, landed_new): what the next load appends, and the landed rows it comes from.
 
@@ -139,19 +140,22 @@ def new_pbp_rows(
     return latest_event_rows(landed_new), landed_new
 
 
-def _wanted_games(schedule: DataFrame, first_season: int, last_season: int) -> DataFrame:
-    return reports.regular_season_games(
-        schedule.where(F.col("season").between(first_season, last_season))
-    )
+def _wanted_games(schedule: DataFrame, first_season: int | None, last_season: int | None) -> DataFrame:
+    """Regular-season games, of all seasons unless a bound is given."""
+    if first_season is not None:
+        schedule = schedule.where(F.col("season") >= first_season)
+    if last_season is not None:
+        schedule = schedule.where(F.col("season") <= last_season)
+    return reports.regular_season_games(schedule)
 
 
 def latest_event_rows(pbp: DataFrame) -> DataFrame:
     """Each game's latest fetch without copies: the rows a load stores for a game."""
-    return latest_rows(reduce_hot_groups(pbp), "game_id", "event_num", "fetched_at")
+    return latest_rows(pbp, "game_id", "event_num", "fetched_at")
 
 
 def stored_pbp_rows(
-    schedule: DataFrame, pbp: DataFrame, first_season: int = 1996, last_season: int = 2025
+    schedule: DataFrame, pbp: DataFrame, first_season: int | None = None, last_season: int | None = None
 ) -> DataFrame:
     """Exactly the rows a load into an empty events store appends, as a plan.
 
@@ -168,8 +172,8 @@ def load_pbp(
     schedule: DataFrame,
     pbp: DataFrame,
     store_path: str,
-    first_season: int = 1996,
-    last_season: int = 2025,
+    first_season: int | None = None,
+    last_season: int | None = None,
     seasons_per_batch: int | None = None,
     before_commit: BatchHook | None = None,
 ) -> int:
@@ -183,24 +187,24 @@ def read_pbp_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def merge_latest_fetches(spark: SparkSession, fetches: DataFrame, store_path: str, tag: str = "merge") -> int:
-    """Upsert by game: store each game's latest incoming fetch if it is newer than the stored one.
+    """Upsert by game: a later fetch replaces a game's rows, more rows of the stored fetch complete them.
 
-    The incoming rows are reduced to each game's latest fetch in the game
-    stage and compared with the store's current version per game (a small
-    per-game table); only newer games are written, in one batch.
+    The incoming rows are reduced to each game's latest fetch and compared with
+    the store's current version per game (a small per-game table). An older fetch
+    changes nothing. If a fetch lands in parts, each part that has new events
+    writes the whole game again with them, so a game's rows always come from one
+    batch. Merging the same rows twice writes nothing.
     """
-    if fetches.isEmpty():
-        return 0
-    incoming = latest_rows(reduce_hot_groups(fetches), "game_id", "event_num", "fetched_at")
-    stored = store.current_versions(spark, store_path).select(
-        "game_id", F.col("fetched_at").alias("stored_at")
-    )
-    newer = (
-        incoming.join(stored, "game_id", "left")
-        .where(F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at")))
-        .drop("stored_at")
-    )
-    return store.write_batch(newer, store_path, store.new_batch_id(), tag)
+    incoming = latest_rows(fetches, "game_id", "event_num", "fetched_at")
+    stored = store.current_versions(spark, store_path).select("game_id", F.col("fetched_at").alias("stored_at"))
+    compared = incoming.join(stored, "game_id", "left")
+    newer = compared.where(F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at")))
+    held = read_pbp_store(spark, store_path)
+    same = compared.where(F.col("fetched_at") == F.col("stored_at")).drop("stored_at")
+    added = same.join(held.select("game_id", "event_num"), ["game_id", "event_num"], "left_anti")
+    grown = held.join(added.select("game_id").distinct(), "game_id", "left_semi")
+    rows = newer.drop("stored_at").unionByName(added).unionByName(grown.select(added.columns))
+    return store.write_batch(rows, store_path, store.new_batch_id(), tag)
 
 
 # ------------------------------------------------------------------ box scores
@@ -211,8 +215,8 @@ def new_box_rows(
     schedule: DataFrame,
     box: DataFrame,
     store_path: str,
-    first_season: int = 1946,
-    last_season: int = 2025,
+    first_season: int | None = None,
+    last_season: int | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(lines, games, landed_new) of the next box load.
 
@@ -237,7 +241,7 @@ def named_lines(latest: DataFrame) -> DataFrame:
 
 
 def stored_box_lines(
-    schedule: DataFrame, box: DataFrame, first_season: int = 1946, last_season: int = 2025
+    schedule: DataFrame, box: DataFrame, first_season: int | None = None, last_season: int | None = None
 ) -> DataFrame:
     """Exactly the lines a load into an empty box-score store appends, as a plan."""
     wanted = _wanted_games(schedule, first_season, last_season)
@@ -249,8 +253,8 @@ def load_boxscores(
     schedule: DataFrame,
     box: DataFrame,
     store_path: str,
-    first_season: int = 1946,
-    last_season: int = 2025,
+    first_season: int | None = None,
+    last_season: int | None = None,
     seasons_per_batch: int | None = None,
     before_commit: BatchHook | None = None,
 ) -> int:
@@ -330,7 +334,7 @@ def upsert_latest_pbp(spark: SparkSession, tables_dir: str) -> DataFrame:
 INGEST_PBP_SQL = """
 WITH wanted AS (
   SELECT DISTINCT game_id FROM schedule
-  WHERE season_type_description = 'Regular Season' AND season BETWEEN 1996 AND 2025
+  WHERE season_type_description = 'Regular Season'
 ),
 landed AS (SELECT p.* FROM nba_pbp p WHERE game_id IN (SELECT game_id FROM wanted)),
 latest AS (SELECT game_id, max(fetched_at) AS fetched_at FROM landed GROUP BY game_id)

@@ -14,8 +14,8 @@
 
 Grouping keys always contain ``game_id``, so nesting reuses the game
 partitioning of the windows that produced the rows. One-row possessions
-(period markers, jump balls) are kept; filter on ``n_events`` before
-computing per-possession rates.
+(period markers, jump balls) are kept; ``game_pace`` leaves out those made
+of period markers alone.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ from courtflow.operators.possessions import flatten_possessions, nest_possession
 from courtflow.plans import api_feed, boxscores, espn_feed
 from courtflow.sources import landed
 
+# Actions that mark a period's start or end in either feed.
+PERIOD_MARKERS = ["period", "End Period", "End Game"]
+
 EVENT_FIELDS = ["seq", "period", "action", "description", "team_id", "player1_id", "holder", "ends"]
 
 
@@ -159,31 +162,41 @@ def game_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
 def game_pace_of(rows: DataFrame) -> DataFrame:
     """Per feed and game: each side's possessions, final points and points per 100 possessions.
 
-    A possession belongs to the side holding the ball on its first event;
-    possessions whose holder is unknown are counted apart and rate for
-    neither side. Final points are the scores on the game's last event. Both
-    aggregations group on keys that start with the game, so they reuse the
-    game partitioning of the numbering windows.
+    A possession belongs to the side holding the ball on its first event. Runs
+    of period markers alone are no possessions. Ratings divide the points that a
+    side scored in possessions with a known holder by its own possessions; what
+    was scored while the holder was unknown is reported apart. All keys start with
+    the game, so they reuse the partitioning of the numbering windows.
     """
     c = F.col
     per_possession = rows.groupBy("feed", "game_id", "possession_no").agg(
         F.min_by("home_has_ball", "seq").alias("home_has_ball"),
-        F.max("seq").alias("last_seq"),
         F.max_by("home_score", "seq").alias("home_score"),
         F.max_by("away_score", "seq").alias("away_score"),
-    )
-    per_game = per_possession.groupBy("feed", "game_id").agg(
-        F.count(F.lit(1)).alias("possessions"),
-        F.count_if(c("home_has_ball")).alias("home_possessions"),
-        F.count_if(~c("home_has_ball")).alias("away_possessions"),
-        F.count_if(c("home_has_ball").isNull()).alias("unknown_possessions"),
-        F.max_by("home_score", "last_seq").alias("home_points"),
-        F.max_by("away_score", "last_seq").alias("away_points"),
+        F.coalesce(F.bool_and(c("action").isin(PERIOD_MARKERS)), F.lit(False)).alias("marker"),
+    )
+    w = game_window(["feed", "game_id"], "possession_no")
+    unknown = c("home_has_ball").isNull()
+    scored = per_possession.withColumns(
+        {f"{side}_scored": c(f"{side}_score") - F.lag(f"{side}_score", 1, 0).over(w) for side in ("home", "away")}
+    )
+    played = ~c("marker")
+    per_game = scored.groupBy("feed", "game_id").agg(
+        F.count_if(played).alias("possessions"),
+        F.count_if(played & c("home_has_ball")).alias("home_possessions"),
+        F.count_if(played & ~c("home_has_ball")).alias("away_possessions"),
+        F.count_if(played & unknown).alias("unknown_possessions"),
+        F.max_by("home_score", "possession_no").alias("home_points"),
+        F.max_by("away_score", "possession_no").alias("away_points"),
+        F.sum(F.when(unknown, c("home_scored")).otherwise(0)).alias("home_points_unknown"),
+        F.sum(F.when(unknown, c("away_scored")).otherwise(0)).alias("away_points_unknown"),
     )
     return per_game.withColumns(
         {
-            "home_offensive_rating": per_100(c("home_points"), c("home_possessions")),
-            "away_offensive_rating": per_100(c("away_points"), c("away_possessions")),
+            f"{side}_offensive_rating": per_100(
+                c(f"{side}_points") - c(f"{side}_points_unknown"), c(f"{side}_possessions")
+            )
+            for side in ("home", "away")
         }
     )
 

@@ -22,6 +22,8 @@ task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,8 +113,18 @@ def stints_of(annotated: DataFrame) -> DataFrame:
     ``seconds`` runs from the stint's first row to the next stint's first
     row; a game's last stint ends at its last row.
     """
+    return _measured_stints(annotated).select(*STINT_COLUMNS)
+
+
+def _measured_stints(annotated: DataFrame) -> DataFrame:
+    """Stints with the points of events whose holder is known, which ratings divide by known possessions."""
     c = F.col
     ends = F.coalesce(c("possession_change"), F.lit(False))
+
+    def known_points(side: str) -> Column:
+        scored = c(f"{side}_score") - c(f"{side}_before")
+        return F.sum(F.when(c("home_possession").isNotNull(), scored).otherwise(0))
+
     per_stint = (
         number_stints(annotated)
         .groupBy(KEY, "stint_no")
@@ -130,6 +142,8 @@ def stints_of(annotated: DataFrame) -> DataFrame:
             last("clock").alias("__last_clock"),
             (last("home_score") - first("home_before")).alias("home_points"),
             (last("away_score") - first("away_before")).alias("away_points"),
+            known_points("home").alias("home_known_points"),
+            known_points("away").alias("away_known_points"),
             F.count(F.when(ends & c("home_possession"), 1)).alias("home_possessions"),
             F.count(F.when(ends & ~c("home_possession"), 1)).alias("away_possessions"),
         )
@@ -137,34 +151,36 @@ def stints_of(annotated: DataFrame) -> DataFrame:
     next_start = F.lead("start_clock").over(game_window(KEY, "stint_no"))
     return per_stint.withColumn(
         "seconds", F.coalesce(next_start, c("__last_clock")) - c("start_clock")
-    ).select(*STINT_COLUMNS)
-
+    )
 
-def on_court_rows(stints: DataFrame) -> DataFrame:
-    """One row per stint and player on court, with the stint seen from the player's side.
 
-    A player listed twice in one lineup counts once; unknown (NULL) slots
-    are skipped.
-    """
+def team_sides(stints: DataFrame, lineup: Callable[[Column], Column], points: str = "points") -> DataFrame:
+    """Each stint twice, once from each team's side, from one pass over the stints."""
 
-    def side(team: str, lineup: str, own: str, other: str) -> DataFrame:
-        players = F.array_distinct(F.filter(F.col(lineup), lambda x: x.isNotNull()))
-        return stints.select(
-            "season",
-            KEY,
-            "stint_no",
-            F.col(f"{team}_team_id").alias("team_id"),
-            F.explode(players).alias("athlete_id"),
-            "seconds",
+    def side(own: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"{own}_team_id").alias("team_id"),
+            lineup(F.col(f"{own}_lineup")).alias("lineup"),
             F.col(f"{own}_points").alias("points_for"),
             F.col(f"{other}_points").alias("points_against"),
+            F.col(f"{own}_{points}").alias("rated_for"),
+            F.col(f"{other}_{points}").alias("rated_against"),
             F.col(f"{own}_possessions").alias("possessions_for"),
             F.col(f"{other}_possessions").alias("possessions_against"),
         )
 
-    return side("home", "home_lineup", "home", "away").unionByName(
-        side("away", "away_lineup", "away", "home")
-    )
+    both = F.array(side("home", "away"), side("away", "home"))
+    return stints.select("season", KEY, "stint_no", "seconds", F.inline(both))
+
+
+def on_court_rows(stints: DataFrame) -> DataFrame:
+    """One row per stint and player on court, with the stint seen from the player's side.
+
+    A player listed twice in one lineup counts once; unknown (NULL) slots
+    are skipped.
+    """
+    sides = team_sides(stints, lambda players: F.array_distinct(F.filter(players, lambda x: x.isNotNull())))
+    return sides.withColumn("athlete_id", F.explode("lineup"))
 
 
 def player_margins(stints: DataFrame) -> DataFrame:
@@ -184,48 +200,28 @@ def player_margins(stints: DataFrame) -> DataFrame:
     )
 
 
-def team_side_rows(stints: DataFrame) -> DataFrame:
-    """Each stint twice, once from each team's side, with its lineup sorted as a key."""
-
-    def side(team: str, own: str, other: str) -> DataFrame:
-        return stints.select(
-            "season",
-            F.col(f"{team}_team_id").alias("team_id"),
-            F.array_sort(F.col(f"{team}_lineup")).alias("lineup"),
-            "seconds",
-            F.col(f"{own}_points").alias("points_for"),
-            F.col(f"{other}_points").alias("points_against"),
-            F.col(f"{own}_possessions").alias("possessions_for"),
-            F.col(f"{other}_possessions").alias("possessions_against"),
-        )
-
-    return side("home", "home", "away").unionByName(side("away", "away", "home"))
-
-
 def lineup_ratings_of(stints: DataFrame) -> DataFrame:
     """Per season, team and lineup: stints, seconds, points and possessions, and ratings.
 
     The lineup is the sorted list of the five tracked on court (repeats and
     unknown slots kept as tracked). The offensive rating is points scored per
     100 own possessions, the defensive one points allowed per 100 of the
-    opponent's, the net rating their difference. One partial aggregate row
+    opponent's, the net rating their difference. Both leave out points scored
+    while the holder was unknown, since such possessions count for neither side. One partial aggregate row
     per lineup and task is shuffled.
     """
     c = F.col
-    totals = team_side_rows(stints).groupBy("season", "team_id", "lineup").agg(
+    totals = team_sides(stints, F.array_sort, "known_points").groupBy("season", "team_id", "lineup").agg(
         F.count(F.lit(1)).alias("stints"),
         F.sum("seconds").alias("seconds"),
         F.sum("points_for").alias("points_for"),
         F.sum("points_against").alias("points_against"),
         F.sum("possessions_for").alias("possessions_for"),
         F.sum("possessions_against").alias("possessions_against"),
+        per_100(F.sum("rated_for"), F.sum("possessions_for")).alias("offensive_rating"),
+        per_100(F.sum("rated_against"), F.sum("possessions_against")).alias("defensive_rating"),
     )
-    return totals.withColumns(
-        {
-            "offensive_rating": per_100(c("points_for"), c("possessions_for")),
-            "defensive_rating": per_100(c("points_against"), c("possessions_against")),
-        }
-    ).withColumn("net_rating", c("offensive_rating") - c("defensive_rating"))
+    return totals.withColumn("net_rating", c("offensive_rating") - c("defensive_rating"))
 
 
 def _annotated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,4 +242,4 @@ def player_on_court_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lineup_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each five-man unit's minutes, points and ratings per season and team."""
-    return lineup_ratings_of(stints_of(_annotated(spark, tables_dir)))
+    return lineup_ratings_of(_measured_stints(_annotated(spark, tables_dir)))

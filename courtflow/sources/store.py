@@ -79,11 +79,15 @@ def committed_games(spark: SparkSession, store: str) -> DataFrame:
 
 
 def current_versions(spark: SparkSession, store: str) -> DataFrame:
-    """The committed version of each game: (game_id, fetched_at, batch_id)."""
-    games = committed_games(spark, store)
+    """The committed version of each game: (game_id, fetched_at, batch_id).
+
+    Of several batches with a game's latest fetch, the one committed last counts.
+    """
+    games = _read_or_empty(spark, f"{store}/_games", GAMES_SCHEMA)
+    dated = games.join(commits(spark, store).select("batch_id", "committed_at"), "batch_id")
     return (
-        games.groupBy("game_id")
-        .agg(F.max_by(F.struct("fetched_at", "batch_id"), "fetched_at").alias("v"))
+        dated.groupBy("game_id")
+        .agg(F.max(F.struct("fetched_at", "committed_at", "batch_id")).alias("v"))
         .select("game_id", "v.fetched_at", "v.batch_id")
     )
 

@@ -2,70 +2,55 @@
 
 Landed fetch files are read with Structured Streaming's file source. Each
 micro-batch is merged into the committed store by game
-(:func:`courtflow.plans.ingest.merge_latest_fetches`): within the batch each
-game's latest fetch is taken, and it replaces the stored version only when
-its ``fetched_at`` is later, so fetches may arrive in any order and in any
-batch sizes and an old fetch arriving late changes nothing. Whole games are
-applied at once (a landed file holds whole fetches).
-
-Restarts resume from the checkpoint. A micro-batch that was written but not
-recorded in the checkpoint is replayed after a crash; the merge is
-idempotent (a fetch is never newer than itself) and every batch is tagged
-with its epoch, so a replay of an already committed epoch writes nothing.
+(:func:`courtflow.plans.ingest.merge_latest_fetches`), so fetches may arrive in
+any order and in any batch sizes. A micro-batch becomes visible at once. A fetch
+that lands in several files grows with each micro-batch that brings more of it;
+let a trigger take all its files (no ``max_files_per_trigger``) where readers must
+not see a part of it.
+
+Restarts resume from the checkpoint. Merging the same rows again writes nothing, so
+neither a replay after a crash nor a second checkpoint on the same store repeats or
+skips rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtflow.plans import ingest, reports
 from courtflow.session import fresh_path
-from courtflow.sources import landed, schemas, store
-
-
-def _epoch_tag(stream_name: str, epoch_id: int) -> str:
-    return f"stream:{stream_name}:{epoch_id}"
-
-
-def merge_micro_batch(
-    spark: SparkSession, batch: DataFrame, wanted: DataFrame, store_path: str, tag: str
-) -> int:
-    """Merge one micro-batch of landed rows (regular-season games only)."""
-    if not store.commits(spark, store_path).where(F.col("tag") == tag).isEmpty():
-        return 0
-    rows = batch.join(wanted, "game_id", "left_semi")
-    return ingest.merge_latest_fetches(spark, rows, store_path, tag=tag)
+from courtflow.sources import landed, schemas
 
 
 def start_pbp_stream(
     spark: SparkSession,
     schedule: DataFrame,
-    source_dir: str,
+    source: str,
     store_path: str,
     checkpoint_path: str,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     stream_name: str = "pbp",
 ):
     """Start the merge stream; returns the ``StreamingQuery``.
 
+    ``source`` is a folder of landed files. A pattern, such as ``{name}.parquet``,
+    may also match single files.
+
     ``available_now`` processes what has landed and stops (the usual
     scheduled-job shape); otherwise the stream keeps polling.
     """
     reader = spark.readStream.schema(schemas.NBA_PBP)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    source = reader.parquet(source_dir)
+    landed_rows = reader.parquet(source)
     wanted = reports.regular_season_games(schedule)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        merge_micro_batch(spark, batch, wanted, store_path, _epoch_tag(stream_name, epoch_id))
+        rows = batch.join(wanted, "game_id", "left_semi")
+        ingest.merge_latest_fetches(spark, rows, store_path, tag=f"stream:{stream_name}:{epoch_id}")
 
-    writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
+    writer = landed_rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -76,10 +61,9 @@ def stream_ingest_pbp(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = start_pbp_stream(
         spark,
         landed.read_landed(spark, tables_dir, "schedule"),
-        tables_dir,
+        f"{tables_dir}/{{nba_pbp}}.parquet",
         f"{root}/store",
         f"{root}/checkpoint",
-        glob="nba_pbp.parquet",
     )
     query.awaitTermination()
     return ingest.read_pbp_store(spark, f"{root}/store").select(*ingest.PBP_OUTPUT)

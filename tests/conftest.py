@@ -2,23 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from courtflow.session import build_session, ship_package
-
-TABLES = ["schedule", "nba_pbp", "nba_boxscores", "espn_pbp", "espn_player_box", "teams", "players"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
+from landing_helpers import duck_views, tables_dir
 
 
 @pytest.fixture(scope="session")
@@ -37,16 +26,6 @@ def spark():
     session.stop()
 
 
-def duck_views(directory: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(directory, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck_small():
     return duck_views(tables_dir("sf0.01"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from compare import rows_of
-from conftest import tables_dir
+from landing_helpers import tables_dir
 from courtflow.__main__ import JOBS, main, run
 from courtflow.plans import reports
 

@@ -14,7 +14,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import tables_dir
+from landing_helpers import tables_dir
 from courtflow.plans import espn_feed, possession_tables, stints
 
 DROPPED_TYPES = {0, 9, 214, 215, 216, 277, 278, 279, 280}
@@ -217,12 +217,15 @@ def stint_rows(feed: Feed):
                         no=len(game) + 1, period=r["period_number"], home=home, away=away,
                         first=r["sequence_number"], n=0, start=clock,
                         home_before=prev["home_score"] if prev else 0,
-                        away_before=prev["away_score"] if prev else 0, hp=0, ap=0,
+                        away_before=prev["away_score"] if prev else 0, hp=0, ap=0, hk=0, ak=0,
                     )
                 )
             st = game[-1]
             st.update(last=r["sequence_number"], last_clock=clock, home_after=r["home_score"],
                       away_after=r["away_score"], n=st["n"] + 1)
+            if holder[key] is not None:
+                st["hk"] += r["home_score"] - (prev["home_score"] if prev else 0)
+                st["ak"] += r["away_score"] - (prev["away_score"] if prev else 0)
             if change[key] is True and holder[key] is True:
                 st["hp"] += 1
             if change[key] is True and holder[key] is False:
@@ -236,7 +239,7 @@ def stint_rows(feed: Feed):
                     rows[0]["away_team_id"], st["home"], st["away"], st["first"], st["last"], st["n"],
                     round(st["start"], 6), round(end - st["start"], 6),
                     st["home_after"] - st["home_before"], st["away_after"] - st["away_before"],
-                    st["hp"], st["ap"],
+                    st["hp"], st["ap"], st["hk"], st["ak"],
                 )
             )
     return out
@@ -262,26 +265,29 @@ def margin_rows(stint_list):
 
 
 def lineup_rating_rows(stint_list):
-    """Per season, team and sorted lineup: sums over its stints and ratings, as a loop."""
+    """Per season, team and sorted lineup: sums over its stints and ratings, as a loop.
+
+    Ratings count the points of events whose holder is known.
+    """
     totals = {}
     for st in stint_list:
         season, home_team, away_team = st[2], st[4], st[5]
-        for team, lineup, pf, pa, qf, qa in (
-            (home_team, st[6], st[13], st[14], st[15], st[16]),
-            (away_team, st[7], st[14], st[13], st[16], st[15]),
+        for team, lineup, pf, pa, qf, qa, kf, ka in (
+            (home_team, st[6], st[13], st[14], st[15], st[16], st[17], st[18]),
+            (away_team, st[7], st[14], st[13], st[16], st[15], st[18], st[17]),
         ):
             key = (season, team, tuple(sorted(p for p in lineup if p is not None))
                    + tuple(p for p in lineup if p is None))
-            t = totals.setdefault(key, [0, 0.0, 0, 0, 0, 0])
-            for k, v in enumerate((1, st[12], pf, pa, qf, qa)):
+            t = totals.setdefault(key, [0, 0.0, 0, 0, 0, 0, 0, 0])
+            for k, v in enumerate((1, st[12], pf, pa, qf, qa, kf, ka)):
                 t[k] += v
 
     def per_100(points, possessions):
         return round(points * 100.0 / possessions, 6) if possessions > 0 else None
 
     out = []
-    for (season, team, lineup), (n, sec, pf, pa, qf, qa) in totals.items():
-        off, dfn = per_100(pf, qf), per_100(pa, qa)
+    for (season, team, lineup), (n, sec, pf, pa, qf, qa, kf, ka) in totals.items():
+        off, dfn = per_100(kf, qf), per_100(ka, qa)
         net = None if off is None or dfn is None else round(off - dfn, 6)
         out.append((season, team, lineup, n, round(sec, 6), pf, pa, qf, qa, off, dfn, net))
     return out
@@ -378,7 +384,7 @@ def _rounded(rows, positions):
 def test_stints(spark, case):
     directory, feed = case
     got = _rounded(_spark_rows(stints.stints(spark, directory)), {11, 12})
-    _assert_same(got, stint_rows(feed))
+    _assert_same(got, [r[:17] for r in stint_rows(feed)])
 
 
 def test_player_on_court_margin(spark, case):

@@ -17,7 +17,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from compare import assert_same_rows
-from conftest import duck_views
+from landing_helpers import duck_views
 from courtflow.plans import espn_feed, possession_tables, stints
 from courtflow.sources import schemas
 from test_espn_brute_force import (
@@ -137,7 +137,7 @@ def test_generated_espn_games_match_the_loops(spark, games):
     _assert_same(_spark_rows(espn_feed.espn_track_lineups(spark, directory)), feed.lineup_rows())
     _assert_same(_spark_rows(espn_feed.espn_possession_state(spark, directory)), holder_rows(feed))
     stint_list = stint_rows(feed)
-    _assert_same(_rounded(_spark_rows(stints.stints(spark, directory)), {11, 12}), stint_list)
+    _assert_same(_rounded(_spark_rows(stints.stints(spark, directory)), {11, 12}), [r[:17] for r in stint_list])
     margins = _rounded(_spark_rows(stints.player_on_court_margin(spark, directory)), {4})
     want_margins = margin_rows(stint_list)
     if want_margins:

@@ -170,3 +170,12 @@ def test_stored_rows_plan_equals_what_a_load_writes(spark, games):
         for r in ingest.stored_pbp_rows(schedule, events).collect()
     )
     assert planned == _stored(spark, path)
+
+
+def test_games_of_any_season_are_loaded_unless_bounds_are_given(spark, tmp_path):
+    """Made-up games of seasons far apart."""
+    schedule = _schedule(spark, [("0022600001", 2026, "Regular Season"), ("0024600001", 1946, "Regular Season")])
+    events = _events(spark, [("0022600001", 2026, 1, T0, "new"), ("0024600001", 1946, 1, T0, "old")])
+    assert ingest.load_pbp(spark, schedule, events, f"{tmp_path}/all") == 2
+    assert ingest.load_pbp(spark, schedule, events, f"{tmp_path}/late", first_season=2000) == 1
+    assert _stored(spark, f"{tmp_path}/late") == [("0022600001", 1, "new")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from conftest import duck_views, tables_dir
+from landing_helpers import duck_views, tables_dir
 from courtflow.plans import espn_feed, ingest, stored_reports
 from courtflow.streaming import pbp_stream
 

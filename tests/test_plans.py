@@ -11,7 +11,7 @@ import re
 
 import pytest
 
-from conftest import tables_dir
+from landing_helpers import tables_dir
 from courtflow.plans import api_feed, espn_feed, stored_reports
 
 

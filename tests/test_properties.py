@@ -6,10 +6,11 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of
-from conftest import duck_views, tables_dir
+from landing_helpers import duck_views, tables_dir
 from courtflow.plans import api_feed, ingest, possession_tables
 from courtflow.sources import landed
 from courtflow.streaming import pbp_stream
@@ -114,45 +115,45 @@ def test_stream_restarts_and_ignores_late_older_fetches(spark):
     assert_same_rows(result, duck_views(base), ingest.INGEST_PBP_SQL)
 
 
-def test_hot_game_reduction_changes_no_result(spark):
+def test_copies_and_older_fetches_of_a_game_change_nothing(spark):
     """A game landed as many copies and fetches gives the same rows as one clean fetch."""
-    from courtflow.operators.ordered import latest_rows, reduce_hot_groups
+    from courtflow.operators.ordered import latest_rows
 
-    base = tables_dir("sf0.01")
-    pbp = landed.read_nba_pbp(spark, base)
+    pbp = landed.read_nba_pbp(spark, tables_dir("sf0.01"))
     game = pbp.select("game_id").orderBy("game_id").first()[0]
     one = pbp.where(F.col("game_id") == game)
-    # Made-up hot group: 30 copies of the game plus 5 older refetches of it.
-    older = [
-        one.withColumn("fetched_at", F.col("fetched_at") - F.expr(f"INTERVAL {k} DAYS"))
-        for k in range(1, 6)
-    ]
-    hot = one
-    for _ in range(29):
-        hot = hot.unionByName(one)
-    for frame in older:
-        hot = hot.unionByName(frame)
-    landed_rows = pbp.unionByName(hot)
-    plain = latest_rows(landed_rows)
-    guarded = latest_rows(reduce_hot_groups(landed_rows, threshold=5_000))
-    assert _sorted_rows(plain) == _sorted_rows(guarded)
-    assert _sorted_rows(guarded) == _sorted_rows(latest_rows(pbp))
-
-
-def test_hot_group_reduction_keeps_the_same_rows(spark):
-    """Listed hot keys, the general reduction and no reduction give the same events."""
-    from courtflow.operators.ordered import latest_rows, reduce_all_groups, reduce_hot_groups
+    # Made up for the test: 30 copies of the game and 5 older fetches of it.
+    copies = one.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(30)))).drop("n")
+    older = one.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(5))))
+    older = older.withColumn("fetched_at", F.col("fetched_at") - F.make_dt_interval("n")).drop("n")
+    assert _sorted_rows(latest_rows(pbp.unionByName(copies).unionByName(older))) == _sorted_rows(latest_rows(pbp))
 
-    for scale in ("sf0.01", "odd"):
-        pbp = landed.read_nba_pbp(spark, tables_dir(scale))
-        plain = _sorted_rows(latest_rows(pbp))
-        # About half the games hold more than 450 landed rows at these sizes.
-        listed = latest_rows(reduce_hot_groups(pbp, threshold=450))
-        too_many = latest_rows(reduce_hot_groups(pbp, threshold=450, max_keys=1))
-        general = latest_rows(reduce_all_groups(pbp))
-        assert _sorted_rows(listed) == plain
-        assert _sorted_rows(too_many) == plain
-        assert _sorted_rows(general) == plain
+
+def test_building_a_query_runs_no_job(spark):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "plans only")
+    api_feed.api_check_view(spark, tables_dir("sf0.01"))
+    assert not tracker.getJobIdsForGroup("building")
+    spark.sparkContext.setJobGroup("", "")
+
+
+@pytest.mark.parametrize("files_per_trigger", [None, 1])
+def test_a_fetch_split_over_files_is_completed(spark, files_per_trigger):
+    """Every third row of all games lands in each of three files; a second checkpoint repeats nothing."""
+    base = tables_dir("sf0.01")
+    table = pq.read_table(os.path.join(base, "nba_pbp.parquet"))
+    root = tempfile.mkdtemp(prefix="stream-")
+    source = os.path.join(root, "nba_pbp.parquet")
+    os.mkdir(source)
+    for part in range(3):
+        pq.write_table(table.take(list(range(part, table.num_rows, 3))), os.path.join(source, f"{part}.parquet"))
+    schedule = landed.read_landed(spark, base, "schedule")
+    for checkpoint in ("first", "second"):
+        pbp_stream.start_pbp_stream(
+            spark, schedule, f"{root}/{{nba_pbp}}.parquet", f"{root}/store", f"{root}/{checkpoint}", files_per_trigger
+        ).awaitTermination()
+        result = ingest.read_pbp_store(spark, f"{root}/store").select(*ingest.PBP_OUTPUT)
+        assert_same_rows(result, duck_views(base), ingest.INGEST_PBP_SQL)
 
 
 def test_game_bundle_holds_each_games_possessions_and_latest_box(spark):
@@ -193,11 +194,11 @@ def test_espn_input_partitioning_changes_nothing(spark):
     assert _sorted_rows(plain) == _sorted_rows(shuffled)
 
 
-def test_reductions_agree_on_null_keys_and_versions(spark):
+def test_latest_fetch_of_null_keys_and_versions(spark):
     """A NULL game id is a group of its own; rows without a fetch time are never the latest."""
     import datetime as dt
 
-    from courtflow.operators.ordered import latest_rows, reduce_all_groups, reduce_hot_groups
+    from courtflow.operators.ordered import latest_rows
 
     # Made-up rows for the test: copies, an older fetch, NULL keys and NULL fetch times.
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
@@ -209,13 +210,10 @@ def test_reductions_agree_on_null_keys_and_versions(spark):
     df = spark.createDataFrame(rows, "game_id string, event_num int, fetched_at timestamp, v string")
     plain = _sorted_rows(latest_rows(df))
     assert [r[-1] for r in sorted(plain, key=lambda r: r[-1])] == ["b2", "n2", "y", "z"]
-    assert _sorted_rows(latest_rows(reduce_all_groups(df))) == plain
-    assert _sorted_rows(latest_rows(reduce_hot_groups(df, threshold=1))) == plain
-    assert _sorted_rows(latest_rows(reduce_hot_groups(df, threshold=1, max_keys=0))) == plain
 
 
 def _pace_loop(rows):
-    """Per game, as a loop: possessions by holder at their start, final points, ratings."""
+    """Per game, as a loop over events: possessions by holder, and ratings of the points scored in known ones."""
     from collections import Counter, defaultdict
 
     games = defaultdict(list)
@@ -224,25 +222,43 @@ def _pace_loop(rows):
     out = []
     for game, events in games.items():
         events.sort(key=lambda r: r[1])
-        held, prev = Counter(), None
+        runs, prev = [], None
         for r in events:
-            _g, _seq, period, home_has_ball, _ends, _hs, _as = r
-            if prev is None or period != prev[2] or home_has_ball != prev[3] or prev[4] is True:
-                held[home_has_ball] += 1
+            if prev is None or r[2] != prev[2] or r[3] != prev[3] or prev[4] is True:
+                runs.append({"holder": r[3], "home": 0, "away": 0, "played": False})
+            runs[-1]["home"] += r[5] - (prev[5] if prev else 0)
+            runs[-1]["away"] += r[6] - (prev[6] if prev else 0)
+            runs[-1]["played"] |= r[7] not in ("period", "End Period", "End Game")
             prev = r
-        home, away, unknown = held[True], held[False], held[None]
-        home_points, away_points = events[-1][5], events[-1][6]
+        held = Counter(run["holder"] for run in runs if run["played"])
 
-        def rating(points, n):
-            return round(points * 100.0 / n, 6) if n else None
+        def rating(side, n):
+            known = sum(run[side] for run in runs if run["holder"] is not None)
+            return round(known * 100.0 / n, 6) if n else None
 
         out.append(
-            (game, home + away + unknown, home, away, unknown, home_points, away_points,
-             rating(home_points, home), rating(away_points, away))
+            (game, sum(held.values()), held[True], held[False], held[None], events[-1][5], events[-1][6],
+             rating("home", held[True]), rating("away", held[False]))
         )
     return sorted(out, key=repr)
 
 
+def test_pace_of_a_game_worked_out_by_hand(spark):
+    # Made up: home scores 2 and 3, away 2, and home 2 more while nobody is known to hold the ball.
+    events = [
+        (1, "period", None, False, 0, 0), (2, "Made Shot", True, True, 2, 0), (3, "Made Shot", False, True, 2, 2),
+        (4, "Made Shot", None, True, 4, 2), (5, "Made Shot", True, True, 7, 2), (6, "period", True, False, 7, 2),
+    ]
+    rows = spark.createDataFrame(
+        [("nba", "g", n, *event) for n, event in enumerate(events)],
+        "feed string, game_id string, possession_no long, seq int, action string, home_has_ball boolean, ends boolean, "
+        "home_score int, away_score int",
+    )
+    pace = possession_tables.game_pace_of(rows).first()
+    assert (pace.possessions, pace.home_possessions, pace.away_possessions, pace.unknown_possessions) == (4, 2, 1, 1)
+    assert (pace.home_offensive_rating, pace.away_offensive_rating, pace.home_points_unknown) == (250.0, 200.0, 2)
+
+
 def test_game_pace_matches_a_loop(spark):
     from courtflow.plans import espn_feed
 
@@ -253,12 +269,12 @@ def test_game_pace_matches_a_loop(spark):
                 "home_points", "away_points", "home_offensive_rating", "away_offensive_rating"]
         nba = api_feed.annotate_api_feed(landed.read_nba_pbp(spark, base), landed.read_nba_boxscores(spark, base))
         nba_rows = nba.select("game_id", "event_num", "period", "home_team_possession", "is_possession_end",
-                              "home_score", "away_score").collect()
+                              "home_score", "away_score", "action_type").collect()
         espn = espn_feed.annotate_espn_feed(
             landed.read_espn_pbp(spark, base), landed.read_espn_player_box(spark, base)
         )
         espn_rows = espn.select("game_id", "sequence_number", "period_number", "home_possession",
-                                "possession_change", "home_score", "away_score").collect()
+                                "possession_change", "home_score", "away_score", "type_text").collect()
         for feed, rows in (("nba", nba_rows), ("espn", espn_rows)):
             got = sorted((tuple(r) for r in pace.where(F.col("feed") == feed).select(*cols).collect()), key=repr)
             assert got == _pace_loop([tuple(r) for r in rows])

@@ -138,12 +138,11 @@ def latest_loop(rows):
 @settings(SETTINGS, max_examples=12)
 @given(drawn=landed_rows)
 def test_latest_fetch_matches_a_loop(spark, drawn):
-    from courtflow.operators.ordered import latest_rows, reduce_all_groups, reduce_hot_groups
+    from courtflow.operators.ordered import latest_rows
 
     # Rows equal on (game, event, fetch) are copies: the payload follows the key.
     rows = [key + (repr(key),) for key, copies in drawn for _ in range(copies)]
     df = spark.createDataFrame(rows, "game_id string, event_num int, fetched_at int, payload string")
     want = latest_loop([r[:3] for r in rows])
-    for reduced in (df, reduce_all_groups(df), reduce_hot_groups(df, threshold=2)):
-        got = sorted(((r[0], r[1], r[2]) for r in latest_rows(reduced).collect()), key=repr)
-        assert got == want
+    got = sorted(((r[0], r[1], r[2]) for r in latest_rows(df).collect()), key=repr)
+    assert got == want

@@ -90,13 +90,16 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     A row that is there several times stays once.
     """
-    groups = text_groups(docs).select(F.col("digest").alias("_digest"), "keep_id")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), sha256(normalised(docs["text"])).alias("_digest"))
-    ids = F.col("row.doc_id")
-    kept = rows.join(
-        groups, (rows["_digest"] == groups["_digest"]) & ids.eqNullSafe(groups["keep_id"]), "left_semi"
+
+    def key(digest: Column, doc_id: Column) -> Column:
+        return F.concat(digest, F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary"))
+
+    # One key for the join and for repeated rows, so that both use one shuffle of the documents.
+    winners = text_groups(docs).select(key(F.col("digest"), F.col("keep_id")).alias("winner"))
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), key(sha256(normalised(docs["text"])), docs["doc_id"]).alias("own")
     )
-    return kept.withColumn("_id", ids).dropDuplicates(["_digest", "_id"]).select("row.*")
+    return rows.join(winners, rows["own"] == winners["winner"], "left_semi").dropDuplicates(["own"]).select("row.*")
 
 
 def exact_dedup_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,6 +26,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3.0
 SPAN_BITS = 12
 SEED = 17
+SALTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -115,8 +116,11 @@ def mix_plan(docs: DataFrame, weights=cycled_weights, max_epochs: float = MAX_EP
 def with_copies(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
     """Rows of (row, copies, and the plan's columns), where ``row`` holds all columns of a document."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), _place(seed).alias("place"))
+    rows = rows.withColumn("salt", F.col("place") % SALTS)
+    # Every source's row is there once per salt, so that a large source is dealt to many tasks.
+    plan = plan.withColumn("of_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     copies = F.col("whole") + F.coalesce(F.col("place") <= F.col("cut"), F.lit(False)).cast("long")
-    return rows.join(plan, F.expr("row.source <=> source")).withColumn("copies", copies)
+    return rows.join(plan, F.expr("row.source <=> source and salt = of_salt")).withColumn("copies", copies)
 
 
 def mix_documents(docs: DataFrame, weights=cycled_weights, max_epochs: float = MAX_EPOCHS) -> DataFrame:

@@ -7,8 +7,8 @@ not fall below zero. The prior is estimated from the labels. Scores are logistic
 few shape features of the whole text (kinds of characters, word lengths, repeated
 words), so they come from one pass and no feature depends on a language's words.
 
-Learning takes at most ``FIT_ROWS`` positives and as many unlabelled rows, chosen by a
-hash of the id; scoring covers every row.
+Learning takes about ``FIT_ROWS`` positives and as many unlabelled rows, or all if there are
+fewer, chosen by a hash; scoring covers every row.
 
 Defined results: NULL and empty texts are scored by their features, all zero; without
 any positive label every document scores the prior, which is then one half.
@@ -124,15 +124,19 @@ def learn_quality(features: DataFrame, labels: DataFrame, fit_rows: int = FIT_RO
     labelled = features.join(marked, "doc_id")
     good, known = labelled.agg(F.count(F.when(F.col("quality") == 1, 1)), F.count(F.lit(1))).first()
 
-    def sample(rows: DataFrame) -> np.ndarray:
-        some = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("features").toPandas()
+    def sample(rows: DataFrame, total: int) -> np.ndarray:
+        place = F.pmod(F.xxhash64("doc_id", "features"), F.lit(1 << 40))
+        some = rows.filter(place < min(1.0, fit_rows / total) * (1 << 40)).select("features").toPandas()
         return np.array(some["features"].tolist()).reshape(-1, len(FEATURES))
 
+    size = len(FEATURES)
+    empty = QualityModel(np.zeros(size), np.ones(size), np.zeros(size + 1))
     if not good:
-        size = len(FEATURES)
-        return QualityModel(np.zeros(size), np.ones(size), np.zeros(size + 1))
+        return empty
     # One row of either class is added, so that the prior is never 0 or 1.
-    return fit_positive_unlabelled(sample(labelled.filter("quality = 1")), sample(features), (good + 1) / (known + 2))
+    prior = (good + 1) / (known + 2)
+    positive, unlabelled = sample(labelled.filter("quality = 1"), good), sample(features, features.count())
+    return fit_positive_unlabelled(positive, unlabelled, prior) if len(positive) else empty
 
 
 def quality_score(model: QualityModel):

@@ -41,6 +41,7 @@ RETRIEVE = 0.5
 BLOCK_ITEMS = 8
 LEAST_STRIDE = 64
 INDEX_BYTES = 32 << 20
+SLICE_BYTES = 512 << 10
 WORD_BYTES = np.isin(np.arange(256), list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")) | (np.arange(256) > 127)
 MATCHES = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -207,7 +208,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in sized_slices(batch, "text", 2 << 20):
+                for part in sized_slices(batch, "text", SLICE_BYTES):
                     rows = match_texts(shared.value, part.column("text"))
                     if rows:
                         text, item, *values = map(np.array, zip(*rows, strict=True))
@@ -227,7 +228,7 @@ def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in sized_slices(batch, "text", 2 << 20):
+                for part in sized_slices(batch, "text", SLICE_BYTES):
                     clean = np.ones(part.num_rows, bool)
                     clean[[row[0] for row in match_texts(shared.value, part.column("text"))]] = False
                     yield part.filter(pa.array(clean))

@@ -54,6 +54,7 @@ WHOLE_PAGE, MAIN, ARTICLE = 0, 1, 2
 TEXT_SHARE = 0.9
 LEAST_IMPORTANCE = 0.5
 LEAST_PAGES = 4
+SALTS = 64
 
 
 class Block(NamedTuple):
@@ -193,7 +194,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"]
             )
 
-    judged = pages.join(site_noise(pages), "host", "left").select("page_id", "url", "html", "noise")
+    # A site's list is there once per salt, so that a large site is dealt to many tasks.
+    noise = site_noise(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = pages.withColumn("salt", F.pmod(F.hash("page_id", "url"), F.lit(SALTS)))
+    judged = salted.join(noise, ["host", "salt"], "left").select("page_id", "url", "html", "noise")
     return judged.mapInArrow(extract, "page_id long, url string, text string")
 
 

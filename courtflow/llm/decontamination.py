@@ -28,6 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +76,7 @@ class ItemIndex(NamedTuple):
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, at = text_bytes(texts)
+    data, at = text_bytes(pc.utf8_lower(texts))
     starts, ends, first = word_spans(data, at, WORD_BYTES)
     return word_hashes(data, starts, ends), first
 

@@ -21,14 +21,17 @@ from courtflow.plans import (
     api_feed,
     boxscores,
     espn_feed,
+    feed_match,
     ingest,
+    live_feed,
+    player_ratings,
     possession_tables,
     reports,
     stints,
     stored_reports,
 )
 from courtflow.session import build_session
-from courtflow.streaming import pbp_stream
+from courtflow.streaming import live_stream, pbp_stream
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "scan_schedule": reports.scan_schedule,
@@ -80,6 +83,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stints": stints.stints,
     "player_on_court_margin": stints.player_on_court_margin,
     "lineup_ratings": stints.lineup_ratings,
+    "live_lineups": live_feed.live_lineups,
+    "live_possession_events": live_feed.live_possession_events,
+    "stream_live_games": live_stream.stream_live_games,
+    "match_feed_games": feed_match.match_feed_games,
+    "adjusted_plus_minus": player_ratings.adjusted_plus_minus,
 }
 
 

@@ -20,7 +20,7 @@ Events are shuffled once by game; every later step is a window or join on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.functions import rules
@@ -115,12 +115,11 @@ def flag_api_events(clean: DataFrame) -> DataFrame:
     ).select(*clean.columns, "new_team_id", *FLAG_COLUMNS)
 
 
-def game_teams(box: DataFrame) -> DataFrame:
-    """Home and away team ids per game from the first line of its latest box fetch.
+def first_line_teams() -> tuple[Column, Column]:
+    """Home and away team id of a box record's first line.
 
     The first line is the home list's first element, or the away list's when
-    the home list is empty. ``max_by`` over ``fetched_at`` picks the latest
-    fetch in one partial aggregation.
+    the home list is empty.
     """
     home = F.col("home_team_player_traditional")
     away = F.col("away_team_player_traditional")
@@ -128,6 +127,15 @@ def game_teams(box: DataFrame) -> DataFrame:
     use_home = F.size(home["home_team_id"]) > 0
     home_id = F.when(use_home, F.get(home["home_team_id"], 0)).otherwise(F.get(away["home_team_id"], 0))
     away_id = F.when(use_home, F.get(home["away_team_id"], 0)).otherwise(F.get(away["away_team_id"], 0))
+    return home_id, away_id
+
+
+def game_teams(box: DataFrame) -> DataFrame:
+    """Home and away team ids per game from the first line of its latest box fetch.
+
+    ``max_by`` over ``fetched_at`` picks the latest fetch in one partial aggregation.
+    """
+    home_id, away_id = first_line_teams()
     # Two max_by over plain ids keep the aggregation buffer fixed-width, so it
     # runs as a hash aggregate; copies of a fetch are identical, so both pick
     # the same fetch.

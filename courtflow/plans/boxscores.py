@@ -64,16 +64,20 @@ def union_boxscore(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_latest_boxscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per game, its latest fetch, with home/away/named line counts."""
-    box = landed.read_nba_boxscores(spark, tables_dir)
-    latest = latest_boxscores(box)
-    both = F.concat(F.col(HOME), F.col(AWAY))
-    return latest.select(
-        "game_id",
-        "season",
-        "fetched_at",
-        F.size(HOME).alias("n_home"),
-        F.size(AWAY).alias("n_away"),
-        F.size(F.filter(both, lambda x: named(x["player_slug"]))).alias("n_named"),
+    # Counting before choosing the fetch keeps the lines themselves out of the shuffle.
+    home, away = F.col(HOME)["player_slug"], F.col(AWAY)["player_slug"]
+    counts = {
+        "season": F.col("season"),
+        "n_home": F.size(home),
+        "n_away": F.size(away),
+        "n_named": F.size(F.filter(F.concat(home, away), named)),
+    }
+    return (
+        landed.read_nba_boxscores(spark, tables_dir)
+        .select("game_id", "fetched_at", *[value.alias(name) for name, value in counts.items()])
+        .groupBy("game_id")
+        .agg(F.max("fetched_at").alias("fetched_at"), *[F.max_by(name, "fetched_at").alias(name) for name in counts])
+        .select("game_id", "season", "fetched_at", "n_home", "n_away", "n_named")
     )
 
 

@@ -406,12 +406,14 @@ def events_of_game(clean: DataFrame, game: str) -> DataFrame:
 
 def one_game_events(spark: SparkSession, tables_dir: str, game: str | None = None) -> DataFrame:
     """Cleaned events of one game (by default the smallest game id)."""
-    clean = clean_espn_events(landed.read_espn_pbp(spark, tables_dir))
+    pbp = landed.read_espn_pbp(spark, tables_dir)
+    clean = clean_espn_events(pbp)
     if game is None:
         target = clean.select(F.min(KEY)).scalar()
         chosen = clean.where(F.col(KEY) == target)
     else:
-        chosen = events_of_game(clean, game)
+        # A landed id starts with the cut one; this test reaches the Parquet scan.
+        chosen = events_of_game(clean_espn_events(pbp.where(F.col(KEY).startswith(game))), game)
     return chosen.select(KEY, ORDER, "type_id", "type_text")
 
 

@@ -186,6 +186,16 @@ def read_pbp_store(spark: SparkSession, store_path: str) -> DataFrame:
     return store.read_current(spark, store_path, PBP_STORE_SCHEMA)
 
 
+def compact_pbp(spark: SparkSession, store_path: str) -> list[str]:
+    """Merge the events store's small batches and free the space of rows no reader sees.
+
+    An interruption loses nothing; running it again finishes the work. Returns the
+    dead batches of earlier runs, which stay on disk (see ``store.remove_dead_batches``).
+    """
+    store.merge_batches(spark, store_path, PBP_STORE_SCHEMA)
+    return store.remove_dead_batches(spark, store_path)
+
+
 def merge_latest_fetches(spark: SparkSession, fetches: DataFrame, store_path: str, tag: str = "merge") -> int:
     """Upsert by game: a later fetch replaces a game's rows, more rows of the stored fetch complete them.
 
@@ -240,14 +250,6 @@ def named_lines(latest: DataFrame) -> DataFrame:
     return boxscores.flatten_boxscores(latest).where(boxscores.named(F.col("player_slug")))
 
 
-def stored_box_lines(
-    schedule: DataFrame, box: DataFrame, first_season: int | None = None, last_season: int | None = None
-) -> DataFrame:
-    """Exactly the lines a load into an empty box-score store appends, as a plan."""
-    wanted = _wanted_games(schedule, first_season, last_season)
-    return named_lines(boxscores.latest_boxscores(box.join(wanted, "game_id", "left_semi")))
-
-
 def load_boxscores(
     spark: SparkSession,
     schedule: DataFrame,

@@ -38,8 +38,11 @@ PERIOD_MARKERS = ["period", "End Period", "End Game"]
 EVENT_FIELDS = ["seq", "period", "action", "description", "team_id", "player1_id", "holder", "ends"]
 
 
-def api_possession_rows(annotated: DataFrame) -> DataFrame:
-    """Annotated NBA events in the common event layout, numbered into possessions."""
+def api_possession_rows(annotated: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Annotated NBA events in the common event layout, numbered into possessions.
+
+    ``extra`` names further columns to keep.
+    """
     rows = annotated.select(
         F.lit("nba").alias("feed"),
         "game_id",
@@ -54,6 +57,7 @@ def api_possession_rows(annotated: DataFrame) -> DataFrame:
         F.col("is_possession_end").alias("ends"),
         "home_score",
         "away_score",
+        *extra,
     )
     return number_possessions(
         rows, game_window("game_id", "seq"), F.col("period"), F.col("home_has_ball"), F.col("ends")
@@ -106,19 +110,13 @@ def possessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_nested.unionByName(espn_nested)
 
 
-def possession_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each ESPN possession's events with both teams' players on court.
+def events_on_court(rows: DataFrame) -> DataFrame:
+    """Events of each possession with both teams' players on court.
 
     Lineups travel nested as arrays and the per-team ``on_court`` list is
     built after flattening.
     """
-    espn = espn_feed.annotate_espn_feed(
-        landed.read_espn_pbp(spark, tables_dir), landed.read_espn_player_box(spark, tables_dir)
-    )
-    nested = nest(
-        espn_possession_rows(espn),
-        ("home_team_id", "away_team_id", "home_lineup", "away_lineup"),
-    )
+    nested = nest(rows, ("home_team_id", "away_team_id", "home_lineup", "away_lineup"))
     flat = flatten_possessions(nested, ["feed", "game_id"])
     return flat.select(
         "game_id",
@@ -136,6 +134,14 @@ def possession_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def possession_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ESPN possession's events with both teams' players on court."""
+    espn = espn_feed.annotate_espn_feed(
+        landed.read_espn_pbp(spark, tables_dir), landed.read_espn_player_box(spark, tables_dir)
+    )
+    return events_on_court(espn_possession_rows(espn))
+
+
 def game_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per NBA game: its latest box score lines and its possessions with events."""
     pbp = landed.read_nba_pbp(spark, tables_dir)

@@ -58,6 +58,8 @@ STINT_COLUMNS = [
     "away_points",
     "home_possessions",
     "away_possessions",
+    "rated_home_points",
+    "rated_away_points",
 ]
 
 
@@ -112,12 +114,9 @@ def stints_of(annotated: DataFrame) -> DataFrame:
     row that ends it (rows with an unknown holder count for neither).
     ``seconds`` runs from the stint's first row to the next stint's first
     row; a game's last stint ends at its last row.
+    The rated points are those of events with a known holder, which ratings
+    divide by the possessions counted.
     """
-    return _measured_stints(annotated).select(*STINT_COLUMNS)
-
-
-def _measured_stints(annotated: DataFrame) -> DataFrame:
-    """Stints with the points of events whose holder is known, which ratings divide by known possessions."""
     c = F.col
     ends = F.coalesce(c("possession_change"), F.lit(False))
 
@@ -142,8 +141,8 @@ def _measured_stints(annotated: DataFrame) -> DataFrame:
             last("clock").alias("__last_clock"),
             (last("home_score") - first("home_before")).alias("home_points"),
             (last("away_score") - first("away_before")).alias("away_points"),
-            known_points("home").alias("home_known_points"),
-            known_points("away").alias("away_known_points"),
+            known_points("home").alias("rated_home_points"),
+            known_points("away").alias("rated_away_points"),
             F.count(F.when(ends & c("home_possession"), 1)).alias("home_possessions"),
             F.count(F.when(ends & ~c("home_possession"), 1)).alias("away_possessions"),
         )
@@ -151,10 +150,10 @@ def _measured_stints(annotated: DataFrame) -> DataFrame:
     next_start = F.lead("start_clock").over(game_window(KEY, "stint_no"))
     return per_stint.withColumn(
         "seconds", F.coalesce(next_start, c("__last_clock")) - c("start_clock")
-    )
+    ).select(*STINT_COLUMNS)
 
 
-def team_sides(stints: DataFrame, lineup: Callable[[Column], Column], points: str = "points") -> DataFrame:
+def team_sides(stints: DataFrame, lineup: Callable[[Column], Column]) -> DataFrame:
     """Each stint twice, once from each team's side, from one pass over the stints."""
 
     def side(own: str, other: str) -> Column:
@@ -163,8 +162,8 @@ def team_sides(stints: DataFrame, lineup: Callable[[Column], Column], points: st
             lineup(F.col(f"{own}_lineup")).alias("lineup"),
             F.col(f"{own}_points").alias("points_for"),
             F.col(f"{other}_points").alias("points_against"),
-            F.col(f"{own}_{points}").alias("rated_for"),
-            F.col(f"{other}_{points}").alias("rated_against"),
+            F.col(f"rated_{own}_points").alias("rated_for"),
+            F.col(f"rated_{other}_points").alias("rated_against"),
             F.col(f"{own}_possessions").alias("possessions_for"),
             F.col(f"{other}_possessions").alias("possessions_against"),
         )
@@ -207,11 +206,11 @@ def lineup_ratings_of(stints: DataFrame) -> DataFrame:
     unknown slots kept as tracked). The offensive rating is points scored per
     100 own possessions, the defensive one points allowed per 100 of the
     opponent's, the net rating their difference. Both leave out points scored
-    while the holder was unknown, since such possessions count for neither side. One partial aggregate row
-    per lineup and task is shuffled.
+    while the holder was unknown, since such possessions count for neither side.
+    One partial aggregate row per lineup and task is shuffled.
     """
     c = F.col
-    totals = team_sides(stints, F.array_sort, "known_points").groupBy("season", "team_id", "lineup").agg(
+    totals = team_sides(stints, F.array_sort).groupBy("season", "team_id", "lineup").agg(
         F.count(F.lit(1)).alias("stints"),
         F.sum("seconds").alias("seconds"),
         F.sum("points_for").alias("points_for"),
@@ -242,4 +241,4 @@ def player_on_court_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lineup_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each five-man unit's minutes, points and ratings per season and team."""
-    return lineup_ratings_of(_measured_stints(_annotated(spark, tables_dir)))
+    return lineup_ratings_of(stints_of(_annotated(spark, tables_dir)))

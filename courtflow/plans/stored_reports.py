@@ -1,7 +1,7 @@
 """Counts over what the loads store.
 
 Each job counts exactly the rows a load of the landed tables into an empty
-store holds (``ingest.stored_pbp_rows`` / ``ingest.stored_box_lines``),
+store holds (``ingest.stored_pbp_rows`` / ``stored_comments``),
 without writing a store first, so the scan reads only the columns a count
 needs. To count what an existing store holds, pass
 ``ingest.read_pbp_store(spark, path)`` or ``ingest.read_box_store(spark, path)``
@@ -11,9 +11,10 @@ partial aggregations: each task shuffles one row per group it saw.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtflow.plans import ingest, reports
+from courtflow.plans import boxscores, ingest, reports
 from courtflow.sources import landed
 
 
@@ -24,10 +25,24 @@ def stored_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The box lines a load of the landed tables stores."""
-    return ingest.stored_box_lines(
-        landed.read_landed(spark, tables_dir, "schedule"), landed.read_nba_boxscores(spark, tables_dir)
+def stored_comments(schedule: DataFrame, box: DataFrame) -> DataFrame:
+    """The comment of every box line that a load of the landed tables stores.
+
+    Each record is cut to its named lines' comments before the latest fetch is
+    chosen, so the scan reads two fields of the lists and the shuffle carries one.
+    """
+
+    def comments(lines: str) -> Column:
+        slugs = F.col(lines)["player_slug"]
+        return F.filter(F.col(lines)["comment"], lambda _, i: boxscores.named(F.get(slugs, i)))
+
+    both = F.concat(comments(boxscores.HOME), comments(boxscores.AWAY))
+    return (
+        box.join(reports.regular_season_games(schedule), "game_id", "left_semi")
+        .select("game_id", "fetched_at", both.alias("comments"))
+        .groupBy("game_id")
+        .agg(F.max_by("comments", "fetched_at").alias("comments"))
+        .select(F.explode("comments").alias("comment"))
     )
 
 
@@ -48,13 +63,17 @@ def player_season_event_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def count_by_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored NBA box lines per comment (exact text)."""
-    return reports.count_by_comment(stored_lines(spark, tables_dir))
+    return reports.count_by_comment(
+        stored_comments(
+            landed.read_landed(spark, tables_dir, "schedule"), landed.read_nba_boxscores(spark, tables_dir)
+        )
+    )
 
 
 STORED_PBP_SQL = """
 wanted AS (
   SELECT DISTINCT game_id FROM schedule
-  WHERE season_type_description = 'Regular Season' AND season BETWEEN 1996 AND 2025
+  WHERE season_type_description = 'Regular Season'
 ),
 landed AS (SELECT * FROM nba_pbp WHERE game_id IN (SELECT game_id FROM wanted)),
 stored AS (

@@ -57,6 +57,10 @@ def read_nba_pbp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed(spark, tables_dir, "nba_pbp")
 
 
+def read_nba_live_pbp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_landed(spark, tables_dir, "nba_live_pbp")
+
+
 def read_nba_boxscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed(spark, tables_dir, "nba_boxscores")
 

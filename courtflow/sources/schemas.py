@@ -177,6 +177,7 @@ PLAYERS = _struct(
 LANDED = {
     "schedule": SCHEDULE,
     "nba_pbp": NBA_PBP,
+    "nba_live_pbp": NBA_PBP,
     "nba_boxscores": NBA_BOXSCORES,
     "espn_pbp": ESPN_PBP,
     "espn_player_box": ESPN_PLAYER_BOX,

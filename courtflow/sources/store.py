@@ -21,6 +21,9 @@ pruned at planning or at run time. One writer at a time is assumed.
 A load that publishes several batches (groups of seasons) writes all their
 rows in one job, each row tagged with its batch id, and their index in one
 more; only the commit rows are appended one batch at a time.
+
+Many small batches slow readers down. ``merge_batches`` writes them again as one,
+and ``remove_dead_batches`` then frees the space of what nobody can read any more.
 """
 
 from __future__ import annotations
@@ -53,9 +56,15 @@ GAMES_SCHEMA = T.StructType(
 )
 
 
+# Ids given out by this process. Only folders of these batches are ever removed.
+_own_batches: set[str] = set()
+
+
 def new_batch_id(prefix: str = "b") -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{prefix}{stamp}-{uuid.uuid4().hex[:10]}"
+    batch_id = f"{prefix}{stamp}-{uuid.uuid4().hex[:10]}"
+    _own_batches.add(batch_id)
+    return batch_id
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -235,3 +244,62 @@ def write_batch(
         games = games.withColumn("batch_id", F.lit(batch_id))
     hook = None if before_commit is None else (lambda _n, _bid: before_commit())
     return publish(rows.sparkSession, store, [batch_id], tag, hook, games)
+
+
+def merge_batches(
+    spark: SparkSession,
+    store: str,
+    row_schema: T.StructType,
+    full_games: int = 50_000,
+    before_commit: Callable[[], None] | None = None,
+) -> int:
+    """Write small batches, and those with superseded games, again as one; return the games moved.
+
+    A batch stays if it has ``full_games`` games or more and all are current. The
+    new batch becomes visible by its commit row, with the same rows as before, so
+    readers see no change at any time. Nothing is written if that would
+    only copy one batch. The old files stay until :func:`remove_dead_batches`.
+    """
+    current = current_versions(spark, store)
+    written = committed_games(spark, store).groupBy("batch_id").agg(F.count(F.lit(1)).alias("written"))
+    visible = current.groupBy("batch_id").agg(F.count(F.lit(1)).alias("visible"))
+    # One row per batch that readers still use.
+    batches = visible.join(written, "batch_id").collect()
+    stale = [b for b in batches if b["visible"] < b["written"]]
+    small = [b for b in batches if b["visible"] == b["written"] < full_games]
+    if not stale and len(small) < 2:
+        return 0
+    merged = [b["batch_id"] for b in stale + small]
+    seasons = committed_games(spark, store).select("game_id", "batch_id", "season")
+    games = (
+        current.where(F.col("batch_id").isin(merged))
+        .join(seasons, ["game_id", "batch_id"])
+        .select("game_id", "season", "fetched_at")
+    )
+    rows = read_current(spark, store, row_schema).join(games.select("game_id"), "game_id", "left_semi")
+    return write_batch(rows, store, new_batch_id("m"), "merge", before_commit, games)
+
+
+def remove_dead_batches(spark: SparkSession, store: str) -> list[str]:
+    """Delete batches that readers no longer use; return the ids of dead batches left in place.
+
+    Dead are batches whose games all have a newer version, and batches never
+    committed. Only batches that this process wrote are deleted; those of
+    earlier runs are returned, for their owner to remove. Run it when no load
+    is writing and no query that began before the merge still reads.
+    """
+    live = {r["batch_id"] for r in current_versions(spark, store).select("batch_id").distinct().collect()}
+    jvm = spark.sparkContext._jvm
+    left = set()
+    for pattern in (f"{store}/data/season=*/batch_id=*", f"{store}/_games/batch_id=*"):
+        path = jvm.org.apache.hadoop.fs.Path(pattern)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in files.globStatus(path) or []:
+            batch_id = status.getPath().getName().removeprefix("batch_id=")
+            if batch_id in live:
+                continue
+            if batch_id in _own_batches:
+                files.delete(status.getPath(), True)
+            else:
+                left.add(batch_id)
+    return sorted(left)

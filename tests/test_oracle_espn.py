@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from landing_helpers import duck_views, tables_dir
-from courtflow.plans import espn_feed, ingest, stored_reports
+from courtflow.plans import espn_feed, feed_match, ingest, stored_reports
 from courtflow.streaming import pbp_stream
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     ("count_by_action_player", stored_reports.count_by_action_player, stored_reports.COUNT_BY_ACTION_PLAYER_SQL),
     ("player_season_event_counts", stored_reports.player_season_event_counts, stored_reports.PLAYER_SEASON_EVENT_COUNTS_SQL),
     ("count_by_comment", stored_reports.count_by_comment, stored_reports.COUNT_BY_COMMENT_SQL),
+    ("match_feed_games", feed_match.match_feed_games, feed_match.MATCH_FEED_GAMES_SQL),
     ("stream_ingest_pbp", pbp_stream.stream_ingest_pbp, ingest.INGEST_PBP_SQL),
 ]
 

@@ -12,7 +12,7 @@ import re
 import pytest
 
 from landing_helpers import tables_dir
-from courtflow.plans import api_feed, espn_feed, stored_reports
+from courtflow.plans import api_feed, boxscores, espn_feed, stints, stored_reports
 
 
 def plan_of(df, capsys) -> str:
@@ -67,3 +67,27 @@ def test_a_game_filter_on_nba_results_reaches_both_scans(spark, small, capsys):
     plan = plan_of(df, capsys)
     pushed = re.findall(r"PushedFilters: \[([^\n]*)\]", plan)
     assert len(pushed) == 2 and all("EqualTo(game_id,0010000001)" in p for p in pushed)
+
+
+def test_box_score_counts_shuffle_no_lines(spark, small, capsys):
+    comments = plan_of(stored_reports.count_by_comment(spark, small), capsys)
+    lists = read_schema(comments, "nba_boxscores")
+    assert "comment:string" in lists and "player_slug" in lists and "person_id" not in lists
+    counts = plan_of(boxscores.upsert_latest_boxscores(spark, small), capsys)
+    assert "person_id" not in read_schema(counts, "nba_boxscores")
+    # Plain values only, so the partial aggregation needs no sort.
+    assert "SortAggregate" not in counts
+
+
+def test_one_named_game_is_filtered_in_the_scan(spark, small, capsys):
+    plan = plan_of(espn_feed.one_game_events(spark, small, "400000001"), capsys)
+    assert "StringStartsWith(game_id,400000001)" in plan
+
+
+def test_both_sides_of_a_stint_share_one_pass(spark, small, capsys):
+    """The margins need no more windows than the stints they are made of."""
+
+    def windows(df) -> int:
+        return len(re.findall(r"^\(\d+\) Window\b", plan_of(df, capsys), re.M))
+
+    assert windows(stints.player_on_court_margin(spark, small)) <= windows(stints.stints(spark, small))

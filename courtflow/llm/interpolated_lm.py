@@ -12,8 +12,9 @@ its own count, to the shard that adds up that range of hashes, and gets the tota
 back in the same order. So the shuffle carries the text once and eight bytes or less
 per distinct item of a chunk, however common a word is.
 
-Defined results: a NULL text counts as empty, an empty text is one end token, and if
-there are no training documents every token has the same probability.
+Defined results: a NULL text counts as empty, an empty text is one end token, a document
+with held_out NULL is learned from, and if there are no training documents every token
+has the same probability.
 """
 
 from __future__ import annotations
@@ -171,7 +172,10 @@ def token_estimates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("chunk"), "doc_id", "text", "held_out"
+        F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("chunk"),
+        "doc_id",
+        "text",
+        F.coalesce("held_out", F.lit(False)).alias("held_out"),
     )
     answers = (
         dealt.groupBy("chunk")

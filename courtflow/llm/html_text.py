@@ -2,24 +2,32 @@
 
 Pages are read into blocks of text, each with the path of elements that holds it.
 Elements whose tag or class names a menu, advert, comment section and the like have no
-importance, and an ``article`` has all of it. What remains is judged by the site: the
-paths of all its pages are merged into one tree, in which a path that looks the same on
-every page and a text that most pages repeat carry little information. Blocks whose
-importance (a logarithm to the base of the site's pages, from 0 to 1) is too low are
-removed from each page. A site with few pages has no such evidence and keeps them.
-
-Counts are combined before they are shuffled. A text counts as repeated only if more
-pages have it than the square root of the site's pages, or about that, so the list that
-a page needs of its site stays far smaller than the site.
-
-Defined results: a NULL or empty page has the empty text; a page without ``article`` is
-read from its ``main`` element, or else whole; broken markup is read as far as it goes.
+importance. What remains is judged by the site: the paths of all its pages are merged
+into one tree, and a text is judged by how many pages have it at the same path.
+
+* A text that more than half of the pages have is the site's, and is removed everywhere.
+* Outside an ``article``, rarer texts are judged as well: a path that looks the same on
+  every page and a text that many pages repeat carry little information. Blocks whose
+  importance (a logarithm to the base of the site's pages, from 0 to 1) is too low are
+  removed.
+
+A site with few different pages has no evidence and keeps everything.
+
+Of what is left, the ``article`` elements are the page's text;
+without them it is the ``main`` element, or else the whole page.
+
+Counts are combined before they are shuffled. The list that a page needs of its site
+has texts of many pages only, so it stays far smaller than the site.
+
+Defined results: a NULL or empty page has the empty text; broken markup is read as far
+as it goes; a passage inside an ``article`` that at most half of the site's pages share stays.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -49,17 +57,20 @@ EXTRA_NAMES = set(
     "pager pagination popup promo related replies responses search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar widget".split()
 )
-WHOLE_PAGE, MAIN, ARTICLE = 0, 1, 2
+#: A text that more than this share of a site's pages have is not a page's own.
+COMMON_SHARE = 0.5
 #: Share of a block's importance that its text decides; its path decides the rest.
 TEXT_SHARE = 0.9
 LEAST_IMPORTANCE = 0.5
+#: So many different pages must have a text before it counts as repeated.
 LEAST_PAGES = 4
 SALTS = 64
 
 
 class Block(NamedTuple):
     path: str
-    level: int
+    in_main: bool
+    in_article: bool
     text: str
 
 
@@ -76,23 +87,23 @@ def _is_extra(tag: str, attributes: str) -> bool:
     return False
 
 
-def page_blocks(html: str | None) -> list[Block]:
+def all_blocks(html: str | None) -> list[Block]:
     """The page's blocks of text in order, without those of elements that are never its own text."""
     html = html or ""
     blocks: list[Block] = []
     pieces: list[str] = []
-    stack = [("", "", WHOLE_PAGE, False)]  # tag, path, level, whether it is left out
+    stack = [("", "", False, False, False)]  # tag, path, whether it is in main, in an article, left out
 
     def end_block() -> None:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            blocks.append(Block(stack[-1][1], stack[-1][2], text))
+            blocks.append(Block(*stack[-1][1:4], text))
 
     at = 0
     while True:
         token = TOKEN.search(html, at)
-        if not stack[-1][3]:
+        if not stack[-1][4]:
             pieces.append(unescape(html[at : token.start() if token else len(html)]))
         if not token:
             break
@@ -114,45 +125,70 @@ def page_blocks(html: str | None) -> list[Block]:
                 stack.pop()
             if stack[-1][0] in SELF_CLOSING.get(tag, ()):
                 stack.pop()
-            _, path, level, out = stack[-1]
+            _, path, in_main, in_article, out = stack[-1]
             if tag not in INLINE:
                 path = f"{path}/{tag}"
-            level = max(level, ARTICLE if tag == "article" else MAIN if tag == "main" else WHOLE_PAGE)
-            stack.append((tag, path, level, out or _is_extra(tag, token[3])))
+            in_main, in_article = in_main or tag == "main", in_article or tag == "article"
+            stack.append((tag, path, in_main, in_article, out or _is_extra(tag, token[3])))
     end_block()
-    best = max((block.level for block in blocks), default=WHOLE_PAGE)
-    return [block for block in blocks if block.level == best]
+    return blocks
 
 
 def _key(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\0".join(parts)) - 2**63
 
 
+def page_blocks(html: str | None, common: Collection[int] = (), repeated: Collection[int] = ()) -> list[Block]:
+    """The blocks of the page's main text, given the keys of texts that most or many pages of its site have."""
+    blocks = [block for block in all_blocks(html) if not common or _key(block.path, block.text) not in common]
+    if repeated:
+        own = [block for block in blocks if block.in_article or _key(block.path, block.text) not in repeated]
+        blocks = own
+    articles = [block for block in blocks if block.in_article]
+    if articles:
+        return articles
+    return [block for block in blocks if block.in_main] or blocks
+
+
 def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What each page adds to its site's tree: the page itself, the look of each path, and its texts."""
     for batch in batches:
-        rows: list[tuple[str, int, int | None, int | None]] = []
+        hosts: list[str] = []
+        pages: list[int] = []
+        ends = [0]
+        nodes: list[tuple[int, bool, int | None, int | None]] = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            blocks = [block for block in page_blocks(html) if block.level < ARTICLE]
-            looks: dict[str, int] = {}
-            for block in blocks:
-                looks[block.path] = looks.get(block.path, 0) + 1
-            rows.append((host, 0, None, None))
-            rows += [(host, _key(path), n, None) for path, n in looks.items()]
-            rows += {(host, _key(b.path), None, _key(b.path, b.text)) for b in blocks}
-        hosts, paths, looks_, texts = zip(*rows, strict=True) if rows else ((), (), (), ())
-        yield pa.RecordBatch.from_pydict(
-            {"host": pa.array(hosts, pa.string()), "path": pa.array(paths, pa.int64()), "look": pa.array(looks_, pa.int64()), "text": pa.array(texts, pa.int64())}
+            blocks = all_blocks(html)
+            if not blocks:
+                continue
+            texts = {_key(b.path, b.text): (_key(b.path), b.in_article) for b in blocks}
+            looks = Counter((_key(b.path), b.in_article) for b in blocks)
+            nodes.append((0, False, None, None))
+            nodes += [(*path, n, None) for path, n in looks.items()]
+            nodes += [(*path, None, text) for text, path in texts.items()]
+            hosts.append(host)
+            pages.append(_key(*(part for b in blocks for part in (b.path, b.text))))
+            ends.append(len(nodes))
+        columns = zip(*nodes, strict=True) if nodes else ((), (), (), ())
+        types = {"path": pa.int64(), "in_article": pa.bool_(), "look": pa.int64(), "text": pa.int64()}
+        tree = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], list(types))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tree)],
+            ["host", "page", "nodes"],
         )
 
 
 def site_noise(pages: DataFrame) -> DataFrame:
-    """For each host the texts (with their paths) that are too unimportant to keep."""
+    """For each host the texts (with their paths) that most of its pages have, and others too unimportant to keep."""
     seen = (
         pages.select("host", "html")
-        .mapInArrow(_observe, "host string, path long, look long, text long")
-        .groupBy("host", "path", "look", "text")
+        .mapInArrow(
+            _observe, "host string, page long, nodes array<struct<path:long,in_article:boolean,look:long,text:long>>"
+        )
+        .select("host", F.inline("nodes"))
+        .groupBy("host", "path", "in_article", "look", "text")
         .agg(F.count(F.lit(1)).alias("n"))
+        .filter((F.col("n") >= LEAST_PAGES) | F.col("text").isNull())
     )
     path = fresh_path(pages.sparkSession, "site-tree")
     seen.write.parquet(path)
@@ -166,13 +202,17 @@ def site_noise(pages: DataFrame) -> DataFrame:
         .agg(F.sum(-share * F.log(share) / F.log("pages")).alias("look_importance"))
     )
     importance = TEXT_SHARE * -F.log(share) / F.log("pages") + (1 - TEXT_SHARE) * F.col("look_importance")
+    common = share > COMMON_SHARE
     return (
-        seen.filter("text is not null and n > 1")
+        seen.filter("text is not null")
         .join(sites, "host")
         .join(looks, ["host", "path"])
-        .filter(importance < LEAST_IMPORTANCE)
+        .filter(common | (~F.col("in_article") & (importance < LEAST_IMPORTANCE)))
         .groupBy("host")
-        .agg(F.collect_set("text").alias("noise"))
+        .agg(
+            F.collect_set(F.when(common, F.col("text"))).alias("common"),
+            F.collect_set(F.when(~common, F.col("text"))).alias("repeated"),
+        )
     )
 
 
@@ -184,12 +224,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html, noise in zip(batch.column("html").to_pylist(), batch.column("noise").to_pylist(), strict=True):
-                repeated = set(noise or ())
-                blocks = page_blocks(html)
-                texts.append(
-                    " ".join(b.text for b in blocks if b.level == ARTICLE or _key(b.path, b.text) not in repeated)
-                )
+            columns = (batch.column(name).to_pylist() for name in ("html", "common", "repeated"))
+            for html, common, repeated in zip(*columns, strict=True):
+                texts.append(" ".join(block.text for block in page_blocks(html, set(common or ()), set(repeated or ()))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"]
             )
@@ -197,7 +234,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     # A site's list is there once per salt, so that a large site is dealt to many tasks.
     noise = site_noise(pages).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = pages.withColumn("salt", F.pmod(F.hash("page_id", "url"), F.lit(SALTS)))
-    judged = salted.join(noise, ["host", "salt"], "left").select("page_id", "url", "html", "noise")
+    judged = salted.join(noise, ["host", "salt"], "left").select("page_id", "url", "html", "common", "repeated")
     return judged.mapInArrow(extract, "page_id long, url string, text string")
 
 

@@ -57,6 +57,18 @@ def test_what_a_site_repeats_is_removed(spark):
     assert texts[4] == "Story 4 tells of 4" and texts[10] == "Welcome back Story 1 tells of 1 Write to us" and texts[11] == ""
 
 
+def page_texts_of(spark, pages):
+    rows = [(i, f"http://a.org/{i}", html) for i, html in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found)]
+
+
+def test_what_a_site_repeats_inside_articles_is_removed_but_shared_passages_stay(spark):
+    page = "<article><p>Story {0} tells of {0}</p>{1}<p>Thank you for reading</p></article>"
+    found = page_texts_of(spark, [page.format(i, "<p>As said before</p>" if i < 4 else "") for i in range(9)])
+    assert found == [f"Story {i} tells of {i}" + " As said before" * (i < 4) for i in range(9)]
+
+
 def test_license_rules_and_their_order(spark):
     texts = [
         "MIT License, mit-license", "GNU Lesser General Public License v2.1", "SPDX-License-Identifier: Apache-2.0",

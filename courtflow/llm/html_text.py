@@ -13,8 +13,8 @@ into one tree, and a text is judged by how many pages have it at the same path.
 
 A site with few different pages has no evidence and keeps everything.
 
-Of what is left, the ``article`` elements are the page's text;
-without them it is the ``main`` element, or else the whole page.
+Of what is left, the ``article`` elements are the page's text if they hold most of it;
+otherwise it is the ``main`` element, or else the whole page.
 
 Counts are combined before they are shuffled. The list that a page needs of its site
 has texts of many pages only, so it stays far smaller than the site.
@@ -138,6 +138,10 @@ def _key(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\0".join(parts)) - 2**63
 
 
+def _holds_most(some: list[Block], blocks: list[Block]) -> bool:
+    return 2 * sum(len(block.text) for block in some) > sum(len(block.text) for block in blocks)
+
+
 def page_blocks(html: str | None, common: Collection[int] = (), repeated: Collection[int] = ()) -> list[Block]:
     """The blocks of the page's main text, given the keys of texts that most or many pages of its site have."""
     blocks = [block for block in all_blocks(html) if not common or _key(block.path, block.text) not in common]
@@ -145,7 +149,7 @@ def page_blocks(html: str | None, common: Collection[int] = (), repeated: Collec
         own = [block for block in blocks if block.in_article or _key(block.path, block.text) not in repeated]
         blocks = own
     articles = [block for block in blocks if block.in_article]
-    if articles:
+    if _holds_most(articles, blocks):
         return articles
     return [block for block in blocks if block.in_main] or blocks
 

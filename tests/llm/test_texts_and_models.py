@@ -69,6 +69,11 @@ def test_what_a_site_repeats_inside_articles_is_removed_but_shared_passages_stay
     assert found == [f"Story {i} tells of {i}" + " As said before" * (i < 4) for i in range(9)]
 
 
+def test_a_small_article_does_not_replace_the_story(spark):
+    story = "<main><div>The long story of this page, told in full</div></main><article>Read next</article>"
+    assert page_texts_of(spark, [story]) == ["The long story of this page, told in full"]
+
+
 def test_license_rules_and_their_order(spark):
     texts = [
         "MIT License, mit-license", "GNU Lesser General Public License v2.1", "SPDX-License-Identifier: Apache-2.0",

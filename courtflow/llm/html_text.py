@@ -9,8 +9,9 @@ into one tree, and a text is judged by how many pages have it at the same path.
 * Outside an ``article``, rarer texts are judged as well: a path that looks the same on
   every page and a text that many pages repeat carry little information. Blocks whose
   importance (a logarithm to the base of the site's pages, from 0 to 1) is too low are
-  removed.
+  removed, unless they hold most of the page: then the page is a copy of others.
 
+Pages of equal text count once, so copies of a page are no evidence against its text.
 A site with few different pages has no evidence and keeps everything.
 
 Of what is left, the ``article`` elements are the page's text if they hold most of it;
@@ -147,7 +148,8 @@ def page_blocks(html: str | None, common: Collection[int] = (), repeated: Collec
     blocks = [block for block in all_blocks(html) if not common or _key(block.path, block.text) not in common]
     if repeated:
         own = [block for block in blocks if block.in_article or _key(block.path, block.text) not in repeated]
-        blocks = own
+        if _holds_most(own, blocks):
+            blocks = own
     articles = [block for block in blocks if block.in_article]
     if _holds_most(articles, blocks):
         return articles
@@ -189,6 +191,7 @@ def site_noise(pages: DataFrame) -> DataFrame:
         .mapInArrow(
             _observe, "host string, page long, nodes array<struct<path:long,in_article:boolean,look:long,text:long>>"
         )
+        .dropDuplicates(["host", "page"])
         .select("host", F.inline("nodes"))
         .groupBy("host", "path", "in_article", "look", "text")
         .agg(F.count(F.lit(1)).alias("n"))

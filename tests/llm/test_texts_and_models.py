@@ -74,6 +74,16 @@ def test_a_small_article_does_not_replace_the_story(spark):
     assert page_texts_of(spark, [story]) == ["The long story of this page, told in full"]
 
 
+def test_copied_pages_keep_their_text(spark):
+    other = [f"<div>Page {i} is about {i}</div><p>Write to us</p>" for i in range(20)]
+    copies = ["<div>A story that was copied</div><p>Write to us</p>"] * 12
+    near = [f"<div>A long story that was copied and dated</div><p>Day {i}</p><p>Write to us</p>" for i in range(8)]
+    found = page_texts_of(spark, other + copies + near)
+    assert found[:20] == [f"Page {i} is about {i}" for i in range(20)]
+    assert found[20:32] == ["A story that was copied"] * 12
+    assert found[32:] == [f"A long story that was copied and dated Day {i}" for i in range(8)]
+
+
 def test_license_rules_and_their_order(spark):
     texts = [
         "MIT License, mit-license", "GNU Lesser General Public License v2.1", "SPDX-License-Identifier: Apache-2.0",

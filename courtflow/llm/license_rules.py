@@ -56,7 +56,7 @@ NAMES = [
     ("bsd-3-clause", "clause", r"(?:3|three) clause bsd licen[sc]e|bsd 3 clause"),
     ("bsd-4-clause", "clause", r"(?:4|four) clause bsd licen[sc]e|bsd 4 clause"),
     ("bsd-2-clause", "simplified", r"simplified bsd licen[sc]e"),
-    ("bsd-3-clause", "revised", r"(?:new|modified|revised) bsd licen[sc]e"),
+    ("bsd-3-clause", "bsd", r"(?:new|modified|revised) bsd licen[sc]e"),
     ("bsd", "bsd", r"bsd (?:style )?licen[sc]e"),
     ("mpl", "mozilla", r"mozilla public licen[sc]e" + VERSION),
     ("epl", "eclipse", r"eclipse public licen[sc]e" + VERSION),
@@ -108,7 +108,7 @@ NAMES = [
     ("w3c", "w3c", r"w3c software (?:notice and )?licen[sc]e"),
     ("x11", "x11", r"x11 licen[sc]e"),
     ("ncsa", "ncsa", r"(?:university of illinois )?ncsa open source licen[sc]e"),
-    ("openrail", "openrail", r"(?:creativeml |bigscience )?open ?rail(?: m)? licen[sc]e"),
+    ("openrail", "rail", r"(?:creativeml |bigscience )?open ?rail(?: m)? licen[sc]e"),
 ]
 
 # Sentences that are part of a license's text or of its usual notice.
@@ -123,14 +123,14 @@ SENTENCES = [
     ("lgpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu lesser general"),
     ("agpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu affero general"),
     ("apache", "compliance", r"you may not use this file except in compliance with the license"),
-    ("mpl", "mpl", r"subject to the terms of the mozilla public"),
+    ("mpl", "mozilla", r"subject to the terms of the mozilla public"),
     ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
     ("unlicense", "encumbered", r"free and unencumbered software released into the public domain"),
     ("public-domain", "domain", r"(?:dedicated|released|placed) (?:in|to|into) the public domain"),
     ("boost", "boost", r"distributed under the boost software"),
     ("proprietary", "rights", r"all rights reserved"),
     ("proprietary", "confidential", r"proprietary and confidential"),
-    ("proprietary", "unauthorized", r"unauthori[sz]ed (?:copying|reproduction|distribution) of this"),
+    ("proprietary", "unauthori", r"unauthori[sz]ed (?:copying|reproduction|distribution) of this"),
 ]
 
 # Short names count as a license only after a verb that grants one.

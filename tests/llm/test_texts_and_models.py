@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from courtflow.llm import chat_format, html_text, interpolated_lm, language_id, license_scan, quality_classifier
+from courtflow.llm import chat_format, html_text, interpolated_lm, language_id, license_rules, license_scan, quality_classifier
 
 
 @given(st.lists(st.text("<|\\ab\n>é"), max_size=20))
@@ -97,6 +98,34 @@ def test_license_rules_and_their_order(spark):
     assert [r.n_words for r in sorted(rows)][3:6] == [3, 0, 0]
 
 
+def forms(pattern):
+    """Texts of every alternative of a license pattern, with and without its optional parts."""
+    kind = r"\(\?:((?:[^()]|\((?:[^()]|\([^()]*\))*\))*)\)(\?|\{0,2\})?"
+    if group := re.search(kind, pattern):
+        inner = [*forms(group[1]), *([""] if group[2] else [])]
+        return [text for part in inner for text in forms(pattern[: group.start()] + part + pattern[group.end() :])]
+    if "|" in pattern:
+        return [text for part in pattern.split("|") for text in forms(part)]
+    if choice := re.search(r"\[(\w+)\]|(.)\?", pattern):
+        parts = choice[1] or [choice[2], ""]
+        return [text for part in parts for text in forms(pattern[: choice.start()] + part + pattern[choice.end() :])]
+    return [re.sub(r"\\d\+?", "1", pattern)]
+
+
+def test_every_form_of_a_license_rule_holds_its_keyword():
+    for rule in license_rules.RULES:
+        for text in forms(rule.pattern):
+            assert re.fullmatch(rule.pattern, text), (rule, text)
+            assert rule.keyword in text and any(root in text for root in license_rules.ROOTS), (rule, text)
+
+
+def test_licenses_by_their_other_names(spark):
+    texts = ["New BSD License", "Modified BSD License", "Open RAIL-M license", "unauthorised copying of this file"]
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = [[d.label for d in r.detections] for r in sorted(rows)]
+    assert found == [["bsd-3-clause"], ["bsd-3-clause"], ["openrail"], ["proprietary"]]
+
+
 def test_base_scores_match_a_loop_and_pairs_help(spark):
     random.seed(4)
     follows = {w: random.choices("abcdefghij", k=2) for w in "abcdefghij"}

@@ -199,7 +199,7 @@ def flag_espn_events(events: DataFrame, foul_label_col: str = "foul_label") -> D
             "keep_ball_after_ft": is_free_throw
             & c("scoring_play")
             & (
-                c("type_id").isin(rules.ESPN_KEEP_BALL_FREE_THROWS)
+                rules.in_list(c("type_id"), rules.ESPN_KEEP_BALL_FREE_THROWS)
                 | c(foul_label_col).isin(rules.ESPN_KEEP_BALL_FOUL_LABELS)
             ),
         }
@@ -235,14 +235,14 @@ def lineups(events: DataFrame, starters: DataFrame) -> DataFrame:
 
 
 def drop_substitutions(events: DataFrame) -> DataFrame:
-    """Remove substitution rows (a NULL type is kept)."""
-    return events.where(~rules.in_list(F.col("type_id"), [rules.ESPN_SUBSTITUTION]))
+    """Remove substitution rows, and rows without a type, which no rule can judge."""
+    return events.where(F.col("type_id") != rules.ESPN_SUBSTITUTION)
 
 
 def possession_state(events: DataFrame) -> DataFrame:
     """Add ``home_possession`` (holder during the row) and ``possession`` (abbreviation).
 
-    Runs on rows without substitutions; needs ``possession_change``.
+    Runs on typed rows without substitutions; needs ``possession_change``.
     """
     c = F.col
     w = _w()
@@ -250,18 +250,16 @@ def possession_state(events: DataFrame) -> DataFrame:
     ctx = events.withColumns({"__rn": F.row_number().over(w), "__tip": F.first(own).over(whole(w))})
     end_of_period = c("type_id") == rules.ESPN_END_OF_PERIOD
     anchor = (
-        F.when(c("type_id").isNull(), F.lit(None).cast("boolean"))
-        .when(end_of_period & c("period_number").isin(1, 2), ~c("__tip"))
+        F.when(end_of_period & c("period_number").isin(1, 2), ~c("__tip"))
         .when(end_of_period & (c("period_number") == 3), c("__tip"))
         .when(c("type_id") == rules.ESPN_JUMP_BALL, own)
         .when(c("__rn") == 1, c("__tip") != c("possession_change"))
     )
-    rule_reset = (
-        c("type_id").isNull()
-        | F.coalesce(end_of_period & c("period_number").isin(1, 2, 3), F.lit(False))
-        | F.coalesce(c("type_id") == rules.ESPN_JUMP_BALL, F.lit(False))
+    is_reset = (
+        F.coalesce(end_of_period & c("period_number").isin(1, 2, 3), F.lit(False))
+        | (c("type_id") == rules.ESPN_JUMP_BALL)
+        | (c("__rn") == 1)
     )
-    is_reset = rule_reset | (c("__rn") == 1)
     after = reset_and_flip(ctx, w, is_reset, anchor, c("possession_change"), "__after")
     during = F.when(c("__rn") == 1, c("__after")).otherwise(F.lag("__after").over(w))
     return (

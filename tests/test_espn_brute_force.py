@@ -75,6 +75,11 @@ class Feed:
         for r in self.played:
             self.team_of.setdefault((r["game_id"], r["athlete_id"]), r["team_id"])
 
+    def analysed(self):
+        """Each game's rows that have a type and are no substitution."""
+        kept = {g: [r for r in rows if r["type_id"] not in (SUBSTITUTION, None)] for g, rows in self.games.items()}
+        return [(g, rows) for g, rows in kept.items() if rows]
+
     def athlete_team(self, game, athlete):
         return None if athlete is None else self.team_of.get((game, athlete))
 
@@ -128,7 +133,7 @@ class Feed:
                 keep = _and(
                     free_throw,
                     r["scoring_play"],
-                    _or(_in(r["type_id"], KEEP_BALL_TYPES), _in(carry[i][1], KEEP_BALL_FOULS)),
+                    _or(r["type_id"] in KEEP_BALL_TYPES, _in(carry[i][1], KEEP_BALL_FOULS)),
                 )
                 change = _or(defensive, turnover, made_no_and1, _and(made_final_ft, _not(keep)))
                 out.append(
@@ -152,7 +157,7 @@ class Feed:
                         if leaving is not None and r["team_id"] is not None and r["team_id"] == team:
                             # Every slot holding the leaving player takes the entering one.
                             side[:] = [r["athlete_id_1"] if p == leaving else p for p in side]
-                else:
+                elif r["type_id"] is not None:
                     out.append((g, r["sequence_number"], tuple(home), tuple(away)))
         return out
 
@@ -160,8 +165,7 @@ class Feed:
 def holder_rows(feed: Feed):
     """Whether home holds the ball during each non-substitution event, as a loop.
 
-    A reset sets the state outright: a NULL type (unknown), the end of
-    periods 1-2 (the opening tip's loser), of period 3 (its winner), a jump
+    A reset sets the state outright: the end of periods 1-2 (the opening tip's loser), of period 3 (its winner), a jump
     ball (its winner), or the game's first row (the tip, flipped if that row
     ends a possession). Any other row flips the state when it ends a
     possession. The holder during a row is the state before it, except on
@@ -169,15 +173,12 @@ def holder_rows(feed: Feed):
     """
     change = {(r[0], r[1]): r[-1] for r in feed.flag_rows()}
     out = []
-    for g, rows in feed.games.items():
-        rows = [r for r in rows if r["type_id"] != SUBSTITUTION]
+    for g, rows in feed.analysed():
         tip = _eq(rows[0]["team_id"], rows[0]["home_team_id"])
         state = None
         for i, r in enumerate(rows):
             kind, period, flip = r["type_id"], r["period_number"], change[(g, r["sequence_number"])]
-            if kind is None:
-                after = None
-            elif kind == END_OF_PERIOD and period in (1, 2):
+            if kind == END_OF_PERIOD and period in (1, 2):
                 after = _not(tip)
             elif kind == END_OF_PERIOD and period == 3:
                 after = tip
@@ -203,8 +204,7 @@ def stint_rows(feed: Feed):
     holder = {(r[0], r[1]): r[2] for r in holder_rows(feed)}
     change = {(r[0], r[1]): r[-1] for r in feed.flag_rows()}
     out = []
-    for g, rows in feed.games.items():
-        rows = [r for r in rows if r["type_id"] != SUBSTITUTION]
+    for g, rows in feed.analysed():
         game = []
         prev = None
         for r in rows:
@@ -304,8 +304,7 @@ def possession_event_rows(feed: Feed):
     holder = {(r[0], r[1]): r[2] for r in holder_rows(feed)}
     change = {(r[0], r[1]): r[-1] for r in feed.flag_rows()}
     out = []
-    for g, rows in feed.games.items():
-        rows = [r for r in rows if r["type_id"] != SUBSTITUTION]
+    for g, rows in feed.analysed():
         number, prev = 0, None
         for r in rows:
             key = (g, r["sequence_number"])

@@ -35,7 +35,7 @@ from test_espn_brute_force import (
 HOME, AWAY = 1, 2
 ATHLETES = [11, 12, 13, 14, 15, 16, 21, 22, 23, 24, 25, 26, 99]
 TYPES = [None, 0, 92, 97, 99, 102, 103, 155, 412, 584, 615, 9]
-FIRST_TYPES = [None, 92, 155, 615]
+FIRST_TYPES = [92, 155, 615]
 TEXTS = ["Shooting Foul", "Transition Take Foul", "Free Throw 1 of 1", "Jump Shot", "Defensive Rebound"]
 SHORT = [None, "Turnover", "shot", "bad pass TURNOVER"]
 

@@ -272,7 +272,8 @@ def similar_documents(
     loose = connected_components(possible_links(classes, similarity))
     members = loose.union(loose.select("root", "root").distinct()).toDF("doc_id", "root")
     sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    texts = docs.join(members.join(sizes, "root"), "doc_id")
+    # Members grow with the corpus, so they are never broadcast.
+    texts = docs.join(members.join(sizes, "root").hint("merge"), "doc_id")
     links = exact_links(texts, words, similarity)
     roots = connected_components(links)
     found = classes.join(roots, classes["first_id"] == roots["node"], "left").select(

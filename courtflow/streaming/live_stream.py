@@ -1,13 +1,12 @@
 """Keep every game's score, ball holder and players on court current from a live stream.
 
-Each micro-batch is merged by game into a store of events
-(:func:`courtflow.plans.ingest.merge_latest_fetches`), which sorts out fetches that
-arrive late, twice or in parts. The games that the batch touched are then worked out
-again from their stored events and written to a second store with one row per game.
+The stream's own state holds each game's latest fetch (:mod:`courtflow.streaming.live_state`),
+which sorts out fetches that arrive late, twice or in parts. The games that a micro-batch
+changes are worked out again from those rows and written to a store with one row per game.
 So a micro-batch costs as much as its own games, however many are stored.
 
-A restart resumes from the checkpoint. A repeated micro-batch merges nothing new and
-writes the same game rows again, of which readers see the last.
+A restart resumes from the checkpoint. A repeated micro-batch finds the state as it was
+and writes the same game rows again, of which readers see the last.
 """
 
 from __future__ import annotations
@@ -16,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from courtflow.plans import ingest, live_feed
+from courtflow.plans import live_feed
 from courtflow.session import fresh_path
 from courtflow.sources import landed, schemas, store
+from courtflow.streaming.live_state import changed_games
+
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 LIVE_GAME = T.StructType(
     [
@@ -43,28 +45,28 @@ def start_live_stream(
     root: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    idle_hours: float = 24,
 ) -> StreamingQuery:
-    """Start the stream; its stores and checkpoint lie under ``root``.
+    """Start the stream; its store and checkpoint lie under ``root``.
 
     ``source`` is a folder of landed files, or a pattern that matches files.
-    ``available_now`` processes what has landed and stops.
+    ``available_now`` processes what has landed and stops. A stream that runs on frees the
+    rows of games that have been quiet for ``idle_hours``; a checkpoint belongs to one kind.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(schemas.LANDED["nba_live_pbp"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        events = f"{root}/events"
-        ingest.merge_latest_fetches(spark, batch, events, tag=f"live:{epoch_id}")
-        touched = batch.select("game_id").distinct()
-        stored = ingest.read_pbp_store(spark, events).join(touched, "game_id", "left_semi")
-        store.write_batch(
-            live_feed.latest_game_state(stored, box), f"{root}/games", store.new_batch_id(), f"live:{epoch_id}"
-        )
-
-    writer = (
-        reader.parquet(source).writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{root}/checkpoint")
-    )
+        games = batch.persist()  # read several times, while the state must be read once
+        state = live_feed.latest_game_state(games, box)
+        store.write_batch(state, f"{root}/games", store.new_batch_id(), f"live:{epoch_id}")
+        games.unpersist()
+
+    changed = changed_games(reader.parquet(source), None if available_now else idle_hours)
+    writer = changed.writeStream.outputMode("update").foreachBatch(each_batch)
+    writer = writer.option("checkpointLocation", f"{root}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -180,6 +180,7 @@ LANDED = {
     "nba_live_pbp": NBA_PBP,
     "nba_boxscores": NBA_BOXSCORES,
     "espn_pbp": ESPN_PBP,
+    "espn_live_pbp": ESPN_PBP,
     "espn_player_box": ESPN_PLAYER_BOX,
     "teams": TEAMS,
     "players": PLAYERS,

@@ -6,7 +6,9 @@ import os
 
 import duckdb
 
-TABLES = ["schedule", "nba_pbp", "nba_boxscores", "espn_pbp", "espn_player_box", "teams", "players"]
+TABLES = [
+    "schedule", "nba_pbp", "nba_live_pbp", "nba_boxscores", "espn_pbp", "espn_live_pbp", "espn_player_box", "teams", "players",
+]
 
 
 def data_root() -> str:

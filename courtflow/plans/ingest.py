@@ -206,10 +206,13 @@ def merge_latest_fetches(spark: SparkSession, fetches: DataFrame, store_path: st
     batch. Merging the same rows twice writes nothing.
     """
     incoming = latest_rows(fetches, "game_id", "event_num", "fetched_at")
-    stored = store.current_versions(spark, store_path).select("game_id", F.col("fetched_at").alias("stored_at"))
+    versions = store.current_versions(spark, store_path)
+    stored = versions.select("game_id", F.col("fetched_at").alias("stored_at"))
     compared = incoming.join(stored, "game_id", "left")
     newer = compared.where(F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at")))
-    held = read_pbp_store(spark, store_path)
+    # Only batches that hold games of these fetches are read again.
+    touched = versions.join(fetches.select("game_id", "fetched_at").distinct(), ["game_id", "fetched_at"], "left_semi")
+    held = store.read_versions(spark, store_path, PBP_STORE_SCHEMA, touched)
     same = compared.where(F.col("fetched_at") == F.col("stored_at")).drop("stored_at")
     added = same.join(held.select("game_id", "event_num"), ["game_id", "event_num"], "left_anti")
     grown = held.join(added.select("game_id").distinct(), "game_id", "left_semi")

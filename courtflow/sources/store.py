@@ -14,9 +14,13 @@ invisible and a rerun simply loads its games again under a new batch id.
 A game may be written by several batches (an upsert of a later fetch); the
 current version of a game is the committed one with the largest
 ``fetched_at``. Version resolution reads the small ``_games`` index, not the
-event rows, and the event rows are then matched on ``(game_id, batch_id)``,
-where ``batch_id`` is a partition column, so superseded batches' files are
-pruned at planning or at run time. One writer at a time is assumed.
+event rows, and the event rows are then matched on ``(game_id, batch_id)``. The index
+also names each game's files, so :func:`read_games` opens those alone, and
+:func:`read_versions` only the batches of the games asked for. One writer at a time is
+assumed.
+
+Older versions stay until they are freed, so the store can be read as of any commit,
+and :func:`row_changes` lists what changed between two.
 
 A load that publishes several batches (groups of seasons) writes all their
 rows in one job, each row tagged with its batch id, and their index in one
@@ -31,6 +35,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +58,7 @@ GAMES_SCHEMA = T.StructType(
         T.StructField("season", T.IntegerType(), True),
         T.StructField("fetched_at", T.TimestampType(), True),
         T.StructField("batch_id", T.StringType(), True),
+        T.StructField("files", T.ArrayType(T.StringType()), True),
     ]
 )
 
@@ -77,23 +84,30 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def commits(spark: SparkSession, store: str) -> DataFrame:
-    return _read_or_empty(spark, f"{store}/_commits", COMMITS_SCHEMA)
+def commits(spark: SparkSession, store: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The commit rows, or those up to the one committed at ``as_of``."""
+    made = _read_or_empty(spark, f"{store}/_commits", COMMITS_SCHEMA)
+    return made if as_of is None else made.where(F.col("committed_at") <= F.lit(as_of))
+
+
+def commit_times(spark: SparkSession, store: str) -> list[dt.datetime]:
+    """When each commit was made, in order; each is an ``as_of`` that the store can be read at."""
+    return sorted(row["committed_at"] for row in commits(spark, store).select("committed_at").collect())
 
 
 def committed_games(spark: SparkSession, store: str) -> DataFrame:
-    """Index rows (game_id, season, fetched_at, batch_id) of committed batches."""
+    """Index rows (game_id, season, fetched_at, batch_id, files) of committed batches."""
     games = _read_or_empty(spark, f"{store}/_games", GAMES_SCHEMA)
     return games.join(commits(spark, store).select("batch_id"), "batch_id", "left_semi")
 
 
-def current_versions(spark: SparkSession, store: str) -> DataFrame:
+def current_versions(spark: SparkSession, store: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The committed version of each game: (game_id, fetched_at, batch_id).
 
     Of several batches with a game's latest fetch, the one committed last counts.
     """
     games = _read_or_empty(spark, f"{store}/_games", GAMES_SCHEMA)
-    dated = games.join(commits(spark, store).select("batch_id", "committed_at"), "batch_id")
+    dated = games.join(commits(spark, store, as_of).select("batch_id", "committed_at"), "batch_id")
     return (
         dated.groupBy("game_id")
         .agg(F.max(F.struct("fetched_at", "committed_at", "batch_id")).alias("v"))
@@ -105,20 +119,92 @@ def stored_game_ids(spark: SparkSession, store: str) -> DataFrame:
     return committed_games(spark, store).select("game_id").distinct()
 
 
-def read_current(spark: SparkSession, store: str, row_schema: T.StructType) -> DataFrame:
+def read_current(
+    spark: SparkSession, store: str, row_schema: T.StructType, as_of: dt.datetime | None = None
+) -> DataFrame:
     """The store's visible rows: each game's current committed version.
 
     ``row_schema`` is the row layout without ``batch_id``; it must contain
-    ``season`` (a partition column) and ``game_id``.
+    ``season`` (a partition column) and ``game_id``. With ``as_of`` (one of
+    :func:`commit_times`) the rows are those that readers saw after that commit, as
+    long as :func:`remove_dead_batches` has not freed them.
     """
+    return _rows_of(_data(spark, store, row_schema), current_versions(spark, store, as_of))
+
+
+def _data(spark: SparkSession, store: str, row_schema: T.StructType) -> DataFrame:
     schema = T.StructType(list(row_schema.fields) + [T.StructField("batch_id", T.StringType())])
-    data = _read_or_empty(spark, f"{store}/data", schema)
-    current = current_versions(spark, store).select("game_id", "batch_id")
-    return data.join(current, ["game_id", "batch_id"], "left_semi").drop("batch_id")
+    return _read_or_empty(spark, f"{store}/data", schema)
+
+
+def _rows_of(data: DataFrame, versions: DataFrame) -> DataFrame:
+    return data.join(versions.select("game_id", "batch_id"), ["game_id", "batch_id"], "left_semi").drop("batch_id")
+
+
+def read_versions(spark: SparkSession, store: str, row_schema: T.StructType, versions: DataFrame) -> DataFrame:
+    """The rows of some games' versions (game_id, batch_id), from those batches' files alone.
+
+    The batches are looked up first, at most one per commit, so that planning leaves
+    out all other folders.
+    """
+    batches = [row["batch_id"] for row in versions.select("batch_id").distinct().collect()]
+    return _rows_of(_data(spark, store, row_schema).where(F.col("batch_id").isin(batches)), versions)
+
+
+def read_games(spark: SparkSession, store: str, row_schema: T.StructType, game_ids: list[str]) -> DataFrame:
+    """The visible rows of a few games, from the files that hold them.
+
+    The index names each game's files, so nothing else is listed or opened.
+    """
+    dated = committed_games(spark, store).where(F.col("game_id").isin(game_ids))
+    dated = dated.join(commits(spark, store).select("batch_id", "committed_at"), "batch_id")
+    latest = F.max_by(F.struct("season", "batch_id", "files"), F.struct("fetched_at", "committed_at", "batch_id"))
+    held = dated.groupBy("game_id").agg(latest.alias("at")).select("at.*").collect()
+    paths = {f"{store}/data/season={r['season']}/batch_id={r['batch_id']}/{name}" for r in held for name in r["files"] or []}
+    if not paths:
+        return spark.createDataFrame([], row_schema)
+    rows = spark.read.schema(row_schema).option("basePath", f"{store}/data").parquet(*sorted(paths))
+    return rows.where(F.col("game_id").isin(game_ids)).select(row_schema.fieldNames())
+
+
+def row_changes(
+    spark: SparkSession,
+    store: str,
+    row_schema: T.StructType,
+    key: str,
+    before: dt.datetime | None,
+    after: dt.datetime | None = None,
+) -> DataFrame:
+    """What happened to each row from one commit to another (None: before the first, up to the last).
+
+    ``change`` is ``added``, ``removed`` or ``changed``; the row's values are the new ones,
+    or for a removed row the old ones. ``key`` tells a game's rows apart. A fetch time
+    alone is no change. Only games whose version differs are read.
+    """
+    new = current_versions(spark, store, after)
+    old = current_versions(spark, store, before) if before is not None else new.limit(0)
+    replaced = old.join(new, ["game_id", "batch_id"], "left_anti")
+    written = new.join(old, ["game_id", "batch_id"], "left_anti")
+    names = [name for name in row_schema.fieldNames() if name not in ("game_id", key)]
+
+    def rows(versions: DataFrame, side: str) -> DataFrame:
+        return read_versions(spark, store, row_schema, versions).select("game_id", key, F.struct(*names).alias(side))
+
+    both = rows(replaced, "old").join(rows(written, "new"), ["game_id", key], "full")
+    same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in names if name != "fetched_at"]
+    change = (
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~reduce(and_, same), "changed")
+    )
+    return (
+        both.withColumn("change", change)
+        .where("change is not null")
+        .select("game_id", key, "change", F.coalesce("new", "old").alias("row"))
+        .select("game_id", key, "change", "row.*")
+    )
 
 
 def _written_games(spark: SparkSession, store: str, batch_ids: list[str]) -> DataFrame:
-    """(game_id, season, fetched_at, batch_id) of the rows some batches wrote.
+    """(game_id, season, fetched_at, batch_id, files) of the rows some batches wrote.
 
     Only those batches' folders are listed (a glob on the partition path),
     and only three columns are read.
@@ -144,7 +230,9 @@ def _written_games(spark: SparkSession, store: str, batch_ids: list[str]) -> Dat
             return spark.createDataFrame([], GAMES_SCHEMA)
         raise
     return written.groupBy("batch_id", "game_id").agg(
-        F.first("season").alias("season"), F.max("fetched_at").alias("fetched_at")
+        F.first("season").alias("season"),
+        F.max("fetched_at").alias("fetched_at"),
+        F.collect_set("_metadata.file_name").alias("files"),
     )
 
 
@@ -174,20 +262,23 @@ def index_batches(
     The index rows (game_id, season, fetched_at, batch_id) are read back from
     the batches' own files, unless ``games`` gives them (for games that may
     keep no rows). Index rows stay invisible until their batch's commit row
-    exists. The counts come from the index just written, one row per batch.
+    exists. ``files`` names the game's data files. The counts come from the
+    index just written, one row per batch.
     """
-    if games is None:
-        games = _written_games(spark, store, batch_ids)
-    index = games.select("game_id", "season", "fetched_at", "batch_id")
+    written = _written_games(spark, store, batch_ids)
+    if games is not None:
+        files = written.select("game_id", "batch_id", "files")
+        written = games.select("game_id", "season", "fetched_at", "batch_id").join(files, ["game_id", "batch_id"], "left")
+    index = written.select("game_id", "season", "fetched_at", "batch_id", "files")
     index.write.mode("append").partitionBy("batch_id").parquet(f"{store}/_games")
-    written = (
+    counts = (
         _read_or_empty(spark, f"{store}/_games", GAMES_SCHEMA)
         .where(F.col("batch_id").isin(batch_ids))
         .groupBy("batch_id")
         .count()
         .collect()
     )
-    return {r["batch_id"]: r["count"] for r in written}
+    return {r["batch_id"]: r["count"] for r in counts}
 
 
 def commit_batch(spark: SparkSession, store: str, batch_id: str, n_games: int, tag: str | None = None) -> None:

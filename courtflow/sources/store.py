@@ -141,6 +141,11 @@ def _rows_of(data: DataFrame, versions: DataFrame) -> DataFrame:
     return data.join(versions.select("game_id", "batch_id"), ["game_id", "batch_id"], "left_semi").drop("batch_id")
 
 
+def read_committed(spark: SparkSession, store: str, row_schema: T.StructType) -> DataFrame:
+    """All rows of committed batches, for stores whose batches add up."""
+    return _data(spark, store, row_schema).join(commits(spark, store), "batch_id", "left_semi").drop("batch_id")
+
+
 def read_versions(spark: SparkSession, store: str, row_schema: T.StructType, versions: DataFrame) -> DataFrame:
     """The rows of some games' versions (game_id, batch_id), from those batches' files alone.
 

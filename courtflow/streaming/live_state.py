@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -26,6 +26,12 @@ KEY = "game_id"
 EVENT = "event_num"
 FETCH = "fetched_at"
 HOUR_MS = 3_600_000
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_state_store(spark: SparkSession) -> None:
+    """Choose the state store that these operators need."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
 def pack(rows: pd.DataFrame) -> bytes:
@@ -76,7 +82,11 @@ class LatestFetch(StatefulProcessor):
             for timer in list(self.handle.listTimers()):
                 self.handle.deleteTimer(timer)
             self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.idle_ms)
-        yield merged
+        yield from self.tell(None if held is None else unpack(held), merged)
+
+    def tell(self, before: pd.DataFrame | None, after: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """What the stream hands on when a game's rows change."""
+        yield after
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         fetched_at, _ = self.game.get()
@@ -87,6 +97,26 @@ class LatestFetch(StatefulProcessor):
         pass
 
 
+class Replacement(LatestFetch):
+    """Hands on a changed game's former rows too, to be taken back."""
+
+    def tell(self, before: pd.DataFrame | None, after: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        if before is not None:
+            yield before.assign(weight=-1)
+        yield after.assign(weight=1)
+
+
+def replaced_games(events: DataFrame) -> DataFrame:
+    """As :func:`changed_games`, with ``weight`` 1 for the new rows and -1 for those that they replace."""
+    fields = [T.StructField(f.name, f.dataType) for f in events.schema.fields]
+    return events.groupBy(KEY).transformWithStateInPandas(
+        statefulProcessor=Replacement(None),
+        outputStructType=T.StructType([*fields, T.StructField("weight", T.IntegerType())]),
+        outputMode="Update",
+        timeMode="None",
+    )
+
+
 def changed_games(events: DataFrame, idle_hours: float | None = None) -> DataFrame:
     """From a stream of event rows, the whole latest fetch of every game that they change.
 

@@ -18,9 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from courtflow.plans import live_feed
 from courtflow.session import fresh_path
 from courtflow.sources import landed, schemas, store
-from courtflow.streaming.live_state import changed_games
-
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from courtflow.streaming.live_state import changed_games, use_state_store
 
 LIVE_GAME = T.StructType(
     [
@@ -53,7 +51,7 @@ def start_live_stream(
     ``available_now`` processes what has landed and stops. A stream that runs on frees the
     rows of games that have been quiet for ``idle_hours``; a checkpoint belongs to one kind.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    use_state_store(spark)
     reader = spark.readStream.schema(schemas.LANDED["nba_live_pbp"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -9,7 +9,6 @@ import pandas as pd
 
 from courtflow.sources import schemas
 from courtflow.streaming import live_state
-from courtflow.streaming.live_stream import STATE_STORE
 
 
 def rows(fetch: int, events: list[int]) -> pd.DataFrame:
@@ -36,7 +35,7 @@ def test_any_arrival_ends_with_the_latest_fetch():
 
 def test_quiet_games_give_up_their_rows(spark, tmp_path):
     """After the timer, late parts of a fetch change nothing, while a later fetch starts the game again."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    live_state.use_state_store(spark)
     schema = schemas.LANDED["nba_live_pbp"]
     source, seen = str(tmp_path / "landed"), []
 

@@ -19,19 +19,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtflow.plans import (
     api_feed,
+    box_audit,
     boxscores,
     espn_feed,
+    event_alignment,
     feed_match,
     ingest,
     live_feed,
+    period_starters,
+    play_patterns,
+    play_values,
     player_ratings,
     possession_tables,
     reports,
     stints,
+    store_history,
     stored_reports,
+    team_strength,
+    win_chances,
 )
 from courtflow.session import build_session
-from courtflow.streaming import live_stream, pbp_stream
+from courtflow.streaming import live_stream, pbp_stream, player_totals
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "scan_schedule": reports.scan_schedule,
@@ -88,6 +96,15 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_live_games": live_stream.stream_live_games,
     "match_feed_games": feed_match.match_feed_games,
     "adjusted_plus_minus": player_ratings.adjusted_plus_minus,
+    "period_starters": period_starters.period_starters,
+    "align_feed_events": event_alignment.align_feed_events,
+    "store_changes": store_history.store_changes,
+    "stream_player_totals": player_totals.stream_player_totals,
+    "audit_boxscores": box_audit.audit_boxscores,
+    "expected_points": play_values.expected_points,
+    "find_plays": play_patterns.find_plays,
+    "team_strength": team_strength.team_strength,
+    "win_probability": win_chances.win_probability,
 }
 
 

@@ -3,8 +3,9 @@
 The test items are indexed by BM25, in blocks that keep each term's largest impact.
 Documents are read in passages that overlap by half, each twice as long as the longest
 item or more, so that an item lies whole in some passage. A passage is a query, and an
-item is retrieved if the passage reaches a share of the score that the item's own text
-would get. As in WAND, a passage's weakest terms that cannot reach any item's
+item is retrieved if the passage reaches its threshold: the score of the item's own text
+less the most that the words could weigh which a passage may lack and still be accepted.
+So everything that verification would accept is retrieved. As in WAND, a passage's weakest terms that cannot reach any item's
 threshold on their own open no block; a block is opened if its largest impacts could
 reach its lowest threshold; only then are its items scored. This is done for many
 passages at once, and no item that reaches its threshold is lost.
@@ -14,10 +15,12 @@ at least 0.8 must occur in the passage, and so must 0.8 of the words of its answ
 is the last sentence, or the last five words if that is shorter.
 
 The index is built and broadcast for at most ``INDEX_BYTES`` of items at a time; a
-larger set of items is taken in that many turns.
+larger set of items is taken in that many turns. How rare a word is, the mean length and
+the passages' length come from all items, so the result does not depend on the turns.
 
 Defined results: NULL and empty texts match nothing; items without words are left out;
-an item shorter than five words counts as one run; equal items are all reported.
+an item shorter than five words counts as one run; equal items are all reported, and an
+item without an item_id is reported with NULL.
 """
 
 from __future__ import annotations
@@ -33,12 +36,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.llm.wordhash import BASE, mix, sized_slices, text_bytes, word_hashes, word_spans
+from courtflow.session import fresh_path
 
 K1, B = 1.2, 0.75
 SHINGLE_WORDS = 5
 OVERLAP = 0.8
-#: Share of an item's own score that retrieves it; 0.8 of its runs can't occur with less.
-RETRIEVE = 0.5
 BLOCK_ITEMS = 8
 LEAST_STRIDE = 64
 INDEX_BYTES = 32 << 20
@@ -61,8 +63,18 @@ class Lists(NamedTuple):
         return of, np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(self.first[terms], sizes)
 
 
+class ItemCounts(NamedTuple):
+    """Of all items: how many there are, their mean and largest number of words, and the items of each word."""
+
+    items: int
+    mean: float
+    longest: int
+    words: np.ndarray  # sorted hashes
+    found_in: np.ndarray
+
+
 class ItemIndex(NamedTuple):
-    ids: np.ndarray
+    ids: pa.Array
     runs: list[np.ndarray]  # hashes of the item's runs of words
     answers: list[np.ndarray]  # hashes of its answer's words
     thresholds: np.ndarray
@@ -90,7 +102,25 @@ def word_runs(words: np.ndarray, length: int = SHINGLE_WORDS) -> np.ndarray:
     return runs
 
 
-def build_index(ids: list[int], texts: list[str]) -> ItemIndex | None:
+def missable(words: np.ndarray, impact: np.ndarray) -> float:
+    """The most that an item's missing words can weigh if ``OVERLAP`` of its runs are there.
+
+    ``words`` numbers the item's words by their places in ``impact``. A word is missing
+    only if all runs with it are, and a missing run accounts for as many words as it
+    has. So the words are taken by impact per run until the missing runs are used up.
+    """
+    length = min(SHINGLE_WORDS, len(words))
+    runs = np.lib.stride_tricks.sliding_window_view(words, length)
+    runs = np.unique(runs, axis=0)
+    number, word = np.unique(np.stack([np.repeat(np.arange(len(runs)), length), runs.ravel()]), axis=1)
+    in_runs = np.bincount(word, minlength=len(impact))
+    room = length * int((1 - OVERLAP) * len(runs) + 1e-9)
+    order = np.argsort(-impact / in_runs)
+    before = np.cumsum(in_runs[order]) - in_runs[order]
+    return float((impact[order] * np.clip((room - before) / in_runs[order], 0, 1)).sum())
+
+
+def build_index(ids: list[int | None], texts: list[str], counts: ItemCounts) -> ItemIndex | None:
     """Index the items that have words."""
     hashes, first = _words(pa.array(texts, pa.string()))
     kept = np.flatnonzero(np.diff(first))
@@ -105,9 +135,9 @@ def build_index(ids: list[int], texts: list[str]) -> ItemIndex | None:
     terms, term = np.unique(np.concatenate(words), return_inverse=True)
     pairs, count = np.unique(term * len(words) + of, return_counts=True)
     term, item = pairs // len(words), pairs % len(words)
-    found_in = np.bincount(term)
-    rarity = np.log1p((len(words) - found_in + 0.5) / (found_in + 0.5))
-    impact = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[item] / sizes.mean()))
+    found_in = counts.found_in[np.searchsorted(counts.words, terms)]
+    rarity = np.log1p((counts.items - found_in + 0.5) / (found_in + 0.5))
+    impact = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[item] / counts.mean))
     strongest = np.zeros(len(terms))
     np.maximum.at(strongest, term, impact)
     order = np.argsort(strongest, kind="stable")
@@ -120,14 +150,16 @@ def build_index(ids: list[int], texts: list[str]) -> ItemIndex | None:
         np.maximum.at(most, index, impact)
         return Lists(np.searchsorted(pair // members, np.arange(len(terms) + 1)), pair % members, most)
 
-    thresholds = RETRIEVE * np.bincount(item, impact, len(words))
+    by_item = np.split(impact[np.argsort(item, kind="stable")], np.cumsum(np.bincount(item))[:-1])
+    lacking = [missable(np.unique(w, return_inverse=True)[1], own) for w, own in zip(words, by_item, strict=True)]
+    thresholds = np.maximum(np.bincount(item, impact, len(words)) - lacking, 0)
     blocks = -(-len(words) // BLOCK_ITEMS)
     lowest = np.full(blocks, np.inf)
     np.minimum.at(lowest, np.arange(len(words)) // BLOCK_ITEMS, thresholds)
     return ItemIndex(
-        np.array(ids)[kept], [np.unique(word_runs(w)) for w in words], answers, thresholds, terms, rank,
+        pa.array(ids, pa.int64()).take(pa.array(kept)), [np.unique(word_runs(w)) for w in words], answers, thresholds, terms, rank,
         strongest[order], lists(item, len(words)), lists(item // BLOCK_ITEMS, blocks), lowest,
-        max(LEAST_STRIDE, int(sizes.max())),
+        max(LEAST_STRIDE, counts.longest),
     )
 
 
@@ -188,23 +220,49 @@ def match_texts(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, float
     return [(*pair, *values) for pair, values in best.items()]
 
 
+def item_words(items: DataFrame) -> DataFrame:
+    """Items with the number of their words and the hashes of the different ones, written once."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, first = _words(batch.column("text"))
+            words = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]
+            columns = [*batch.columns, pa.array(np.diff(first), pa.int64()), pa.array(words, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["item_id", "text", "n", "words"])
+
+    path = fresh_path(items.sparkSession, "items")
+    split_items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
+    split_items.mapInArrow(split, "item_id long, text string, n long, words array<long>").write.parquet(path)
+    return items.sparkSession.read.parquet(path).where("n > 0")
+
+
 def item_indexes(items: DataFrame, index_bytes: int = INDEX_BYTES) -> Iterator[ItemIndex]:
     """Indexes of all items, each built from about ``index_bytes`` of text at most."""
-    items = items.select("item_id", "text").filter("item_id is not null and text is not null")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    items = item_words(items)
+    size = F.sum(F.octet_length("text"))
+    number, total, mean, longest = items.agg(F.count(F.lit(1)), size, F.mean("n"), F.max("n")).first()
+    if not number:
+        return
     turns = total // index_bytes + 1
+    found_in = items.select(F.explode("words").alias("word")).groupBy("word").count()
     for turn in range(turns):
-        rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == turn).orderBy("item_id", "text").collect()
-        index = build_index([r.item_id for r in rows], [r.text for r in rows]) if rows else None
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn)
+        rows = chosen.select("item_id", "text").orderBy("item_id", "text").collect()
+        # Only the words of this turn's items, so they are bounded as these are.
+        own = found_in.join(chosen.select(F.explode("words").alias("word")), "word", "left_semi").toArrow()
+        words = own.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        counts = ItemCounts(number, mean, longest, words[order], own.column("count").to_numpy()[order])
+        index = build_index([r.item_id for r in rows], [r.text for r in rows], counts) if rows else None
         if index:
             yield index
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Every document with each test item that it holds, and how well they match."""
     spark = docs.sparkSession
     found = spark.createDataFrame([], MATCHES)
-    for index in item_indexes(items):
+    for index in item_indexes(items, index_bytes):
         shared = spark.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -212,9 +270,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                 for part in sized_slices(batch, "text", SLICE_BYTES):
                     rows = match_texts(shared.value, part.column("text"))
                     if rows:
-                        text, item, *values = map(np.array, zip(*rows, strict=True))
+                        text, item, *values = map(pa.array, zip(*rows, strict=True))
                         yield pa.RecordBatch.from_arrays(
-                            [part.column("doc_id").take(pa.array(text)), *map(pa.array, (shared.value.ids[item], *values))],
+                            [part.column("doc_id").take(text), shared.value.ids.take(item), *values],
                             ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"],
                         )
 

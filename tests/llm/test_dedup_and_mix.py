@@ -128,11 +128,11 @@ def test_leaks_are_found_wherever_they_stand(spark):
     assert decontamination.drop_leaks(frame, tests.limit(0)).count() == len(docs)
 
 
-def test_retrieval_loses_no_item_that_scores_enough():
+def test_retrieval_loses_no_item_that_scores_enough(spark):
     random.seed(1)
     words = [f"w{i % 7}" if random.random() < 0.5 else f"w{i}" for i in range(300)]
     items = [" ".join(random.choices(words, k=20)) for _ in range(50)]
-    index = decontamination.build_index(list(range(50)), items)
+    (index,) = decontamination.item_indexes(spark.createDataFrame(enumerate(items), "item_id long, text string"))
     for text in items:
         hashes = np.unique(decontamination._words(decontamination.pa.array([text]))[0])
         terms = np.sort(index.rank[np.searchsorted(index.terms, hashes)])

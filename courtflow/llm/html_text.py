@@ -42,7 +42,7 @@ from courtflow.session import fresh_path
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)", re.DOTALL
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript iframe template svg math object select".split())
 INLINE = set(
@@ -75,13 +75,20 @@ class Block(NamedTuple):
     text: str
 
 
-def _is_extra(tag: str, attributes: str) -> bool:
+def _is_extra(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's tag or names tell that it isn't the page's own text.
+
+    An article's header holds its headline, and ids within it are made from its headings.
+    Classes of inline elements name a word's look, such as a comment in source code.
+    """
     if tag in EXTRA_TAGS:
-        return True
-    if tag in ("html", "body", "main") or "=" not in attributes:
+        return not (tag == "header" and in_article)
+    if tag in INLINE or tag in ("html", "body", "main", "article") or "=" not in attributes:
         return False
     for found in NAMES.finditer(attributes):
-        for name in (found[1] or found[2] or found[3] or "").lower().split():
+        if in_article and found[1].lower() == "id":
+            continue
+        for name in (found[2] or found[3] or found[4] or "").lower().split():
             parts = re.split(r"[-_]+", name)
             if parts[0] not in ("has", "no", "with") and (parts[0] in EXTRA_NAMES or parts[-1] in EXTRA_NAMES):
                 return True
@@ -129,8 +136,9 @@ def all_blocks(html: str | None) -> list[Block]:
             _, path, in_main, in_article, out = stack[-1]
             if tag not in INLINE:
                 path = f"{path}/{tag}"
+            out = out or _is_extra(tag, token[3], in_article)
             in_main, in_article = in_main or tag == "main", in_article or tag == "article"
-            stack.append((tag, path, in_main, in_article, out or _is_extra(tag, token[3])))
+            stack.append((tag, path, in_main, in_article, out))
     end_block()
     return blocks
 

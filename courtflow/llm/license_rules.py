@@ -26,6 +26,9 @@ ROOTS = (
     "endorse or promote", "all advertising materials", "misrepresented", "public domain", "all rights reserved",
     "proprietary and", "unauthori", "distributed under", "released under", "available under", "published under",
     "bsd 2 clause", "bsd 3 clause", "bsd 4 clause", "mit no attribution", "mozilla public",
+    "copyright", "this product includes", "consortium shall not", "gnu", "copy of the mpl", "eclipse public",
+    "terms of the common development", "obtaining a copy", "altered source", "buy me a beer", "same terms as perl",
+    "for good not evil", "may be reproduced",
 )
 
 # License identifiers of the SPDX list, each found as a tag and as an address on the list's site.
@@ -109,6 +112,92 @@ NAMES = [
     ("x11", "x11", r"x11 licen[sc]e"),
     ("ncsa", "ncsa", r"(?:university of illinois )?ncsa open source licen[sc]e"),
     ("openrail", "rail", r"(?:creativeml |bigscience )?open ?rail(?: m)? licen[sc]e"),
+    ("0bsd", "zero", r"(?:bsd zero clause|zero clause bsd) licen[sc]e"),
+    ("0bsd", "0bsd", r"0bsd licen[sc]e"),
+    ("apsl", "apple", r"apple public source licen[sc]e" + VERSION),
+    ("blueoak", "blue oak", r"blue oak model licen[sc]e" + VERSION),
+    ("cecill-b", "cecill", r"cecill b(?: free software)? licen[sc]e"),
+    ("cecill-c", "cecill", r"cecill c(?: free software)? licen[sc]e"),
+    ("cecill", "cecill", r"cecill(?: free software)? licen[sc]e" + VERSION),
+    ("cpal", "attribution", r"common public attribution licen[sc]e" + VERSION),
+    ("efl", "eiffel", r"eiffel forum licen[sc]e" + VERSION),
+    ("hpnd", "historical", r"historical permission notice and disclaimer licen[sc]e"),
+    ("icu", "icu", r"icu licen[sc]e"),
+    ("unicode", "unicode", r"unicode (?:terms of use )?licen[sc]e" + VERSION),
+    ("ipl", "ibm", r"ibm public licen[sc]e" + VERSION),
+    ("lpl", "lucent", r"lucent public licen[sc]e" + VERSION),
+    ("mulanpsl", "mulan", r"mulan permissive software licen[sc]e" + VERSION),
+    ("mulanpubl", "mulan", r"mulan public licen[sc]e" + VERSION),
+    ("psf", "psf", r"psf licen[sc]e" + VERSION),
+    ("qpl", "public", r"q public licen[sc]e" + VERSION),
+    ("sleepycat", "sleepycat", r"sleepycat (?:public |software )?licen[sc]e"),
+    ("zpl", "zope", r"zope public licen[sc]e" + VERSION),
+    ("aladdin", "aladdin", r"aladdin free public licen[sc]e"),
+    ("apl", "adaptive", r"adaptive public licen[sc]e" + VERSION),
+    ("beerware", "beer", r"beer ?ware licen[sc]e"),
+    ("bittorrent", "bittorrent", r"bittorrent open source licen[sc]e"),
+    ("bsd-3-clause-clear", "clear", r"clear bsd licen[sc]e"),
+    ("bsd-4-clause", "original", r"original bsd licen[sc]e"),
+    ("bzip2", "bzip2", r"bzip2(?: and libbzip2)? licen[sc]e"),
+    ("c-uda", "computational", r"computational use of data agreement licen[sc]e"),
+    ("catosl", "trusted", r"computer associates trusted open source licen[sc]e"),
+    ("cc-sampling", "creative", r"creative commons (?:noncommercial )?sampling(?: plus)?" + VERSION),
+    ("cc-pd", "creative", r"creative commons public domain(?: mark)?" + VERSION),
+    ("cdla-permissive", "community data", r"community data licen[sc]e agreement permissive"),
+    ("cdla-sharing", "community data", r"community data licen[sc]e agreement sharing"),
+    ("cern-ohl", "cern", r"cern open hardware licen[sc]e" + VERSION),
+    ("clarified-artistic", "clarified", r"clarified artistic licen[sc]e"),
+    ("commons-clause", "commons", r"commons clause licen[sc]e condition"),
+    ("cua-opl", "cua", r"cua office public licen[sc]e"),
+    ("curl", "curl", r"curl licen[sc]e"),
+    ("dsl", "design", r"design science licen[sc]e"),
+    ("entessa", "entessa", r"entessa public licen[sc]e"),
+    ("eudatagrid", "datagrid", r"eu datagrid software licen[sc]e"),
+    ("fair", "fair", r"fair(?: source)? licen[sc]e"),
+    ("frameworx", "frameworx", r"frameworx open licen[sc]e"),
+    ("fsl", "functional", r"functional source licen[sc]e"),
+    ("free-art", "free art", r"free art licen[sc]e" + VERSION),
+    ("ftl", "freetype", r"freetype(?: project)? licen[sc]e"),
+    ("gemma", "gemma", r"gemma licen[sc]e"),
+    ("hippocratic", "hippocratic", r"hippocratic licen[sc]e"),
+    ("ijg", "jpeg", r"independent jpeg group licen[sc]e"),
+    ("imlib2", "imlib2", r"imlib2 licen[sc]e"),
+    ("intel", "intel", r"intel open source licen[sc]e"),
+    ("jasper", "jasper", r"jasper licen[sc]e" + VERSION),
+    ("json", "json", r"json licen[sc]e"),
+    ("latex2e", "latex2e", r"latex2e licen[sc]e"),
+    ("libpng", "libpng", r"libpng licen[sc]e"),
+    ("libtiff", "libtiff", r"libtiff licen[sc]e"),
+    ("liliq", "libre", r"licence libre du quebec"),
+    ("llama", "llama", r"llama \d(?: \d)? community licen[sc]e"),
+    ("miros", "miros", r"miros licen[sc]e"),
+    ("motosoto", "motosoto", r"motosoto open source licen[sc]e"),
+    ("naumen", "naumen", r"naumen public licen[sc]e"),
+    ("nasa", "nasa", r"nasa open source agreement licen[sc]e"),
+    ("nethack", "nethack", r"nethack general public licen[sc]e"),
+    ("nokia", "nokia", r"nokia open source licen[sc]e"),
+    ("npl", "netscape", r"netscape public licen[sc]e" + VERSION),
+    ("nposl", "profit", r"non profit open software licen[sc]e" + VERSION),
+    ("oclc", "oclc", r"oclc research public licen[sc]e"),
+    ("ogl", "government", r"open government licen[sc]e" + VERSION),
+    ("oldap", "openldap", r"openldap public licen[sc]e" + VERSION),
+    ("opl", "publication", r"open publication licen[sc]e" + VERSION),
+    ("ogtsl", "group", r"open group test suite licen[sc]e"),
+    ("parity", "parity", r"parity public licen[sc]e" + VERSION),
+    ("prosperity", "prosperity", r"prosperity public licen[sc]e" + VERSION),
+    ("rpl", "reciprocal", r"reciprocal public licen[sc]e" + VERSION),
+    ("rpsl", "real", r"realnetworks public source licen[sc]e" + VERSION),
+    ("ricoh", "ricoh", r"ricoh source code public licen[sc]e"),
+    ("simpl", "simple", r"simple public licen[sc]e" + VERSION),
+    ("sissl", "industry", r"sun industry standards source licen[sc]e"),
+    ("spl", "sun", r"sun public licen[sc]e" + VERSION),
+    ("watcom", "watcom", r"sybase open watcom public licen[sc]e"),
+    ("tcl", "tcl", r"tcl(?: tk)? licen[sc]e"),
+    ("vsl", "vovida", r"vovida software licen[sc]e" + VERSION),
+    ("wxwindows", "wxwindows", r"wxwindows library licen[sc]e"),
+    ("xnet", "x net", r"x net licen[sc]e"),
+    ("yahoo", "yahoo", r"yahoo public licen[sc]e"),
+    ("zend", "zend", r"zend(?: engine)? licen[sc]e"),
 ]
 
 # Sentences that are part of a license's text or of its usual notice.
@@ -131,6 +220,33 @@ SENTENCES = [
     ("proprietary", "rights", r"all rights reserved"),
     ("proprietary", "confidential", r"proprietary and confidential"),
     ("proprietary", "unauthori", r"unauthori[sz]ed (?:copying|reproduction|distribution) of this"),
+    ("mit", "permission", r"the above copyright notice and this permission notice shall be included in all copies"),
+    ("x11", "consortium", r"name of the x consortium shall not be used in advertising"),
+    ("hpnd", "permission", r"permission to use copy modify and distribute this software and its documentation for any purpose"),
+    ("bsd", "redistributions", r"redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions", r"redistributions in binary form must reproduce the above copyright notice"),
+    ("apache", "perpetual", r"perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("apache", "apache", r"this product includes software developed (?:at|by) the apache software foundation"),
+    ("openssl", "openssl", r"this product includes software developed by the openssl project"),
+    ("php", "php", r"this product includes php software"),
+    ("gpl", "gnu", r"you should have received a copy of the gnu general public"),
+    ("lgpl", "gnu", r"you should have received a copy of the gnu (?:lesser|library) general public"),
+    ("agpl", "gnu", r"you should have received a copy of the gnu affero general public"),
+    ("gpl", "freedom", r"licenses for most software (?:and other practical works )?are designed to take away your freedom"),
+    ("gfdl", "document", r"modify this document under the terms of the gnu free documentation"),
+    ("mpl", "mpl", r"if a copy of the mpl was not distributed with this file you can obtain one"),
+    ("epl", "eclipse", r"made available under the terms of the eclipse public"),
+    ("cddl", "development", r"subject to the terms of the common development and distribution"),
+    ("boost", "organization", r"free of charge to any person or organization obtaining a copy of the software"),
+    ("zlib", "altered", r"altered source versions must be plainly marked as such"),
+    ("unlicense", "dedicate", r"dedicate any and all copyright interest in the software to the public domain"),
+    ("beerware", "beer", r"you can buy me a beer in return"),
+    ("artistic", "perl", r"modify it under the same terms as perl itself"),
+    ("ofl", "font", r"this font software is licensed under the sil open font"),
+    ("cc0", "waived", r"waived all copyright and related or neighboring rights"),
+    ("json", "evil", r"the software shall be used for good not evil"),
+    ("proprietary", "reproduced", r"no part of this (?:publication|book|work|document) may be reproduced"),
+    ("non-commercial", "commercial", r"licen[sc]ed for non ?commercial use only"),
 ]
 
 # Short names count as a license only after a verb that grants one.

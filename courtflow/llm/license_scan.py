@@ -6,6 +6,12 @@ keyword they hold. A detection inside one that is at least as long and of the sa
 or a better priority is dropped, so that a lesser license's name does not also
 count as the general one. Every step stays in the document's row: nothing is shuffled.
 
+A text is searched in windows of ``WINDOW`` words, so that time grows with its length and
+not with the square of its matches. Windows overlap by ``MARGIN`` words on either side, more
+than any rule matches, and each keeps only the places that begin in its own part. So a
+place and all that could contain it always lie in one window, and the result is that of
+a search through the whole text.
+
 Defined results: a NULL or empty text has no words, no detections and score 0.
 """
 
@@ -22,7 +28,10 @@ from courtflow.llm.license_rules import BASE_PHRASES, ROOTS, RULES, Rule
 # Everything but digits, ASCII letters and characters from U+0080 on.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PLACES = "array<struct<first:int,before_last:int,priority:int,label:string>>"
+SPANS = "array<struct<first:int,last:int,priority:int,label:string>>"
 PRIORITIES = 3
+WINDOW = 500
+MARGIN = 30
 CONFIDENCE = {1: 1.0, 2: 0.9, 3: 0.6}
 
 
@@ -85,29 +94,59 @@ def _outermost(places: Column) -> Column:
     return F.aggregate(F.array_sort(places), start, add, lambda state: state["kept"])
 
 
-def _spans(places: Column) -> Column:
+def _spans(places: Column, number: Column) -> Column:
+    """The places that begin in a window's own part, counted from the text's first word."""
+    own = F.filter(
+        places, lambda place: ((number == 0) | (place["first"] >= MARGIN)) & (place["first"] < WINDOW + MARGIN)
+    )
     return F.transform(
-        places,
+        own,
         lambda place: F.struct(
-            place["first"].alias("first"),
-            (-place["before_last"]).alias("last"),
+            (place["first"] + number * WINDOW).alias("first"),
+            (number * WINDOW - place["before_last"]).alias("last"),
             place["priority"].alias("priority"),
             place["label"].alias("label"),
         ),
     )
 
 
+def _windows(words: Column) -> Column:
+    """The text in windows that begin every ``WINDOW`` words and go on for two margins more."""
+    word = "(?: [^ ]++)"
+    return F.regexp_extract_all(
+        words, F.lit(f"(?=({word}{{1,{WINDOW + 2 * MARGIN}}} )){word}{{1,{WINDOW}}}"), F.lit(1)
+    )
+
+
 def scan_licenses(docs: DataFrame, rules: Iterable[Rule] = RULES) -> DataFrame:
     """Rows of doc_id, n_words, base (places of the base phrases) and detections (what the rules found)."""
     base = [Rule(label, 1, phrase, phrase) for label, phrase in BASE_PHRASES.items()]
-    words = F.col("words")
-    worth = reduce(lambda a, b: a | b, (F.contains(words, F.lit(root)) for root in ROOTS))
-    none = F.array().cast(PLACES)
-    return docs.select("doc_id", as_words(F.col("text")).alias("words")).select(
-        "doc_id",
-        F.when(words == "  ", 0).otherwise(_spaces(words) - 1).cast("long").alias("n_words"),
-        _spans(F.when(worth, _search(words, base)).otherwise(none)).alias("base"),
-        _spans(F.when(worth, _outermost(_search(words, rules))).otherwise(none)).alias("detections"),
+    words, rules = F.col("words"), list(rules)
+
+    def worth(text: Column) -> Column:
+        return reduce(lambda a, b: a | b, (F.contains(text, F.lit(root)) for root in ROOTS))
+
+    def search(window: Column, number: Column) -> Column:
+        return F.struct(
+            _spans(_search(window, base), number).alias("base"),
+            _spans(_outermost(_search(window, rules)), number).alias("detections"),
+        )
+
+    none = F.array().cast(SPANS)
+    found = F.transform(_windows(words), lambda window, number: F.when(worth(window), search(window, number)))
+    return (
+        docs.select("doc_id", as_words(F.col("text")).alias("words"))
+        .select(
+            "doc_id",
+            F.when(words == "  ", 0).otherwise(_spaces(words) - 1).cast("long").alias("n_words"),
+            F.when(worth(words), F.filter(found, lambda window: window.isNotNull())).alias("found"),
+        )
+        .select(
+            "doc_id",
+            "n_words",
+            F.coalesce(F.flatten("found.base"), none).alias("base"),
+            F.coalesce(F.flatten("found.detections"), none).alias("detections"),
+        )
     )
 
 

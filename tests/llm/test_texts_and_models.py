@@ -117,6 +117,39 @@ def test_every_form_of_a_license_rule_holds_its_keyword():
         for text in forms(rule.pattern):
             assert re.fullmatch(rule.pattern, text), (rule, text)
             assert rule.keyword in text and any(root in text for root in license_rules.ROOTS), (rule, text)
+            assert len(text.split()) <= license_scan.MARGIN, (rule, text)
+
+
+def places_by_loop(text):
+    """The word places that the scan should report: base phrases, and the outermost places of all rules."""
+    words = re.sub("[^0-9a-z\x80-\U0010ffff]+", " ", (text or "").lower()).strip().split(" ")
+    joined = f" {' '.join(words)} "
+    find = lambda pattern: [
+        (joined[: m.start()].count(" "), joined[: m.end()].count(" ") - 1) for m in re.finditer(f" (?:{pattern})(?= )", joined)
+    ]
+    base = sorted((*place, label) for label, phrase in license_rules.BASE_PHRASES.items() for place in find(phrase))
+    every = [(*place, r.priority, r.label) for r in license_rules.RULES if r.keyword in joined for place in find(r.pattern)]
+    every.sort(key=lambda p: (p[0], -p[1], *p[2:]))
+    inside = lambda p, q: q[0] <= p[0] and p[1] <= q[1] and q[2] <= p[2]
+    return base, [p for i, p in enumerate(every) if not any(inside(p, q) for q in every[:i])]
+
+
+def test_long_texts_are_searched_whole(spark):
+    random.seed(9)
+    parts = [random.choice(forms(rule.pattern)) for rule in license_rules.RULES] + ["mit license", "a", "general", "gnu", "1"]
+    texts = [" ".join(random.choices(parts, k=size)) for size in (3, 80, 150, 400, 400)]
+    texts += ["x " * gap + "GNU Affero General Public License, version 3.0" for gap in range(490, 540, 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in license_scan.scan_licenses(docs).collect():
+        base, found = places_by_loop(texts[row.doc_id])
+        assert sorted((b.first, b.last, b.label) for b in row.base) == base
+        assert [(d.first, d.last, d.priority, d.label) for d in row.detections] == found
+
+
+def test_search_time_grows_with_the_text(spark):
+    docs = spark.createDataFrame([(1, "MIT License. " * 100_000)], "doc_id long, text string")
+    row = license_scan.scan_licenses(docs).selectExpr("size(base) base", "size(detections) found", "n_words").first()
+    assert row == (100_000, 100_000, 200_000)
 
 
 def test_licenses_by_their_other_names(spark):

@@ -4,12 +4,15 @@ Each language has a tree of byte contexts, none to ``ORDER`` bytes long, with co
 of what follows each context. A byte not seen after a context costs an escape and
 is then predicted by the next shorter one, without the bytes already ruled out, so
 that every context's probabilities add up to 1. Once all counts are known they are
-frozen into one table of code lengths for every context, byte and language. A text's
-language is the one that codes it in the fewest bits.
+frozen into code lengths. A text's language is the one that codes it in the fewest bits.
 
-Bytes are first mapped to 128 symbols: letters without case, one symbol each for
-white space, digits and other ASCII, and most bytes of longer characters as they
-are. The table takes 8 MB for each language, however large the corpus is.
+Trees are sparse: a context is stored only where it was seen. They share one table with a
+column for each language. It keeps the byte strings that make up the largest share of any
+language, as many as fit ``CELLS`` numbers, so that its size has a bound for any corpus and
+any number of languages. Whatever precedes a byte in a kept string is kept as well.
+
+Letters of the ASCII range count without case, all digits as one and all white space as a
+blank; other bytes are taken as they are.
 
 Defined results: a text that is NULL or holds no letter is ``und`` with score 0,
 and so is every text when nothing was learned.
@@ -28,107 +31,159 @@ from pyspark.sql import functions as F
 
 from courtflow.llm.folds import in_fold
 from courtflow.llm.wordhash import SPACES, sized_slices, text_bytes
+from courtflow.session import fresh_path
 
-SYMBOLS = 128
-ORDER = 2
+ORDER = 5
+CELLS = 1 << 22
+SHARES = 16  # steps in which the least share of a kept string is chosen, for each factor of two
 UNKNOWN = "und"
 SLICE_BYTES = 1 << 20
 
 
 def _symbols() -> np.ndarray:
-    """The symbol of each byte. 0 is white space, which also stands before every text."""
-    table = np.full(256, 2, np.int32)
-    table[list(SPACES)] = 0
-    table[list(b"0123456789")] = 1
-    table[list(b"'")] = 3
-    table[list(b"abcdefghijklmnopqrstuvwxyz")] = table[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")] = np.arange(4, 30)
-    table[0x80:0xC0] = np.arange(30, 94)  # bytes that continue a character
-    table[0xC0:0xE0] = 94 + np.arange(32) // 2
-    table[0xE0:0xF0] = 110 + np.arange(16)
-    table[0xF0:] = 126
+    """The symbol of each byte; a blank also stands before every text."""
+    table = np.arange(256, dtype=np.int64)
+    table[list(SPACES)] = ord(" ")
+    table[list(b"0123456789")] = ord("0")
+    table[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")] = list(b"abcdefghijklmnopqrstuvwxyz")
     return table
 
 
 SYMBOL = _symbols()
 
 
-class LanguageModel(NamedTuple):
-    """Code lengths in bits by context and symbol (rows) and language (columns)."""
+class Level(NamedTuple):
+    """Contexts of one length: bits by string (context and symbol) or by context (of an escape), and language."""
 
-    languages: list[str]
+    strings: np.ndarray
     bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
+class LanguageModel(NamedTuple):
+    languages: list[str]
+    levels: list[Level]
 
 
 def context_keys(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For every byte the number of its context and symbol; contexts do not reach into the text before."""
+    """For every byte the string of its ORDER predecessors and itself; it does not reach into the text before."""
     symbols = SYMBOL[data]
     keys = symbols.copy()
     filled = at[:-1][at[:-1] < at[1:]]
     for back in range(1, ORDER + 1):
-        earlier = np.zeros_like(symbols)
+        earlier = np.full_like(symbols, ord(" "))
         earlier[back:] = symbols[:-back]
         for offset in range(back):
             first = filled + offset
-            earlier[first[first < len(earlier)]] = 0
-        keys += earlier * SYMBOLS**back
+            earlier[first[first < len(earlier)]] = ord(" ")
+        keys |= earlier << (8 * back)
     return keys
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang in pc.unique(batch.column("lang")).to_pylist():
             own = batch.filter(pc.equal(batch.column("lang"), lang))
-            total = counts.setdefault(lang, np.zeros(SYMBOLS ** (ORDER + 1), np.int64))
             for part in sized_slices(own, "text", SLICE_BYTES):
                 keys, n = np.unique(context_keys(*text_bytes(part.column("text"))), return_counts=True)
-                total[keys] += n
-    for lang, total in counts.items():
-        keys = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(keys)), "key": keys, "n": total[keys]})
-
-
-def _probabilities(counts: np.ndarray) -> np.ndarray:
-    """P(symbol | context) of every context of the longest order, from the counts after it."""
-    shape = (SYMBOLS,) * counts.ndim
-    prob = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(ORDER + 1):
-        seen = counts.sum(axis=tuple(range(ORDER - order)))  # counts after the last `order` symbols
-        total, distinct = seen.sum(-1, keepdims=True), (seen > 0).sum(-1, keepdims=True)
-        prob = np.broadcast_to(prob, seen.shape)
-        left = np.where(seen > 0, 0, prob)
-        rest = left.sum(-1, keepdims=True)
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(keys), pa.string()), "key": keys, "n": n})
+
+
+def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys in a sorted table, and whether they are there."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    places = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return places, table[places] == keys
+
+
+def freeze(strings: list[np.ndarray], counts: list[np.ndarray]) -> list[Level]:
+    """Code lengths from each order's sorted strings and their counts by language."""
+    levels, shorter = [], np.zeros(0)
+    for order, (keys, seen) in enumerate(zip(strings, counts, strict=True)):
+        if order:
+            places, _ = _find(strings[order - 1], keys & ((1 << 8 * order) - 1))
+            lower = shorter[places]
+        else:
+            lower = np.full(seen.shape, 1 / 256)
+        contexts, first, of = np.unique(keys >> 8, return_index=True, return_inverse=True)
+        add = lambda values, first=first: np.add.reduceat(values, first, axis=0) if len(first) else values
+        total, distinct = add(seen), add((seen > 0).astype(float))
+        rest = 1 - add(np.where(seen > 0, lower, 0))
         # With no unseen symbol left there is nothing to escape to.
-        escape = np.where(rest > 1e-12, distinct, 0)
-        scale = np.divide(escape, rest, out=np.zeros_like(rest), where=rest > 1e-12)
-        after = (seen + left * scale) / np.maximum(total + escape, 1)
-        prob = np.where(total > 0, after, prob)
-    return prob.reshape(shape)
+        escape = np.where(rest > 1e-9, distinct, 0)
+        weight = np.divide(escape, rest * (total + escape), out=np.full(rest.shape, 1e-9), where=escape > 0)
+        weight[total == 0] = 1
+        shorter = np.where(seen > 0, seen / np.maximum(total + escape, 1)[of], weight[of] * lower)
+        levels.append(Level(keys, -np.log2(shorter).astype(np.float32), contexts, -np.log2(weight).astype(np.float32)))
+    return levels
 
 
-def learn_languages(docs: DataFrame) -> LanguageModel:
+def learn_languages(docs: DataFrame, cells: int = CELLS) -> LanguageModel:
     """Count contexts over all rows of (text, lang) with both set, and freeze them."""
+    spark = docs.sparkSession
     known = docs.select("text", "lang").filter("text is not null and lang is not null")
-    counts = known.mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    rows = counts.toPandas()  # at most one row per language, context and symbol
-    languages = sorted(rows["lang"].unique())
-    bits = np.zeros((SYMBOLS ** (ORDER + 1), len(languages)), np.float32)
-    for i, lang in enumerate(languages):
-        own = rows[rows["lang"] == lang]
-        table = np.zeros(SYMBOLS ** (ORDER + 1))
-        table[own["key"]] = own["n"]
-        bits[:, i] = -np.log2(_probabilities(table.reshape((SYMBOLS,) * (ORDER + 1)))).ravel()
-    return LanguageModel(languages, bits)
+    path = fresh_path(spark, "byte-strings")
+    longest = known.mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    longest.write.parquet(path)
+    longest = spark.read.parquet(path)
+    totals = {row["lang"]: row["n"] for row in longest.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    languages = sorted(totals)
+    if not languages:
+        return LanguageModel([], [])
+
+    orders = F.array(
+        *(F.struct(F.lit(k).alias("order"), F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("string")) for k in range(ORDER + 1))
+    )
+    by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
+    shares = [F.col(f"n{i}") / totals[lang] for i, lang in enumerate(languages)]
+    path = fresh_path(spark, "byte-contexts")
+    (
+        longest.select("lang", "n", F.inline(orders))
+        .groupBy("order", "string")
+        .agg(*by_language)
+        .withColumn("rarity", F.floor(-F.log2(F.array_max(F.array(*shares))) * SHARES))
+        .write.parquet(path)
+    )
+    table = spark.read.parquet(path)
+    sizes = sorted((row["rarity"], row["count"]) for row in table.groupBy("rarity").count().collect())
+    fits = np.cumsum([size for _, size in sizes]) * len(languages) <= cells
+    rarest = max((rarity for (rarity, _), fit in zip(sizes, fits, strict=True) if fit), default=-1)
+    rows = table.filter(F.col("rarity") <= rarest).drop("rarity").toPandas()  # at most `cells` counts
+    rows = rows.sort_values(["order", "string"])
+    parts = [rows[rows["order"] == k] for k in range(ORDER + 1)]
+    counts = [part.iloc[:, 2:].to_numpy(float) for part in parts]
+    return LanguageModel(languages, freeze([part["string"].to_numpy() for part in parts], counts))
+
+
+def byte_costs(model: LanguageModel, keys: np.ndarray) -> np.ndarray:
+    """Bits that each language needs for each byte, given with its context."""
+    costs = np.zeros((len(keys), len(model.languages)), np.float32)
+    left = np.arange(len(keys))
+    for order in range(ORDER, -1, -1):
+        level, strings = model.levels[order], keys[left] & ((1 << 8 * (order + 1)) - 1)
+        places, found = _find(level.strings, strings)
+        costs[left[found]] += level.bits[places[found]]
+        left, strings = left[~found], strings[~found]
+        places, found = _find(level.contexts, strings >> 8)
+        costs[left[found]] += level.escapes[places[found]]
+    costs[left] += 8
+    return costs
 
 
 def code_lengths(model: LanguageModel, data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Bits that each language needs for each text."""
-    lengths = np.zeros((len(at) - 1, len(model.languages)))
-    filled = at[:-1] < at[1:]
-    if filled.any():
-        costs = model.bits[context_keys(data, at)]
-        for i in range(len(model.languages)):
-            lengths[filled, i] = np.add.reduceat(costs[:, i].astype(np.float64), at[:-1][filled])
+    texts, kinds = len(at) - 1, len(model.languages)
+    lengths = np.zeros((texts, kinds))
+    if not kinds or not len(data):
+        return lengths
+    keys, owner = context_keys(data, at), np.repeat(np.arange(texts), np.diff(at))
+    step = max(1, CELLS // kinds)
+    for start in range(0, len(keys), step):
+        costs = byte_costs(model, keys[start : start + step])
+        for i in range(kinds):
+            lengths[:, i] += np.bincount(owner[start : start + step], costs[:, i], texts)
     return lengths
 
 

@@ -182,12 +182,33 @@ def test_base_scores_match_a_loop_and_pairs_help(spark):
     assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
 
 
-def test_model_probabilities_add_up_to_one():
-    counts = np.zeros((language_id.SYMBOLS,) * 3)
-    counts[4, 5, [6, 7]] = 3, 1
-    counts[9, 5, :] = 2
-    sums = language_id._probabilities(counts).sum(-1)
-    assert np.allclose(sums, 1)
+def predicted(texts, context, symbol):
+    """The probability of a byte after a context, by a plain recursion over counts in the texts."""
+    after = lambda c: Counter(text[i] for text in texts for i in range(5, len(text)) if text[i - len(c) : i] == c)
+    lower = (lambda s: predicted(texts, context[1:], s)) if context else (lambda s: 1 / 256)
+    seen = after(context)
+    if not seen:
+        return lower(symbol)
+    rest = 1 - sum(map(lower, seen))
+    whole = sum(seen.values()) + len(seen) * (rest > 1e-9)
+    return seen[symbol] / whole if symbol in seen else len(seen) / whole * lower(symbol) / rest
+
+
+def test_code_lengths_match_a_recursion_and_probabilities_add_up_to_one(spark):
+    texts = {"xx": ["Abra cadabra", "abba\tbra"], "yy": ["où où", "abro"]}
+    docs = spark.createDataFrame([(text, lang) for lang in texts for text in texts[lang]], "text string, lang string")
+    model = language_id.learn_languages(docs)
+    plain = {lang: [b"     " + t.lower().replace("\t", " ").encode() for t in texts[lang]] for lang in texts}
+    symbols = sorted(set(language_id.SYMBOL.tolist()))
+    for context in (b"     ", b" cada", b"zabra", b"\x00\x01\x02\x03\x04", "é où".encode()[-5:]):
+        keys = np.array([int.from_bytes(context + bytes([s]), "big") for s in range(256)])
+        found = np.exp2(-language_id.byte_costs(model, keys).astype(float))
+        assert np.allclose(found.sum(0), 1, atol=1e-4)
+        for i, lang in enumerate(model.languages):
+            for symbol in [*b"abrod ", 0xC3, 0xB9, symbols[-1]]:
+                assert math.isclose(found[symbol, i], predicted(plain[lang], context, symbol), rel_tol=1e-3)
+    small = language_id.learn_languages(docs, cells=40)
+    assert 0 < sum(len(level.strings) for level in small.levels) * 2 <= 40
 
 
 def test_languages_are_told_apart(spark):

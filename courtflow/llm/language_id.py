@@ -20,7 +20,7 @@ and so is every text when nothing was learned.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -98,12 +98,12 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, table[places] == keys
 
 
-def freeze(strings: list[np.ndarray], counts: list[np.ndarray]) -> list[Level]:
-    """Code lengths from each order's sorted strings and their counts by language."""
-    levels, shorter = [], np.zeros(0)
-    for order, (keys, seen) in enumerate(zip(strings, counts, strict=True)):
+def freeze(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> list[Level]:
+    """Code lengths from the sorted strings of each order, shortest first, and their counts by language."""
+    levels, before, shorter = [], np.zeros(0, np.int64), np.zeros(0)
+    for order, (keys, seen) in enumerate(parts):
         if order:
-            places, _ = _find(strings[order - 1], keys & ((1 << 8 * order) - 1))
+            places, _ = _find(before, keys & ((1 << 8 * order) - 1))
             lower = shorter[places]
         else:
             lower = np.full(seen.shape, 1 / 256)
@@ -115,7 +115,7 @@ def freeze(strings: list[np.ndarray], counts: list[np.ndarray]) -> list[Level]:
         escape = np.where(rest > 1e-9, distinct, 0)
         weight = np.divide(escape, rest * (total + escape), out=np.full(rest.shape, 1e-9), where=escape > 0)
         weight[total == 0] = 1
-        shorter = np.where(seen > 0, seen / np.maximum(total + escape, 1)[of], weight[of] * lower)
+        before, shorter = keys, np.where(seen > 0, seen / np.maximum(total + escape, 1)[of], weight[of] * lower)
         levels.append(Level(keys, -np.log2(shorter).astype(np.float32), contexts, -np.log2(weight).astype(np.float32)))
     return levels
 
@@ -150,11 +150,16 @@ def learn_languages(docs: DataFrame, cells: int = CELLS) -> LanguageModel:
     sizes = sorted((row["rarity"], row["count"]) for row in table.groupBy("rarity").count().collect())
     fits = np.cumsum([size for _, size in sizes]) * len(languages) <= cells
     rarest = max((rarity for (rarity, _), fit in zip(sizes, fits, strict=True) if fit), default=-1)
-    rows = table.filter(F.col("rarity") <= rarest).drop("rarity").toPandas()  # at most `cells` counts
-    rows = rows.sort_values(["order", "string"])
-    parts = [rows[rows["order"] == k] for k in range(ORDER + 1)]
-    counts = [part.iloc[:, 2:].to_numpy(float) for part in parts]
-    return LanguageModel(languages, freeze([part["string"].to_numpy() for part in parts], counts))
+    kept = table.filter(F.col("rarity") <= rarest).drop("rarity")  # at most `cells` counts
+
+    def strings_of(order: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = kept.filter(F.col("order") == order).drop("order").toArrow()
+        strings = rows.column("string").to_numpy()
+        counts = np.column_stack([rows.column(f"n{i}").to_numpy() for i in range(len(languages))])
+        place = np.argsort(strings)
+        return strings[place], counts[place]
+
+    return LanguageModel(languages, freeze(map(strings_of, range(ORDER + 1))))
 
 
 def byte_costs(model: LanguageModel, keys: np.ndarray) -> np.ndarray:

@@ -4,6 +4,12 @@ Each stage takes all documents that the one before kept and returns those that i
 keeps, with the columns of ``documents``. ``run`` writes every stage's result to the
 shared folder and reads it again, so that a lost executor repeats one stage at most.
 The last stage repeats documents of small sources and numbers the copies in ``repetition``.
+
+Defined results: NULL and empty texts are copies of each other, so one of them reaches the
+mix, which takes it as often as it takes the whole of its source. Without labels the first
+stage keeps every document. Documents without a doc_id go through all stages; exact copies among them go.
+Columns beside those of ``documents`` stay as they are, but for one named ``repetition``,
+which the mix replaces. No documents give an empty corpus with the same columns.
 """
 
 from __future__ import annotations

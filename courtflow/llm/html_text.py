@@ -58,6 +58,8 @@ EXTRA_NAMES = set(
     "pager pagination popup promo related replies responses search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar widget".split()
 )
+# Ids that name the readers' comments even within an article, where other ids come from headings.
+COMMENT_IDS = {"comments", "comments-section", "comment-section", "disqus_thread"}
 #: A text that more than this share of a site's pages have is not a page's own.
 COMMON_SHARE = 0.5
 #: Share of a block's importance that its text decides; its path decides the rest.
@@ -78,7 +80,8 @@ class Block(NamedTuple):
 def _is_extra(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element's tag or names tell that it isn't the page's own text.
 
-    An article's header holds its headline, and ids within it are made from its headings.
+    An article's header holds its headline, and ids within it are made from its headings,
+    but for those of the readers' comments.
     Classes of inline elements name a word's look, such as a comment in source code.
     """
     if tag in EXTRA_TAGS:
@@ -87,6 +90,8 @@ def _is_extra(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     for found in NAMES.finditer(attributes):
         if in_article and found[1].lower() == "id":
+            if (found[2] or found[3] or found[4] or "").strip().lower() in COMMENT_IDS:
+                return True
             continue
         for name in (found[2] or found[3] or found[4] or "").lower().split():
             parts = re.split(r"[-_]+", name)

@@ -17,6 +17,7 @@ FILLER = "<p>Words of the article itself, and some more of them.</p>"
         ('<pre><span class="token comment"># adds one</span> x + 1</pre>', "# adds one x + 1"),
         ("<header><h1>Headline</h1></header>", "Headline"),
         ('<div class="comments"><p>First!</p></div>', ""),
+        ('<div id="comments"><p>First!</p></div>', ""),
         ("<footer>Imprint</footer>", ""),
         ("<aside>See also</aside>", ""),
         ('<div data-class="ad"><p>Data</p></div>', "Data"),

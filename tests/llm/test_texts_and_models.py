@@ -9,12 +9,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from courtflow.llm import chat_format, html_text, interpolated_lm, language_id, license_rules, license_scan, quality_classifier
 
 
+@settings(deadline=None)  # the first call also loads Arrow's functions
 @given(st.lists(st.text("<|\\ab\n>é"), max_size=20))
 def test_escaping_is_reversible_and_leaves_no_marker(texts):
     escaped = chat_format.escape(pa.array(texts, pa.string())).to_pylist()

@@ -78,7 +78,8 @@ def track_lineups(
     return (
         events.withColumn("__hk", F.sum(home_sub.cast("int")).over(wr))
         .withColumn("__ak", F.sum(away_sub.cast("int")).over(wr))
-        .join(per_game, key, "left")
+        # One row per game grows with the feed, so it is never broadcast.
+        .join(per_game.hint("merge"), key, "left")
         .withColumn("home_lineup", F.coalesce(F.get(F.col("__hh"), F.col("__hk")), empty))
         .withColumn("away_lineup", F.coalesce(F.get(F.col("__ah"), F.col("__ak")), empty))
         .drop("__hk", "__ak", "__hh", "__ah")

@@ -8,11 +8,23 @@ same stage, so a task holds all landed fetches of a game, some hundred rows each
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Rows of a game stage that one task sorts and holds: some 200 games, about 100 MB.
+TASK_ROWS = 100_000
+
+
+def game_tasks(rows: DataFrame) -> int:
+    """Tasks for a table's game stage: one per ``TASK_ROWS``, and enough to use every core.
+
+    Their number grows with the table, so the memory of each does not.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / TASK_ROWS))
+
 
 def game_window(key: str | Sequence[str], order: str | Sequence[str]) -> WindowSpec:
     keys = [key] if isinstance(key, str) else list(key)

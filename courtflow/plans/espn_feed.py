@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from courtflow.functions import rules
 from courtflow.operators.lineups import track_lineups
-from courtflow.operators.ordered import game_window, running, whole
+from courtflow.operators.ordered import game_tasks, game_window, running, whole
 from courtflow.operators.state import reset_and_flip
 from courtflow.session import fresh_path
 from courtflow.sources import landed
@@ -151,7 +151,7 @@ def starting_lineups_of(played: DataFrame) -> DataFrame:
 
 def lookup_teams(events: DataFrame, teams_of_games: DataFrame) -> DataFrame:
     """Add ``athlete_{1,2,3}_team`` from the game's ``team_of`` map (NULL if unknown)."""
-    joined = events.join(teams_of_games.select(KEY, "team_of"), KEY, "left")
+    joined = events.join(teams_of_games.select(KEY, "team_of").hint("merge"), KEY, "left")
     teams = {}
     for k in (1, 2, 3):
         athlete = F.col(f"athlete_id_{k}")
@@ -276,13 +276,21 @@ def annotate_espn_feed(pbp: DataFrame, box: DataFrame, foul_label_col: str = "fo
     """Cleaned ESPN events with flags, lineups, holder state and holder abbreviation.
 
     Substitution rows are used for the lineups and the neighbour-based flags,
-    then removed.
+    then removed. The fouls come first, as their window sorts the events once
+    for all later joins and windows.
     """
+    events, teams, starters = deal_games(pbp, box)
+    flagged = flag_espn_events(lookup_teams(fill_prev_foul(events), teams), foul_label_col)
+    return possession_state(drop_substitutions(lineups(flagged, starters)))
+
+
+def deal_games(pbp: DataFrame, box: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cleaned events, ``athlete_teams`` and ``game_starters``, all dealt by game to the same tasks."""
+    tasks = game_tasks(pbp)
     played = played_box(box)
-    events = lookup_teams(clean_espn_events(pbp), athlete_teams(played))
-    flagged = flag_espn_events(fill_prev_foul(events), foul_label_col)
-    with_lineups = lineups(flagged, game_starters(played))
-    return possession_state(drop_substitutions(with_lineups))
+    tables = clean_espn_events(pbp), athlete_teams(played), game_starters(played)
+    events, teams, starters = (table.repartition(tasks, KEY) for table in tables)
+    return events, teams, starters
 
 
 def unknown_athletes(events_with_teams: DataFrame) -> DataFrame:
@@ -326,8 +334,8 @@ def starting_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_athlete_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pbp, box = _inputs(spark, tables_dir)
-    return lookup_teams(clean_espn_events(pbp), athlete_teams(played_box(box))).select(
+    events, teams, _ = deal_games(*_inputs(spark, tables_dir))
+    return lookup_teams(events, teams).select(
         KEY, ORDER, "athlete_1_team", "athlete_2_team", "athlete_3_team"
     )
 
@@ -338,15 +346,13 @@ def espn_fill_prev_foul(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def espn_event_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pbp, box = _inputs(spark, tables_dir)
-    events = fill_prev_foul(lookup_teams(clean_espn_events(pbp), athlete_teams(played_box(box))))
-    return flag_espn_events(events).select(KEY, ORDER, *FLAG_COLUMNS)
+    events, teams, _ = deal_games(*_inputs(spark, tables_dir))
+    return flag_espn_events(lookup_teams(fill_prev_foul(events), teams)).select(KEY, ORDER, *FLAG_COLUMNS)
 
 
 def espn_track_lineups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pbp, box = _inputs(spark, tables_dir)
-    events = lineups(clean_espn_events(pbp), game_starters(played_box(box)))
-    return drop_substitutions(events).select(KEY, ORDER, "home_lineup", "away_lineup")
+    events, _, starters = deal_games(*_inputs(spark, tables_dir))
+    return drop_substitutions(lineups(events, starters)).select(KEY, ORDER, "home_lineup", "away_lineup")
 
 
 def espn_possession_state(spark: SparkSession, tables_dir: str) -> DataFrame:

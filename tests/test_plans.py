@@ -12,7 +12,8 @@ import re
 import pytest
 
 from landing_helpers import tables_dir
-from courtflow.plans import api_feed, boxscores, espn_feed, stints, stored_reports
+from courtflow.operators import ordered
+from courtflow.plans import api_feed, boxscores, espn_feed, possession_tables, stints, stored_reports
 
 
 def plan_of(df, capsys) -> str:
@@ -91,3 +92,12 @@ def test_both_sides_of_a_stint_share_one_pass(spark, small, capsys):
         return len(re.findall(r"^\(\d+\) Window\b", plan_of(df, capsys), re.M))
 
     assert windows(stints.player_on_court_margin(spark, small)) <= windows(stints.stints(spark, small))
+
+
+@pytest.mark.parametrize("job", [possession_tables.possession_events])
+def test_game_tasks_grow_with_the_feed(spark, small, capsys, monkeypatch, job):
+    """A task holds a fixed number of events, however large the feed is."""
+    monkeypatch.setattr(ordered, "TASK_ROWS", 500)
+    rows = spark.read.parquet(f"{small}/espn_pbp.parquet").count()
+    dealt = re.findall(r"Arguments: hashpartitioning\(game_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan_of(job(spark, small), capsys))
+    assert len(dealt) >= 3 and set(dealt) == {str(-(-rows // 500))}

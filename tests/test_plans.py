@@ -13,7 +13,7 @@ import pytest
 
 from landing_helpers import tables_dir
 from courtflow.operators import ordered
-from courtflow.plans import api_feed, boxscores, espn_feed, possession_tables, stints, stored_reports
+from courtflow.plans import api_feed, boxscores, espn_feed, player_ratings, possession_tables, stints, stored_reports
 
 
 def plan_of(df, capsys) -> str:
@@ -94,7 +94,7 @@ def test_both_sides_of_a_stint_share_one_pass(spark, small, capsys):
     assert windows(stints.player_on_court_margin(spark, small)) <= windows(stints.stints(spark, small))
 
 
-@pytest.mark.parametrize("job", [possession_tables.possession_events, espn_feed.espn_feed_annotate, stints.stints])
+@pytest.mark.parametrize("job", [possession_tables.possession_events, espn_feed.espn_feed_annotate, stints.stints, player_ratings.adjusted_plus_minus])
 def test_game_tasks_grow_with_the_feed(spark, small, capsys, monkeypatch, job):
     """A task holds a fixed number of events, however large the feed is."""
     monkeypatch.setattr(ordered, "TASK_ROWS", 500)

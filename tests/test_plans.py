@@ -94,7 +94,7 @@ def test_both_sides_of_a_stint_share_one_pass(spark, small, capsys):
     assert windows(stints.player_on_court_margin(spark, small)) <= windows(stints.stints(spark, small))
 
 
-@pytest.mark.parametrize("job", [possession_tables.possession_events, espn_feed.espn_feed_annotate, stints.stints, player_ratings.adjusted_plus_minus, stints.lineup_ratings])
+@pytest.mark.parametrize("job", [possession_tables.possession_events, espn_feed.espn_feed_annotate, stints.stints, player_ratings.adjusted_plus_minus, stints.lineup_ratings, stints.player_on_court_margin])
 def test_game_tasks_grow_with_the_feed(spark, small, capsys, monkeypatch, job):
     """A task holds a fixed number of events, however large the feed is."""
     monkeypatch.setattr(ordered, "TASK_ROWS", 500)

@@ -138,7 +138,13 @@ def _data(spark: SparkSession, store: str, row_schema: T.StructType) -> DataFram
 
 
 def _rows_of(data: DataFrame, versions: DataFrame) -> DataFrame:
-    return data.join(versions.select("game_id", "batch_id"), ["game_id", "batch_id"], "left_semi").drop("batch_id")
+    """The data rows of some games' versions.
+
+    Versions are broadcast: a game has one, of some hundred bytes, and hundreds of
+    events, which would otherwise all be shuffled for every read.
+    """
+    held = F.broadcast(versions.select("game_id", "batch_id"))
+    return data.join(held, ["game_id", "batch_id"], "left_semi").drop("batch_id")
 
 
 def read_committed(spark: SparkSession, store: str, row_schema: T.StructType) -> DataFrame:
@@ -367,12 +373,9 @@ def merge_batches(
         return 0
     merged = [b["batch_id"] for b in stale + small]
     seasons = committed_games(spark, store).select("game_id", "batch_id", "season")
-    games = (
-        current.where(F.col("batch_id").isin(merged))
-        .join(seasons, ["game_id", "batch_id"])
-        .select("game_id", "season", "fetched_at")
-    )
-    rows = read_current(spark, store, row_schema).join(games.select("game_id"), "game_id", "left_semi")
+    moved = current.where(F.col("batch_id").isin(merged))
+    games = moved.join(seasons, ["game_id", "batch_id"]).select("game_id", "season", "fetched_at")
+    rows = read_versions(spark, store, row_schema, moved)
     return write_batch(rows, store, new_batch_id("m"), "merge", before_commit, games)
 
 

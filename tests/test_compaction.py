@@ -75,3 +75,21 @@ def test_full_batches_stay_as_they_are(spark, tmp_path):
     for game in "abc":
         ingest.merge_latest_fetches(spark, fetch(spark, game, 1, 2), path)
     assert store.merge_batches(spark, path, ingest.PBP_STORE_SCHEMA, full_games=1) == 0
+
+
+def test_reading_a_store_shuffles_no_events(spark, tmp_path, capsys):
+    """However large the feed is: its events meet the list of games where they are read."""
+    path = str(tmp_path / "store")
+    ingest.merge_latest_fetches(spark, fetch(spark, "a", 1, 3), path)
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name in limits:
+            spark.conf.set(name, "-1")
+        capsys.readouterr()
+        ingest.read_pbp_store(spark, path).explain()
+        joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0]

@@ -141,8 +141,30 @@ def search(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[li
     return ones, others
 
 
-def node_links(ids: np.ndarray, marks: np.ndarray, least_share: float, path: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links (a, b) that connect members of one node whose signatures agree in ``least_share`` of all places."""
+def node_links(ids: np.ndarray, marks: np.ndarray, least_share: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links (a, b) that connect members of one node whose signatures agree in ``least_share`` of all places.
+
+    Branches find the same links again. Only those that join what was apart are kept,
+    so a node has fewer links than members.
+    """
+    above = list(range(len(ids)))
+
+    def top(one: int) -> int:
+        while above[one] != one:
+            above[one] = one = above[above[one]]
+        return one
+
+    for ones, others in branch_links(np.arange(len(ids)), marks, least_share):
+        new = np.zeros(len(others), bool)
+        for i, (one, other) in enumerate(zip(ones.tolist(), others.tolist(), strict=True)):
+            a, b = top(one), top(other)
+            new[i] = a != b
+            above[b] = a
+        yield ids[ones[new]], ids[others[new]]
+
+
+def branch_links(ids: np.ndarray, marks: np.ndarray, least_share: float, path: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links that each branch below a node finds; several may find the same."""
     need = least_share * COORDINATES
 
     while len(ids) > SMALL_NODE:
@@ -172,7 +194,7 @@ def node_links(ids: np.ndarray, marks: np.ndarray, least_share: float, path: int
         order = np.argsort(values, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(values[order])) + 1):
             if 1 < len(part) < len(ids):
-                yield from node_links(ids[part], marks[part], least_share, (child + int(values[part[0]])) % 2**60)
+                yield from branch_links(ids[part], marks[part], least_share, (child + int(values[part[0]])) % 2**60)
 
 
 def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

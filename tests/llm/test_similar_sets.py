@@ -80,6 +80,14 @@ def test_large_nodes_keep_their_pairs():
     assert len(found) >= 1450
 
 
+def test_a_group_among_strangers_gives_fewer_links_than_members():
+    rng = np.random.default_rng(4)
+    marks = rng.integers(0, 256, (3000, chosen_path.COORDINATES)).astype(np.uint8)
+    marks[:400] = np.where(rng.random((400, chosen_path.COORDINATES)) < 0.95, marks[0], marks[:400])
+    links = [pair for a, b in chosen_path.node_links(np.arange(3000), marks, 0.72) for pair in zip(a, b, strict=True)]
+    assert len(links) == 399 and {i for pair in links for i in pair} == set(range(400))
+
+
 def test_trees_reach_the_recall():
     for sets in (10, 10**5, 10**9):
         trees, depth = chosen_path.tree_shape(sets, 0.85, 0.9999)
